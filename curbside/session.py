@@ -45,3 +45,13 @@ def output_root(spark: SparkSession) -> str:
 def output_path(spark: SparkSession, *parts: str) -> str:
     """Path of one job output below :func:`output_root`."""
     return "/".join([output_root(spark), *parts])
+
+
+def checkpointed(df):
+    """``df`` written to the shared checkpoint folder, its lineage cut.
+
+    Later reads use the written copy, so a lost executor does not force the
+    plan that produced it to run again, and every reader sees the same rows.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
