@@ -203,3 +203,44 @@ def clean_and_report_all(spark: SparkSession, data_dir: str) -> CleanReport:
 def clean_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned tickets: dates parsed, sentinels replaced, sparse columns dropped, nulls filled."""
     return clean_and_report_all(spark, data_dir).cleaned
+
+
+FILL_DEFAULTS_SQL = f"""
+SELECT * REPLACE (
+  coalesce(summons_number, 0) AS summons_number,
+  coalesce(vehicle_make, 'unknown') AS vehicle_make,
+  coalesce(plate_id, '-1') AS plate_id,
+  coalesce(CAST(violation_precinct AS VARCHAR), 'unknown') AS violation_precinct,
+  coalesce(CAST(issuer_precinct AS VARCHAR), 'unknown') AS issuer_precinct,
+  coalesce(issuing_agency, 'unknown') AS issuing_agency,
+  coalesce(violation_code, -1) AS violation_code,
+  coalesce(violation_time, '00:00') AS violation_time,
+  coalesce(feet_from_curb, -1) AS feet_from_curb,
+  coalesce(street_name, 'unknown') AS street_name,
+  coalesce(plate_type, 'unknown') AS plate_type,
+  coalesce(vehicle_body_type, 'unknown') AS vehicle_body_type,
+  coalesce(registration_state, 'unknown') AS registration_state)
+FROM ({inputs.MERGED_TICKETS_SQL})
+"""
+
+CLEAN_AND_REPORT_SQL = f"""
+SELECT * EXCLUDE (time_first_observed, unregistered_vehicle) REPLACE (
+  {STRICT_DATE_DUCKDB.format(c="issue_date")} AS issue_date,
+  {STRICT_DATE_DUCKDB.format(c="vehicle_expiration_date")} AS vehicle_expiration_date,
+  coalesce(summons_number, 0) AS summons_number,
+  coalesce(vehicle_make, 'unknown') AS vehicle_make,
+  coalesce(plate_id, '-1') AS plate_id,
+  coalesce(CAST(violation_precinct AS VARCHAR), 'unknown') AS violation_precinct,
+  coalesce(CAST(issuer_precinct AS VARCHAR), 'unknown') AS issuer_precinct,
+  coalesce(issuing_agency, 'unknown') AS issuing_agency,
+  coalesce(violation_code, -1) AS violation_code,
+  coalesce(violation_time, '00:00') AS violation_time,
+  coalesce(feet_from_curb, -1) AS feet_from_curb,
+  coalesce(street_name, 'unknown') AS street_name,
+  coalesce(CASE WHEN plate_type = '999' THEN 'unknown' ELSE plate_type END, 'unknown') AS plate_type,
+  coalesce(violation_description, 'unknown') AS violation_description,
+  coalesce(vehicle_body_type, 'unknown') AS vehicle_body_type,
+  coalesce(CASE WHEN registration_state = '99' THEN 'unknown' ELSE registration_state END, 'unknown')
+    AS registration_state)
+FROM ({inputs.MERGED_TICKETS_SQL})
+"""

@@ -10,6 +10,7 @@ from curbside.functions.clock import clock_hour, clock_token
 from curbside.operators.profiling import null_counts, table_shape
 from curbside.operators.ranking import top_k
 from curbside.plans import inputs
+from curbside.plans.cleaning import CLOCK_HOUR_DUCKDB
 from curbside.plans.time_patterns import hourly_counts_of
 from curbside.session import output_path
 from curbside.sources.csv import write_csv
@@ -64,3 +65,12 @@ def explore_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     for name in ("null_counts", "top_violation_precincts", "top_issuer_precincts", "top_body_types", "hourly_counts"):
         write_csv(getattr(result, name), output_path(spark, base, name))
     return result.enriched
+
+
+EXPLORE_TICKETS_SQL = f"""
+SELECT *,
+  CASE WHEN violation_time IS NULL THEN NULL
+       WHEN regexp_full_match(violation_time, '[0-9]{{4}}[AP]') THEN violation_time ELSE '' END AS violation_time_valid,
+  {CLOCK_HOUR_DUCKDB.format(c="violation_time")} AS violation_hour
+FROM ({inputs.MERGED_TICKETS_SQL})
+"""

@@ -79,3 +79,27 @@ def cleaned_tickets(spark: SparkSession, data_dir: str, columns=None) -> tuple[D
     if columns and dropped:
         raise ValueError(f"columns dropped by cleaning as over {tickets.SPARSE_THRESHOLD:.0%} null: {dropped}")
     return fill_defaults(kept, tickets.CLEANING_DEFAULTS), dropped
+
+
+# DuckDB text of the merged tickets over views named like the extracts. The
+# flag columns fy2017 lacks are left out, as the merge keeps shared columns.
+MERGED_TICKETS_SQL = """
+SELECT * EXCLUDE (no_standing_or_stopping_violation, hydrant_violation, double_parking_violation)
+FROM summons_fy2016
+UNION ALL BY NAME
+SELECT * FROM summons_fy2017
+"""
+
+# DuckDB text of all three extracts on their shared columns, tagged.
+ALL_EXTRACTS_SQL = """
+SELECT * EXCLUDE (no_standing_or_stopping_violation, hydrant_violation, double_parking_violation),
+       'fy2015' AS source_extract
+FROM summons_fy2015
+UNION ALL BY NAME
+SELECT * EXCLUDE (violation_legal_code, unregistered_vehicle, no_standing_or_stopping_violation,
+                  hydrant_violation, double_parking_violation), 'fy2016' AS source_extract
+FROM summons_fy2016
+UNION ALL BY NAME
+SELECT * EXCLUDE (violation_legal_code, unregistered_vehicle), 'fy2017' AS source_extract
+FROM summons_fy2017
+"""

@@ -151,3 +151,17 @@ SELECT source_extract, rule, CAST(failed_rows AS BIGINT) AS failed_rows FROM (
 ) UNPIVOT (failed_rows FOR rule IN (missing_summons_number, bad_issue_date, bad_violation_time,
                                     missing_violation_precinct, bad_violation_code))
 """
+
+
+DUPLICATE_SUMMONS_SQL = f"""
+WITH a AS ({inputs.ALL_EXTRACTS_SQL}),
+v AS (
+  SELECT summons_number, count(*) AS versions
+  FROM (SELECT DISTINCT * EXCLUDE (source_extract) FROM a WHERE summons_number IS NOT NULL) GROUP BY 1
+), c AS (
+  SELECT summons_number, count(*) AS copies, list_sort(list(DISTINCT source_extract)) AS extracts
+  FROM a WHERE summons_number IS NOT NULL GROUP BY 1 HAVING count(*) >= 2
+)
+SELECT summons_number, CAST(copies AS BIGINT) AS copies, CAST(versions AS BIGINT) AS versions, extracts
+FROM c JOIN v USING (summons_number)
+"""
