@@ -2,7 +2,7 @@
 
 Both live under the shared folder named by ``spark.checkpoint.dir``, so that a
 job restarted on another executor or driver finds what an earlier run wrote.
-A different output folder can be chosen with ``curbside.output.dir``.
+A different output folder can be chosen with ``spark.curbside.output.dir``.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
-OUTPUT_CONF = "curbside.output.dir"
+OUTPUT_CONF = "spark.curbside.output.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -99,3 +99,25 @@ def fiscal_year(extract: str) -> tuple[dt.date, dt.date]:
 def extract_rank(extract: str) -> int:
     """Order of extracts in time; a later extract has a larger rank."""
     return fiscal_year(extract)[0].year
+
+
+# Declared schema of the three extracts merged on their shared columns, with
+# differing types widened; streams read with it instead of inferring.
+ALL_EXTRACTS_SCHEMA = (
+    "summons_number bigint, plate_id string, registration_state string, plate_type string, "
+    "issue_date string, violation_code bigint, vehicle_body_type string, vehicle_make string, "
+    "issuing_agency string, street_code1 bigint, street_code2 bigint, street_code3 bigint, "
+    "vehicle_expiration_date string, violation_location int, violation_precinct bigint, "
+    "issuer_precinct int, issuer_code int, issuer_command string, issuer_squad string, "
+    "violation_time string, time_first_observed string, violation_county string, "
+    "violation_in_front_of_or_opposite string, house_number string, street_name string, "
+    "intersecting_street string, date_first_observed string, law_section int, sub_division string, "
+    "days_parking_in_effect string, from_hours_in_effect string, to_hours_in_effect string, "
+    "vehicle_color string, vehicle_year int, meter_number string, feet_from_curb int, "
+    "violation_post_code string, violation_description string"
+)
+
+# File names of the yearly extracts, and of the two merged ones.
+ALL_EXTRACTS_GLOB = "summons_fy[0-9][0-9][0-9][0-9].parquet"
+MERGED_EXTRACTS_GLOB = "summons_{fy2016,fy2017}.parquet"
+EXTRACT_NAME_PATTERN = r"summons_(fy[0-9]{4})"
