@@ -23,8 +23,8 @@ from curbside.session import output_path
 from curbside.streaming.jobs import start_daily_counts, start_merge, start_running_counts, start_validation
 from curbside.streaming.landing import read_batches
 
-ALL_SCHEMA = T._parse_datatype_string(tickets.ALL_EXTRACTS_SCHEMA)
-TAGGED_SCHEMA = T.StructType([*ALL_SCHEMA.fields, T.StructField(tickets.SOURCE_COLUMN, T.StringType())])
+ALL_SCHEMA = tickets.all_extracts_schema()
+TAGGED_SCHEMA = tickets.all_extracts_schema(tagged=True)
 
 
 def state_dir(spark: SparkSession, job: str, data_dir: str, *parts: str) -> str:

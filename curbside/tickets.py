@@ -9,6 +9,8 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+from pyspark.sql import types as T
+
 ALL_EXTRACTS = ("fy2015", "fy2016", "fy2017")
 # The two extracts the merged ticket table is built from.
 MERGED_EXTRACTS = ("fy2016", "fy2017")
@@ -103,20 +105,58 @@ def extract_rank(extract: str) -> int:
 
 # Declared schema of the three extracts merged on their shared columns, with
 # differing types widened; streams read with it instead of inferring.
-ALL_EXTRACTS_SCHEMA = (
-    "summons_number bigint, plate_id string, registration_state string, plate_type string, "
-    "issue_date string, violation_code bigint, vehicle_body_type string, vehicle_make string, "
-    "issuing_agency string, street_code1 bigint, street_code2 bigint, street_code3 bigint, "
-    "vehicle_expiration_date string, violation_location int, violation_precinct bigint, "
-    "issuer_precinct int, issuer_code int, issuer_command string, issuer_squad string, "
-    "violation_time string, time_first_observed string, violation_county string, "
-    "violation_in_front_of_or_opposite string, house_number string, street_name string, "
-    "intersecting_street string, date_first_observed string, law_section int, sub_division string, "
-    "days_parking_in_effect string, from_hours_in_effect string, to_hours_in_effect string, "
-    "vehicle_color string, vehicle_year int, meter_number string, feet_from_curb int, "
-    "violation_post_code string, violation_description string"
+ALL_EXTRACTS_COLUMNS = (
+    ("summons_number", "bigint"),
+    ("plate_id", "string"),
+    ("registration_state", "string"),
+    ("plate_type", "string"),
+    ("issue_date", "string"),
+    ("violation_code", "bigint"),
+    ("vehicle_body_type", "string"),
+    ("vehicle_make", "string"),
+    ("issuing_agency", "string"),
+    ("street_code1", "bigint"),
+    ("street_code2", "bigint"),
+    ("street_code3", "bigint"),
+    ("vehicle_expiration_date", "string"),
+    ("violation_location", "int"),
+    ("violation_precinct", "bigint"),
+    ("issuer_precinct", "int"),
+    ("issuer_code", "int"),
+    ("issuer_command", "string"),
+    ("issuer_squad", "string"),
+    ("violation_time", "string"),
+    ("time_first_observed", "string"),
+    ("violation_county", "string"),
+    ("violation_in_front_of_or_opposite", "string"),
+    ("house_number", "string"),
+    ("street_name", "string"),
+    ("intersecting_street", "string"),
+    ("date_first_observed", "string"),
+    ("law_section", "int"),
+    ("sub_division", "string"),
+    ("days_parking_in_effect", "string"),
+    ("from_hours_in_effect", "string"),
+    ("to_hours_in_effect", "string"),
+    ("vehicle_color", "string"),
+    ("vehicle_year", "int"),
+    ("meter_number", "string"),
+    ("feet_from_curb", "int"),
+    ("violation_post_code", "string"),
+    ("violation_description", "string"),
 )
 
+_TYPES = {"bigint": T.LongType(), "int": T.IntegerType(), "string": T.StringType()}
+
+
+def all_extracts_schema(tagged: bool = False) -> T.StructType:
+    """The declared merged schema; with ``tagged``, plus the extract name column."""
+    fields = [T.StructField(name, _TYPES[kind], True) for name, kind in ALL_EXTRACTS_COLUMNS]
+    if tagged:
+        fields.append(T.StructField(SOURCE_COLUMN, T.StringType(), True))
+    return T.StructType(fields)
+
+
 # File names of the yearly extracts, and of the two merged ones.
 ALL_EXTRACTS_GLOB = "summons_fy[0-9][0-9][0-9][0-9].parquet"
 MERGED_EXTRACTS_GLOB = "summons_{fy2016,fy2017}.parquet"
