@@ -9,9 +9,12 @@ saved and reloaded model predicts codes directly.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from dataclasses import dataclass
+
+from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IndexToString, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,20 +56,68 @@ def body_type_indexer() -> StringIndexer:
     )
 
 
-def fit_classifier(train: DataFrame, max_iter: int = 10) -> PipelineModel:
-    """Fit the classifier pipeline on training rows only; predictions land in ``predicted_code``."""
+@dataclass
+class FittedClassifier:
+    """The fitted pipeline and the training rows per violation code."""
+
+    model: PipelineModel
+    code_counts: dict[int, int]
+
+    def majority_code(self) -> int:
+        """The most frequent training code, ties to the smaller code."""
+        return min(self.code_counts, key=lambda c: (-self.code_counts[c], c))
+
+
+def _frequency_order(weighted: DataFrame, col: str) -> list[tuple[object, int]]:
+    """Values of ``col`` with their total weight, most frequent first, ties by text."""
+    totals = weighted.groupBy(col).agg(F.sum("weight").cast("bigint").alias("n")).collect()
+    return sorted(((r[col], r["n"]) for r in totals), key=lambda p: (-p[1], str(p[0])))
+
+
+def fit_classifier(train: DataFrame, max_iter: int = 10) -> FittedClassifier:
+    """Fit the classifier on training rows only; predictions land in ``predicted_code``.
+
+    The features are discrete (calendar day, hour, body type), so identical
+    (features, code) rows are first collapsed into one row weighted by its
+    count: the weighted loss and the weighted standardisation equal those of
+    the repeated rows, while the regression iterates over a table bounded by
+    the number of distinct combinations instead of the number of tickets.
+    That table is read from the tickets once, spread over the cluster's
+    cores and kept (memory, spilling to disk; lost blocks are rebuilt from
+    lineage) for the iterations. Both string indexes are built from its
+    per-value totals, as ``StringIndexer`` would order them: by falling
+    frequency, ties by text, unseen values sharing the next index.
+    """
     train = training_rows(train)
-    label_indexer = StringIndexer(
-        inputCol=CODE, outputCol="label", stringOrderType="frequencyDesc", handleInvalid="keep"
-    )
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="error")
-    lr = LogisticRegression(
-        featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.0, family="multinomial"
-    )
-    fitted = Pipeline(stages=[body_type_indexer(), label_indexer, assembler, lr]).fit(train)
-    codes = fitted.stages[1].labels
-    to_code = IndexToString(inputCol="prediction", outputCol="predicted_code", labels=codes)
-    return PipelineModel(stages=[*fitted.stages, to_code])
+    weighted = train.groupBy(*TIME_FEATURES, BODY, CODE).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    parallelism = train.sparkSession.sparkContext.defaultParallelism
+    weighted = weighted.repartition(parallelism).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bodies = _frequency_order(weighted, BODY)
+        codes = _frequency_order(weighted, CODE)
+        if not codes:
+            raise ValueError("no training rows with every feature and a non-negative code")
+        indexer = StringIndexerModel.from_arrays_of_labels(
+            [[b for b, _ in bodies], [str(c) for c, _ in codes]],
+            inputCols=[BODY, CODE],
+            outputCols=[BODY_INDEX, "label"],
+            handleInvalid="keep",
+        )
+        assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="error")
+        rows = assembler.transform(indexer.transform(weighted)).select("features", "label", "weight")
+        lr = LogisticRegression(
+            featuresCol="features",
+            labelCol="label",
+            weightCol="weight",
+            maxIter=max_iter,
+            regParam=0.0,
+            family="multinomial",
+        ).fit(rows)
+    finally:
+        weighted.unpersist()
+    to_code = IndexToString(inputCol="prediction", outputCol="predicted_code", labels=[str(c) for c, _ in codes])
+    model = PipelineModel(stages=[indexer, assembler, lr, to_code])
+    return FittedClassifier(model, {int(c): n for c, n in codes})
 
 
 def predict_codes(model: PipelineModel, featured: DataFrame, keep=("summons_number", CODE)) -> DataFrame:

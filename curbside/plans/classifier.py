@@ -41,24 +41,18 @@ def revenue_and_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     filled, train, held_out = split_featured(spark, data_dir)
     write_csv(revenue_of(filled), output_path(spark, "revenue_and_classify", "precinct_revenue"))
-    model = fit_classifier(train)
+    model = fit_classifier(train).model
     path = save_model(model, output_path(spark, "revenue_and_classify", "model"))
     reloaded = load_pipeline(path)
     return predict_codes(reloaded, held_out)
 
 
-def majority_code(train: DataFrame) -> DataFrame:
-    """One row: the most frequent training code, ties to the smaller code."""
-    counts = train.groupBy(CODE).agg(F.count(F.lit(1)).alias("n"))
-    return counts.orderBy(F.col("n").desc(), F.col(CODE).asc()).limit(1).select(F.col(CODE).alias("majority"))
-
-
 def classifier_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out rows, the majority-code share among them, and the classifier's accuracy."""
     _, train, held_out = split_featured(spark, data_dir)
-    model = fit_classifier(train)
-    scored = predict_codes(model, held_out)
-    majority = majority_code(train).scalar()
+    fitted = fit_classifier(train)
+    scored = predict_codes(fitted.model, held_out)
+    majority = F.lit(fitted.majority_code())
     return scored.agg(
         F.count(F.lit(1)).alias("held_out_rows"),
         F.avg((F.col(CODE) == majority).cast("double")).alias("majority_share"),
@@ -69,7 +63,7 @@ def classifier_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame
 def classifier_model_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of the fitted and of the saved-then-reloaded classifier, side by side."""
     _, train, held_out = split_featured(spark, data_dir)
-    model = fit_classifier(train)
+    model = fit_classifier(train).model
     path = save_model(model, output_path(spark, "classifier_model_reload", "model"))
     reloaded = load_pipeline(path)
     first = predict_codes(model, held_out, keep=held_out.columns).withColumnRenamed("prediction", "__first")
@@ -104,7 +98,7 @@ def score_next_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     frames = inputs.extracts(spark, data_dir, ("fy2016", "fy2017"))
     featured = {n: with_features(fill_defaults(df, tickets.MODEL_INPUT_DEFAULTS)) for n, df in frames.items()}
-    model = fit_classifier(featured["fy2016"])
+    model = fit_classifier(featured["fy2016"]).model
     save_model(model, output_path(spark, "score_next_year", "model"))
     scores = predict_codes(model, featured["fy2017"])
     path = output_path(spark, "score_next_year", "scores")
