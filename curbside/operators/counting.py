@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.operators._names import ref
@@ -42,22 +42,17 @@ def estimate_revenue(
 def share_within(df: DataFrame, count_col: str, by: Sequence[str] = (), name: str = "share") -> DataFrame:
     """Each row's ``count_col`` divided by the total of its ``by`` group (or of all rows).
 
-    Group totals come from a second aggregate joined back null-safely on the
-    group keys, so a null group is a group like any other and no group is
-    buffered in one task. With no ``by`` the total is a scalar subquery that
-    Spark computes once.
+    Meant for tables that are already counts: a window partitioned by the
+    group sums its rows, so each window group holds one row per remaining key
+    (for body type and violation code, at most one row per code) and a null
+    group is a group like any other. With no ``by`` the total is a scalar
+    subquery that Spark computes once.
     """
     if not by:
         total = df.agg(F.sum(ref(count_col))).scalar()
         return df.withColumn(name, F.try_divide(ref(count_col), total).cast("double"))
-    keys = [f"__by{i}" for i in range(len(by))]
-    totals = df.groupBy(*[ref(c).alias(k) for c, k in zip(by, keys)]).agg(
-        F.sum(ref(count_col)).alias("__total")
-    )
-    cond = [ref(c).eqNullSafe(F.col(k)) for c, k in zip(by, keys)]
-    joined = df.join(totals, on=cond, how="inner")
-    share = F.try_divide(ref(count_col), F.col("__total")).cast("double")
-    return joined.withColumn(name, share).drop("__total", *keys)
+    total = F.sum(ref(count_col)).over(Window.partitionBy(*[ref(c) for c in by]))
+    return df.withColumn(name, F.try_divide(ref(count_col), total).cast("double"))
 
 
 def segment_share(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.operators._names import ref
-from curbside.session import ensure_checkpoint_dir
+from curbside.session import checkpointed, ensure_checkpoint_dir
 
 _PART_BITS = 33
 
@@ -86,3 +86,36 @@ def ordered_index(df: DataFrame, order: Sequence[Column], name: str = "index") -
     indexed = sorted_rows.join(F.broadcast(offsets), part == F.col("__part"))
     position = (F.col("__offset") + F.col("__row_id").bitwiseAND(F.lit(low_mask))).cast("bigint")
     return indexed.withColumn(name, position).drop("__row_id", "__part", "__offset")
+
+
+def counts_by_each(
+    df: DataFrame, keys: Sequence[str], count_name: str = "count", counted: str | None = None
+) -> dict[str, DataFrame]:
+    """Rows (or non-null ``counted`` values) per value of each key, from one aggregation.
+
+    A single ``GROUPING SETS`` aggregate counts every key at once, with
+    map-side partial counts for each, and is checkpointed to the shared
+    folder; the per-key tables are then read from that small result, so the
+    input is scanned once however many keys are counted. Null is a group.
+    """
+    n = F.count(F.lit(1)) if counted is None else F.count(ref(counted))
+    cols = [ref(k) for k in keys]
+    sets = df.groupingSets([[c] for c in cols], *cols).agg(
+        n.alias(count_name), *[F.grouping(c).alias(f"__g{i}") for i, c in enumerate(cols)]
+    )
+    sets = checkpointed(sets)
+    return {
+        key: sets.where(F.col(f"__g{i}") == 0).select(ref(key), count_name)
+        for i, key in enumerate(keys)
+    }
+
+
+def top_k_each(
+    df: DataFrame, keys: Sequence[str], k: int, count_name: str = "count", counted: str | None = None
+) -> dict[str, DataFrame]:
+    """:func:`top_k` for several keys from one scan of ``df``."""
+    out = {}
+    for key, counts in counts_by_each(df, keys, count_name, counted).items():
+        ranked = rank_top(counts, [F.col(count_name).desc(), ref(key).asc_nulls_last()], k)
+        out[key] = ranked.select(F.col("rank").cast("int"), ref(key), count_name)
+    return out

@@ -12,7 +12,7 @@ from curbside.functions.clock import clock_hour
 from curbside.functions.dates import calendar_parts, strict_us_date
 from curbside.operators.cleaning import complete_rows, fill_defaults, replace_values
 from curbside.operators.counting import segment_share
-from curbside.operators.ranking import top_k
+from curbside.operators.ranking import top_k, top_k_each
 from curbside.plans import inputs
 from curbside.session import output_path
 from curbside.sources.csv import write_csv
@@ -182,15 +182,21 @@ def luxury_share_of(cleaned: DataFrame, by=()) -> DataFrame:
 
 
 def clean_and_report_all(spark: SparkSession, data_dir: str) -> CleanReport:
-    """Clean the merged tickets and build the four reports; the reports are written as CSV."""
+    """Clean the merged tickets and build the four reports; the reports are written as CSV.
+
+    The three rankings share one grouping-sets aggregate over the cleaned rows.
+    """
     cleaned, dropped = inputs.cleaned_tickets(spark, data_dir)
+    ranked = top_k_each(
+        cleaned, ["street_name", "violation_description", "issuing_agency"], 10, "__n", counted=tickets.TICKET_KEY
+    )
     report = CleanReport(
         cleaned=cleaned,
         dropped_columns=dropped,
-        top_streets=top_streets_of(cleaned),
+        top_streets=ranked["street_name"].withColumnRenamed("__n", "num_fines"),
         luxury_share=luxury_share_of(cleaned),
-        top_violations=top_violations_of(cleaned),
-        top_agencies=top_agencies_of(cleaned),
+        top_violations=ranked["violation_description"].withColumnRenamed("__n", "ticket_count"),
+        top_agencies=ranked["issuing_agency"].where(F.col("rank") <= 5).withColumnRenamed("__n", "ticket_count"),
     )
     base = ("clean_and_report",)
     dropped_df = spark.createDataFrame([(c,) for c in dropped], "column_name string")

@@ -5,13 +5,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbside.functions.clock import clock_hour, clock_token
 from curbside.operators.profiling import null_counts, table_shape
-from curbside.operators.ranking import top_k
+from curbside.operators.ranking import counts_by_each, rank_top
 from curbside.plans import inputs
 from curbside.plans.cleaning import CLOCK_HOUR_DUCKDB
-from curbside.plans.time_patterns import hourly_counts_of
 from curbside.session import output_path
 from curbside.sources.csv import write_csv
 
@@ -39,16 +39,31 @@ def with_clock_columns(df: DataFrame) -> DataFrame:
     )
 
 
+RANKED = ("violation_precinct", "issuer_precinct", "vehicle_body_type")
+
+
 def explore(merged: DataFrame) -> Exploration:
-    """Build the enriched rows and every side report of a merged ticket table."""
+    """Build the enriched rows and every side report of a merged ticket table.
+
+    The three rankings and the hourly counts come from one grouping-sets
+    aggregate, so they cost one scan of the tickets together; the shape and
+    null counts come from one more.
+    """
+    enriched = with_clock_columns(merged)
+    counted = enriched.select(*RANKED, "violation_hour")
+    counts = counts_by_each(counted, [*RANKED, "violation_hour"], "tickets")
+    ranked = {}
+    for key in RANKED:
+        order = [F.col("tickets").desc(), F.col(key).asc_nulls_last()]
+        ranked[key] = rank_top(counts[key], order, 10).select(F.col("rank").cast("int"), key, "tickets")
     return Exploration(
-        enriched=with_clock_columns(merged),
+        enriched=enriched,
         shape=table_shape(merged, "merged"),
         null_counts=null_counts(merged),
-        top_violation_precincts=top_k(merged, "violation_precinct", 10, "tickets"),
-        top_issuer_precincts=top_k(merged, "issuer_precinct", 10, "tickets"),
-        top_body_types=top_k(merged, "vehicle_body_type", 10, "tickets"),
-        hourly_counts=hourly_counts_of(merged),
+        top_violation_precincts=ranked["violation_precinct"],
+        top_issuer_precincts=ranked["issuer_precinct"],
+        top_body_types=ranked["vehicle_body_type"],
+        hourly_counts=counts["violation_hour"],
     )
 
 

@@ -111,3 +111,24 @@ def test_latest_version_rerun_gives_same_rows(spark, odd_dir):
     first = sorted(tuple(r) for r in quality.latest_ticket_version(spark, odd_dir).collect())
     again = sorted(tuple(r) for r in quality.latest_ticket_version(spark, odd_dir).collect())
     assert first == again
+
+
+def test_exploration_reports(spark, odd_dir, odd_duck):
+    from curbside.plans.exploration import explore
+    from curbside.plans.inputs import merged_tickets
+
+    result = explore(merged_tickets(spark, odd_dir))
+    assert_matches(result.top_violation_precincts, odd_duck, rankings.TOP_VIOLATION_PRECINCTS_SQL)
+    assert_matches(result.top_issuer_precincts, odd_duck, rankings.TOP_ISSUER_PRECINCTS_SQL)
+    assert_matches(result.top_body_types, odd_duck, rankings.TOP_BODY_TYPES_SQL)
+    assert_matches(result.hourly_counts, odd_duck, time_patterns.HOURLY_COUNTS_SQL)
+    assert_matches(result.null_counts, odd_duck, profiling.NULL_COUNTS_SQL)
+
+
+def test_clean_reports(spark, odd_dir, odd_duck):
+    report = cleaning.clean_and_report_all(spark, odd_dir)
+    assert report.dropped_columns == ["time_first_observed", "unregistered_vehicle"]
+    assert_matches(report.top_streets, odd_duck, rankings.TOP_STREETS_SQL)
+    assert_matches(report.top_violations, odd_duck, rankings.TOP_VIOLATIONS_SQL)
+    assert_matches(report.top_agencies, odd_duck, rankings.TOP_AGENCIES_SQL)
+    assert_matches(report.luxury_share, odd_duck, rankings.LUXURY_SHARE_SQL)
