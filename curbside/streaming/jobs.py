@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from curbside.operators.validation import BROKEN, check_rules, is_clean
-from curbside.streaming.landing import file_arrivals, read_conformed, replace_batch
+from curbside.streaming.landing import file_arrivals, file_reader, read_conformed, replace_batch
 
 
 def _start(writer, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
@@ -30,7 +31,7 @@ def start_merge(
     table_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Append every arriving extract file, conformed to ``schema`` and tagged, to ``table_dir``."""
 
@@ -55,7 +56,7 @@ def start_validation(
     quarantine_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Check arriving rows against ``rules``; clean rows and quarantined rows go to separate tables.
 
@@ -67,9 +68,12 @@ def start_validation(
     def validate_batch(batch: DataFrame, batch_id: int) -> None:
         paths = [r.path for r in batch.collect()]
         rows = read_conformed(spark, paths, schema.fields, tag_column, tag_pattern)
-        checked = check_rules(rows, rules())
-        replace_batch(checked.where(is_clean()).drop(BROKEN), clean_dir, batch_id, [tag_column])
-        replace_batch(checked.where(~is_clean()), quarantine_dir, batch_id)
+        checked = check_rules(rows, rules()).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            replace_batch(checked.where(is_clean()).drop(BROKEN), clean_dir, batch_id, [tag_column])
+            replace_batch(checked.where(~is_clean()), quarantine_dir, batch_id)
+        finally:
+            checked.unpersist()
 
     arrivals = file_arrivals(spark, source_dir, glob, max_files_per_trigger)
     return _start(arrivals.writeStream.foreachBatch(validate_batch), checkpoint_dir, available_now)
@@ -85,7 +89,7 @@ def start_running_counts(
     result_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     finish: Callable[[DataFrame], DataFrame] = lambda df: df,
 ) -> StreamingQuery:
     """Keep counts per ``keys`` of all rows seen so far, rewriting ``result_dir`` after each batch.
@@ -94,12 +98,7 @@ def start_running_counts(
     checkpoint; the sink writes the complete result each batch, so a
     replayed batch writes the same table again.
     """
-    rows = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", glob)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source_dir)
-    )
+    rows = file_reader(spark, glob, max_files_per_trigger).schema(schema).parquet(source_dir)
     counts = derive(rows).groupBy(*keys).agg(F.count(F.lit(1)).alias("__count"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -118,7 +117,7 @@ def start_daily_counts(
     result_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = 1,
 ) -> StreamingQuery:
     """Count rows per event day, closing a day once the watermark passes it.
 
@@ -128,12 +127,7 @@ def start_daily_counts(
     arriving after their day closed are dropped. The file sink and the
     checkpoint make the appends exactly once.
     """
-    rows = (
-        spark.readStream.schema("issue_date string")
-        .option("pathGlobFilter", glob)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source_dir)
-    )
+    rows = file_reader(spark, glob, max_files_per_trigger).schema("issue_date string").parquet(source_dir)
     events = event_time(rows).withWatermark("event_time", lateness)
     daily = events.groupBy(F.window("event_time", "1 day").alias("day")).agg(F.count(F.lit(1)).alias("tickets"))
     out = daily.select(F.to_date(F.col("day.start")).alias("issue_day"), "tickets")

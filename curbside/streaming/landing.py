@@ -25,16 +25,23 @@ BATCH_COLUMN = "batch_id"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def file_arrivals(spark: SparkSession, source_dir: str, glob: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Streaming DataFrame of the paths of newly arrived files matching ``glob``."""
-    return (
-        spark.readStream.format("binaryFile")
-        .schema(_FILE_SCHEMA)
-        .option("pathGlobFilter", glob)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .load(source_dir)
-        .select("path")
-    )
+def file_reader(spark: SparkSession, glob: str, max_files_per_trigger: int | None):
+    """A stream reader of files matching ``glob``; ``None`` takes every arrived file per batch."""
+    reader = spark.readStream.option("pathGlobFilter", glob)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader
+
+
+def file_arrivals(
+    spark: SparkSession, source_dir: str, glob: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Streaming DataFrame of the paths of newly arrived files matching ``glob``.
+
+    Only paths are read, never file contents.
+    """
+    reader = file_reader(spark, glob, max_files_per_trigger)
+    return reader.format("binaryFile").schema(_FILE_SCHEMA).load(source_dir).select("path")
 
 
 def read_conformed(
