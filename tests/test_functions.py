@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from curbside.functions import clock_hour, clock_token, fold_spacing_and_case, key_bucket, strict_us_date
 
+# Clock texts made up for the test; several are malformed on purpose.
 CLOCKS = [
     ("0730A", "0730A", 7),
     ("0245P", "0245P", 14),
@@ -34,6 +35,7 @@ def test_clock_token_and_hour(spark):
     assert [(r.v, r.h) for r in got] == [(v, h) for _, v, h in CLOCKS]
 
 
+# Date texts made up for the test; most are malformed on purpose.
 DATES = [
     ("03/09/2020", dt.date(2020, 3, 9)),
     ("12/31/2069", dt.date(2069, 12, 31)),

@@ -19,7 +19,7 @@ from curbside.plans import (
     revenue,
     time_patterns,
 )
-from tests.oracle import assert_matches, duck
+from tests.sql_compare import assert_matches, duck
 
 JOBS = [
     (merging.merge_all_extracts, merging.MERGE_ALL_EXTRACTS_SQL),

@@ -13,7 +13,7 @@ from curbside.plans.quality import ticket_rules
 from curbside.plans.streams import ALL_SCHEMA, TAGGED_SCHEMA, stream_daily_counts_watermark
 from curbside.streaming.jobs import start_merge, start_running_counts, start_validation
 from curbside.streaming.landing import read_batches
-from tests.oracle import assert_matches, duck, rows_of
+from tests.sql_compare import assert_matches, duck, rows_of
 
 
 def _arrive(src_dir: str, landing: str, name: str) -> None:
