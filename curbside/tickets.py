@@ -57,6 +57,25 @@ DATE_COLUMNS = ("issue_date", "vehicle_expiration_date")
 # Columns dropped by the cleaning step when more than this share is null.
 SPARSE_THRESHOLD = 0.85
 
+# Borough codes of the violation county column and the borough each names,
+# matched after trimming and upper-casing.
+BOROUGH_CODES = {
+    "NY": "Manhattan",
+    "MN": "Manhattan",
+    "K": "Brooklyn",
+    "BK": "Brooklyn",
+    "KINGS": "Brooklyn",
+    "Q": "Queens",
+    "QN": "Queens",
+    "QNS": "Queens",
+    "BX": "Bronx",
+    "R": "Staten Island",
+    "ST": "Staten Island",
+}
+
+# Issuing agency that writes camera tickets.
+CAMERA_AGENCY = "V"
+
 # Vehicle makes counted as luxury; matched exactly.
 LUXURY_MAKES = ("Mercedes-Benz", "BMW", "Audi", "Lexus", "Porsche")
 

@@ -10,6 +10,7 @@ import pytest
 from curbside.plans import (
     classifier,
     cleaning,
+    enforcement,
     exploration,
     merging,
     profiling,
@@ -76,6 +77,8 @@ JOBS = [
     (regressors.predict_revenue_ridge, regressors.PREDICT_REVENUE_RIDGE_SQL),
     (regressors.forecast_revenue_lasso, regressors.FORECAST_REVENUE_LASSO_SQL),
     (regressors.revenue_forecast_next_year, regressors.REVENUE_FORECAST_NEXT_YEAR_SQL),
+    (enforcement.tickets_by_borough, enforcement.TICKETS_BY_BOROUGH_SQL),
+    (enforcement.camera_ticket_share, enforcement.CAMERA_TICKET_SHARE_SQL),
 ]
 
 
