@@ -62,7 +62,9 @@ def heavy_hitters(
         raise ValueError("candidates must be able to hold every value at the support level")
     sketch = df.agg(
         F.count(F.lit(1)).alias("__n"),
-        F.expr(f"approx_top_k({_quoted(col)}, {candidates}, {tracked})").alias("__top"),
+        F.expr(
+            f"approx_top_k({_quoted(col)}, {candidates}, {tracked}) FILTER (WHERE {_quoted(col)} IS NOT NULL)"
+        ).alias("__top"),
     )
     items = sketch.select("__n", F.explode("__top").alias("__item"))
     return items.where(F.col("__item.count") >= F.col("__n") * (0.75 * support)).select(
