@@ -31,7 +31,7 @@ def start_merge(
     table_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = 1000,
 ) -> StreamingQuery:
     """Append every arriving extract file, conformed to ``schema`` and tagged, to ``table_dir``."""
 
@@ -56,7 +56,7 @@ def start_validation(
     quarantine_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = 1000,
 ) -> StreamingQuery:
     """Check arriving rows against ``rules``; clean rows and quarantined rows go to separate tables.
 
@@ -89,7 +89,7 @@ def start_running_counts(
     result_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = 1000,
     finish: Callable[[DataFrame], DataFrame] = lambda df: df,
 ) -> StreamingQuery:
     """Keep counts per ``keys`` of all rows seen so far, rewriting ``result_dir`` after each batch.

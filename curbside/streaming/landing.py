@@ -12,6 +12,7 @@ them again.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -34,11 +35,12 @@ def file_reader(spark: SparkSession, glob: str, max_files_per_trigger: int | Non
 
 
 def file_arrivals(
-    spark: SparkSession, source_dir: str, glob: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, source_dir: str, glob: str, max_files_per_trigger: int | None = 1000
 ) -> DataFrame:
     """Streaming DataFrame of the paths of newly arrived files matching ``glob``.
 
-    Only paths are read, never file contents.
+    Only paths are read, never file contents. A batch takes at most
+    ``max_files_per_trigger`` files, which bounds the paths a batch handles.
     """
     reader = file_reader(spark, glob, max_files_per_trigger)
     return reader.format("binaryFile").schema(_FILE_SCHEMA).load(source_dir).select("path")
@@ -51,14 +53,21 @@ def read_conformed(
     tag_column: str,
     tag_pattern: str,
 ) -> DataFrame:
-    """Rows of the given files, each read with its own schema, conformed to ``fields`` and tagged.
+    """Rows of the given files, read with their own schemas, conformed to ``fields`` and tagged.
 
-    The tag is taken from the file path with ``tag_pattern``'s first group.
+    The tag is taken from each file path with ``tag_pattern``'s first group.
+    Files with the same tag (the part files of one extract) share a schema
+    and are read by one scan, so the plan grows with the number of
+    extracts in the batch, not the number of files.
     """
-    parts = []
+    groups: dict[str, list[str]] = {}
     for path in paths:
-        part = conform(spark.read.parquet(path), fields)
-        parts.append(part.withColumn(tag_column, F.regexp_extract(F.lit(path), tag_pattern, 1)))
+        match = re.search(tag_pattern, path)
+        groups.setdefault(match.group(1) if match else "", []).append(path)
+    parts = []
+    for tag, group in sorted(groups.items()):
+        part = conform(spark.read.parquet(*group), fields)
+        parts.append(part.withColumn(tag_column, F.lit(tag)))
     if not parts:
         schema = T.StructType([*fields, T.StructField(tag_column, T.StringType())])
         return spark.createDataFrame([], schema)

@@ -115,3 +115,22 @@ def test_stream_jobs_match_batch_jobs(spark, small_dir):
     con = duck(small_dir)
     assert_matches(streams.stream_hourly_counts(spark, small_dir), con, time_patterns.HOURLY_COUNTS_SQL)
     assert_matches(streams.stream_precinct_revenue(spark, small_dir), con, revenue.PRECINCT_REVENUE_SQL)
+
+
+def test_part_files_of_one_extract_are_read_together(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from curbside.streaming.landing import read_conformed
+
+    first = spark.createDataFrame([(1, 10)], "summons_number bigint, violation_code int")
+    second = spark.createDataFrame([(2, 20)], "summons_number bigint, violation_code int")
+    older = spark.createDataFrame([("3", 30)], "summons_number string, violation_code bigint")
+    paths = []
+    for name, df in (("summons_fy2016_a", first), ("summons_fy2016_b", second), ("summons_fy2015_a", older)):
+        path = str(tmp_path / f"{name}.parquet")
+        df.coalesce(1).write.parquet(path)
+        paths.append(path)
+    fields = [T.StructField("summons_number", T.LongType()), T.StructField("violation_code", T.LongType())]
+    rows = read_conformed(spark, paths, fields, "source_extract", tickets.EXTRACT_NAME_PATTERN)
+    assert sorted(tuple(r) for r in rows.collect()) == [(1, 10, "fy2016"), (2, 20, "fy2016"), (3, 30, "fy2015")]
+    assert len(rows.inputFiles()) == 3
