@@ -7,22 +7,36 @@ A different output folder can be chosen with ``spark.curbside.output.dir``.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 OUTPUT_CONF = "spark.curbside.output.dir"
+# Records the folder chosen for a single-machine session that named none.
+LOCAL_CHECKPOINT_CONF = "spark.curbside.local.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; an error when none is set."""
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    """The shared checkpoint folder of the session.
+
+    Read from ``spark.checkpoint.dir`` or the context's checkpoint folder.
+    When neither is set, a single-machine session (``local`` master) gets a
+    new temporary folder of its own; any other session must name a folder
+    every executor can reach, and an error says so.
+    """
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.conf.get(LOCAL_CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            f"set {CHECKPOINT_CONF} to a folder every executor can reach "
-            "(HDFS, object store or a shared mount)"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"set {CHECKPOINT_CONF} to a folder every executor can reach "
+                "(HDFS, object store or a shared mount)"
+            )
+        root = tempfile.mkdtemp(prefix="curbside-")
+        spark.sparkContext.setCheckpointDir(root)
+        spark.conf.set(LOCAL_CHECKPOINT_CONF, root)
     return root.rstrip("/")
 
 
