@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from curbside import tickets
 from curbside.functions.buckets import key_bucket
 from curbside.ml.classifier import CODE, fit_classifier, predict_codes, training_rows, with_features
-from curbside.ml.metrics import accuracy
 from curbside.operators.cleaning import fill_defaults
 from curbside.operators.ranking import ordered_index
 from curbside.plans import inputs
