@@ -138,6 +138,21 @@ def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 LATENESS = "30 days"
 
 
+def plausible_event_time(rows: DataFrame) -> DataFrame:
+    """``event_time`` of streamed ticket rows: the strictly parsed issue date.
+
+    Rows without a readable date, or dated after the end of their
+    extract's fiscal year, are left out (see :func:`stream_daily_counts_watermark`).
+    """
+    extract = F.regexp_extract(F.col("_metadata.file_path"), tickets.EXTRACT_NAME_PATTERN, 1)
+    period_end = None
+    for name in tickets.ALL_EXTRACTS:
+        last = tickets.fiscal_year(name)[1]
+        period_end = (F if period_end is None else period_end).when(extract == name, F.lit(last))
+    date = strict_us_date("issue_date")
+    return rows.where(date.isNotNull() & (date <= period_end)).select(F.to_timestamp(date).alias("event_time"))
+
+
 def stream_daily_counts_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets per issue day as extracts stream in, closing days 30 days behind the newest ticket.
 
@@ -151,24 +166,12 @@ def stream_daily_counts_watermark(spark: SparkSession, data_dir: str) -> DataFra
     """
     job = "stream_daily_counts_watermark"
     result = state_dir(spark, job, data_dir, "days")
-
-    def event_time(rows: DataFrame) -> DataFrame:
-        extract = F.regexp_extract(F.col("_metadata.file_path"), tickets.EXTRACT_NAME_PATTERN, 1)
-        period_end = None
-        for name in tickets.ALL_EXTRACTS:
-            last = tickets.fiscal_year(name)[1]
-            period_end = (F if period_end is None else period_end).when(extract == name, F.lit(last))
-        date = strict_us_date("issue_date")
-        return rows.where(date.isNotNull() & (date <= period_end)).select(
-            F.to_timestamp(date).alias("event_time")
-        )
-
     _run(
         start_daily_counts(
             spark,
             data_dir,
             tickets.ALL_EXTRACTS_GLOB,
-            event_time,
+            plausible_event_time,
             LATENESS,
             result,
             state_dir(spark, job, data_dir, "checkpoint"),

@@ -134,3 +134,43 @@ def test_part_files_of_one_extract_are_read_together(spark, tmp_path):
     rows = read_conformed(spark, paths, fields, "source_extract", tickets.EXTRACT_NAME_PATTERN)
     assert sorted(tuple(r) for r in rows.collect()) == [(1, 10, "fy2016"), (2, 20, "fy2016"), (3, 30, "fy2015")]
     assert len(rows.inputFiles()) == 3
+
+
+def test_daily_counts_match_a_plain_simulation_of_the_watermark(spark, odd_dir, tmp_path):
+    import datetime as dt
+
+    from curbside.functions.dates import strict_us_date
+    from curbside.plans.streams import LATENESS, plausible_event_time
+    from curbside.streaming.jobs import start_daily_counts
+
+    landing, result, checkpoint = (str(tmp_path / n) for n in ("landing", "days", "checkpoint"))
+    os.makedirs(landing)
+    # The oldest extract arrives between the other two, so much of it is late.
+    order = ["fy2017", "fy2015", "fy2016"]
+    for name in order:
+        _arrive(odd_dir, landing, name)
+        q = start_daily_counts(
+            spark, landing, tickets.ALL_EXTRACTS_GLOB, plausible_event_time, LATENESS, result, checkpoint
+        )
+        q.awaitTermination()
+    got = {r.issue_day: r.tickets for r in spark.read.parquet(result).collect()}
+
+    allowance = dt.timedelta(days=30)
+    watermark, counts = None, {}
+    for name in order:
+        last_day = tickets.fiscal_year(name)[1]
+        dates = [
+            r.d
+            for r in spark.read.parquet(f"{odd_dir}/summons_{name}.parquet")
+            .select(strict_us_date("issue_date").alias("d"))
+            .where(F.col("d").isNotNull() & (F.col("d") <= F.lit(last_day)))
+            .collect()
+        ]
+        for d in dates:
+            if watermark is None or d + dt.timedelta(days=1) > watermark:
+                counts[d] = counts.get(d, 0) + 1
+        newest = max(dates) - allowance
+        watermark = newest if watermark is None else max(watermark, newest)
+    closed = {d: c for d, c in counts.items() if d + dt.timedelta(days=1) <= watermark}
+    assert got == closed
+    assert sum(closed.values()) < sum(counts.values())
