@@ -27,10 +27,15 @@ ALL_SCHEMA = tickets.all_extracts_schema()
 TAGGED_SCHEMA = tickets.all_extracts_schema(tagged=True)
 
 
+# Layout version of the streaming jobs' tables and checkpoints; a change of
+# layout starts new state instead of resuming an incompatible checkpoint.
+STATE_LAYOUT = "v1"
+
+
 def state_dir(spark: SparkSession, job: str, data_dir: str, *parts: str) -> str:
     """Folder of one job's checkpoint and tables for one input folder."""
     digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return output_path(spark, job, f"input-{digest}", *parts)
+    return output_path(spark, job, STATE_LAYOUT, f"input-{digest}", *parts)
 
 
 def _run(query) -> None:
