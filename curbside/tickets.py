@@ -176,7 +176,9 @@ def all_extracts_schema(tagged: bool = False) -> T.StructType:
     return T.StructType(fields)
 
 
-# File names of the yearly extracts, and of the two merged ones.
-ALL_EXTRACTS_GLOB = "summons_fy[0-9][0-9][0-9][0-9].parquet"
-MERGED_EXTRACTS_GLOB = "summons_{fy2016,fy2017}.parquet"
+# File names of the yearly extracts, and of the two merged ones, as they land
+# for streaming: one file per extract, or several parts with a suffix such as
+# summons_fy2016_part-0001.parquet.
+ALL_EXTRACTS_GLOB = "summons_fy[0-9][0-9][0-9][0-9]*.parquet"
+MERGED_EXTRACTS_GLOB = "summons_{fy2016,fy2017}*.parquet"
 EXTRACT_NAME_PATTERN = r"summons_(fy[0-9]{4})"

@@ -174,3 +174,16 @@ def test_daily_counts_match_a_plain_simulation_of_the_watermark(spark, odd_dir,
     closed = {d: c for d, c in counts.items() if d + dt.timedelta(days=1) <= watermark}
     assert got == closed
     assert sum(closed.values()) < sum(counts.values())
+
+
+def test_merge_stream_takes_extracts_landing_in_parts(spark, odd_dir, tmp_path):
+    landing, table, checkpoint = (str(tmp_path / n) for n in ("landing", "table", "checkpoint"))
+    os.makedirs(landing)
+    for name in tickets.ALL_EXTRACTS:
+        rows = spark.read.parquet(f"{odd_dir}/summons_{name}.parquet")
+        staged = str(tmp_path / f"staged_{name}")
+        rows.repartition(3).write.parquet(staged)
+        for i, part in enumerate(sorted(f for f in os.listdir(staged) if f.endswith(".parquet"))):
+            shutil.copy(os.path.join(staged, part), f"{landing}/summons_{name}_part-{i:04d}.parquet")
+        _merge(spark, landing, table, checkpoint)
+    assert_matches(read_batches(spark, table, TAGGED_SCHEMA), duck(odd_dir), merging.MERGE_ALL_EXTRACTS_SQL)
