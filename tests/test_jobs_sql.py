@@ -79,6 +79,8 @@ JOBS = [
     (regressors.revenue_forecast_next_year, regressors.REVENUE_FORECAST_NEXT_YEAR_SQL),
     (enforcement.tickets_by_borough, enforcement.TICKETS_BY_BOROUGH_SQL),
     (enforcement.camera_ticket_share, enforcement.CAMERA_TICKET_SHARE_SQL),
+    (enforcement.precinct_revenue_by_month, enforcement.PRECINCT_REVENUE_BY_MONTH_SQL),
+    (enforcement.street_code_name_conflicts, enforcement.STREET_CODE_NAME_CONFLICTS_SQL),
 ]
 
 
