@@ -1,0 +1,44 @@
+"""The previous row of the same key in time order, without one task per key.
+
+A window partitioned by the key would send every row of a key to one task;
+one key may hold a large share of all rows (a placeholder plate, say). Here
+the rows are range-sorted by (key, order), so a hot key spreads over many
+partitions, and the sorted rows are checkpointed so every later pass sees
+one fixed layout. Each row takes its predecessor within its partition; the
+first row of a partition takes the last row of the nearest earlier
+non-empty partition, from a table with one row per partition (a bounded
+broadcast).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from curbside.operators._names import ref
+from curbside.session import checkpointed
+
+
+def with_previous(df: DataFrame, key: str, order: str, name: str) -> DataFrame:
+    """Add ``name``: the ``order`` value of the previous row with the same ``key``; null for the first.
+
+    Rows with equal (key, order) are adjacent, so which of them comes first
+    does not change the values.
+    """
+    sorted_rows = df.select(ref(key).alias("__k"), ref(order).alias("__o"), *[ref(c) for c in df.columns])
+    sorted_rows = sorted_rows.orderBy("__k", "__o").withColumn("__pid", F.spark_partition_id())
+    sorted_rows = checkpointed(sorted_rows)
+    in_part = Window.partitionBy("__pid").orderBy("__k", "__o")
+    local = sorted_rows.withColumns(
+        {"__pk": F.lag("__k").over(in_part), "__po": F.lag("__o").over(in_part), "__first": F.row_number().over(in_part) == 1}
+    )
+    last = sorted_rows.groupBy("__pid").agg(F.max(F.struct("__k", "__o")).alias("__last"))
+    earlier = Window.orderBy("__pid")
+    carried = last.select(
+        "__pid", F.lag("__last.__k").over(earlier).alias("__ck"), F.lag("__last.__o").over(earlier).alias("__co")
+    )
+    joined = local.join(F.broadcast(carried), on="__pid", how="left")
+    prev_key = F.when(F.col("__first"), F.col("__ck")).otherwise(F.col("__pk"))
+    prev_order = F.when(F.col("__first"), F.col("__co")).otherwise(F.col("__po"))
+    previous = F.when(prev_key == F.col("__k"), prev_order)
+    return joined.withColumn(name, previous).select(*[ref(c) for c in df.columns], name)

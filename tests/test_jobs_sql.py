@@ -13,6 +13,7 @@ from curbside.plans import (
     enforcement,
     exploration,
     merging,
+    offenders,
     profiling,
     quality,
     rankings,
@@ -81,6 +82,7 @@ JOBS = [
     (enforcement.camera_ticket_share, enforcement.CAMERA_TICKET_SHARE_SQL),
     (enforcement.precinct_revenue_by_month, enforcement.PRECINCT_REVENUE_BY_MONTH_SQL),
     (enforcement.street_code_name_conflicts, enforcement.STREET_CODE_NAME_CONFLICTS_SQL),
+    (offenders.plate_repeat_intervals, offenders.PLATE_REPEAT_INTERVALS_SQL),
 ]
 
 
