@@ -155,7 +155,12 @@ def plausible_event_time(rows: DataFrame) -> DataFrame:
         last = tickets.fiscal_year(name)[1]
         period_end = (F if period_end is None else period_end).when(extract == name, F.lit(last))
     date = strict_us_date("issue_date")
-    return rows.where(date.isNotNull() & (date <= period_end)).select(F.to_timestamp(date).alias("event_time"))
+    return rows.where(date.isNotNull() & (date <= period_end)).select(day_start(date).alias("event_time"))
+
+
+def day_start(date):
+    """The instant a calendar day starts in UTC, whatever the session's time zone."""
+    return F.timestamp_seconds(F.unix_date(date).cast("bigint") * 86400)
 
 
 def stream_daily_counts_watermark(spark: SparkSession, data_dir: str) -> DataFrame:

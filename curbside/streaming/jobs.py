@@ -122,7 +122,8 @@ def start_daily_counts(
     """Count rows per event day, closing a day once the watermark passes it.
 
     ``event_time`` turns the raw stream into rows with an ``event_time``
-    timestamp. A day's count is appended to ``result_dir`` once no row
+    timestamp at the UTC start of their day; days are UTC days, so the
+    session's time zone does not move them. A day's count is appended to ``result_dir`` once no row
     later than ``lateness`` behind the newest event can still arrive; rows
     arriving after their day closed are dropped. The file sink and the
     checkpoint make the appends exactly once.
@@ -130,6 +131,7 @@ def start_daily_counts(
     rows = file_reader(spark, glob, max_files_per_trigger).schema("issue_date string").parquet(source_dir)
     events = event_time(rows).withWatermark("event_time", lateness)
     daily = events.groupBy(F.window("event_time", "1 day").alias("day")).agg(F.count(F.lit(1)).alias("tickets"))
-    out = daily.select(F.to_date(F.col("day.start")).alias("issue_day"), "tickets")
+    day_number = F.floor(F.unix_seconds(F.col("day.start")) / 86400).cast("int")
+    out = daily.select(F.date_from_unix_date(day_number).alias("issue_day"), "tickets")
     writer = out.writeStream.outputMode("append").format("parquet").option("path", result_dir)
     return _start(writer, checkpoint_dir, available_now)

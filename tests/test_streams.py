@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import shutil
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from curbside import tickets
@@ -136,7 +138,8 @@ def test_part_files_of_one_extract_are_read_together(spark, tmp_path):
     assert len(rows.inputFiles()) == 3
 
 
-def test_daily_counts_match_a_plain_simulation_of_the_watermark(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_daily_counts_match_a_plain_simulation_of_the_watermark(spark, odd_dir, tmp_path, zone):
     import datetime as dt
 
     from curbside.functions.dates import strict_us_date
@@ -147,13 +150,18 @@ def test_daily_counts_match_a_plain_simulation_of_the_watermark(spark, odd_dir,
     os.makedirs(landing)
     # The oldest extract arrives between the other two, so much of it is late.
     order = ["fy2017", "fy2015", "fy2016"]
-    for name in order:
-        _arrive(odd_dir, landing, name)
-        q = start_daily_counts(
-            spark, landing, tickets.ALL_EXTRACTS_GLOB, plausible_event_time, LATENESS, result, checkpoint
-        )
-        q.awaitTermination()
-    got = {r.issue_day: r.tickets for r in spark.read.parquet(result).collect()}
+    saved = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        for name in order:
+            _arrive(odd_dir, landing, name)
+            q = start_daily_counts(
+                spark, landing, tickets.ALL_EXTRACTS_GLOB, plausible_event_time, LATENESS, result, checkpoint
+            )
+            q.awaitTermination()
+        got = {r.issue_day: r.tickets for r in spark.read.parquet(result).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", saved)
 
     allowance = dt.timedelta(days=30)
     watermark, counts = None, {}
