@@ -124,3 +124,23 @@ def test_score_next_year_laws(spark, small_dir):
     accuracy = sum(r.prediction == r.violation_code for r in rows) / len(rows)
     share = sum(r.violation_code == top for r in rows) / len(rows)
     assert accuracy >= share - 0.02
+
+
+def test_weighted_distinct_rows_fit_like_the_repeated_rows(spark):
+    from pyspark.ml.classification import LogisticRegression
+
+    # Made-up discrete features with many repeated rows, three classes.
+    base = spark.range(0, 3000).select(
+        (F.col("id") % 4).cast("double").alias("a"),
+        (F.col("id") % 7).cast("double").alias("b"),
+        (((F.col("id") % 4) + (F.col("id") % 3)) % 3).cast("double").alias("label"),
+    )
+    repeated = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(base)
+    weighted = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(
+        base.groupBy("a", "b", "label").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    )
+    settings = dict(maxIter=200, tol=1e-10, regParam=0.0, family="multinomial")
+    plain = LogisticRegression(**settings).fit(repeated)
+    folded = LogisticRegression(weightCol="weight", **settings).fit(weighted)
+    assert plain.coefficientMatrix.toArray() == pytest.approx(folded.coefficientMatrix.toArray(), abs=1e-4)
+    assert plain.interceptVector.toArray() == pytest.approx(folded.interceptVector.toArray(), abs=1e-4)
