@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 from curbside import tickets
 from curbside.functions.clock import is_clock
 from curbside.functions.dates import strict_us_date
-from curbside.operators.validation import BROKEN, check_rules, is_clean, rule_failures
-from curbside.operators.versions import duplicate_keys, latest_version, one_row_per_key, upsert_by_key, upsert_counts
 from curbside.operators.schema import conform, shared_fields
+from curbside.operators.validation import BROKEN, check_rules, is_clean, rule_failures
+from curbside.operators.versions import (
+    duplicate_keys,
+    latest_version,
+    one_row_per_key,
+    upsert_by_key,
+    upsert_counts,
+)
 from curbside.plans import inputs
 from curbside.session import output_path
 
