@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROKEN = "broken_rules"
+STATUS = "status"
+CLEAN = "clean"
+QUARANTINE = "quarantine"
 
 
 def check_rules(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
@@ -25,6 +28,11 @@ def is_clean() -> Column:
     return F.size(F.col(BROKEN)) == 0
 
 
+def status() -> Column:
+    """``'clean'`` for rows that broke no rule, else ``'quarantine'``."""
+    return F.when(is_clean(), F.lit(CLEAN)).otherwise(F.lit(QUARANTINE))
+
+
 def rule_failures(checked: DataFrame, group: str, groups: list[str], rules: list[str]) -> DataFrame:
     """Rows failing each rule per group, zero counts included.
 

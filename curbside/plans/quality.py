@@ -9,7 +9,7 @@ from curbside import tickets
 from curbside.functions.clock import is_clock
 from curbside.functions.dates import strict_us_date
 from curbside.operators.schema import conform, shared_fields
-from curbside.operators.validation import BROKEN, check_rules, is_clean, rule_failures
+from curbside.operators.validation import QUARANTINE, STATUS, check_rules, rule_failures, status
 from curbside.operators.versions import (
     duplicate_keys,
     latest_version,
@@ -114,17 +114,15 @@ def ticket_rules() -> dict[str, Column]:
 def validate_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check all rows of the three extracts; write clean and quarantined rows; count failures.
 
-    Clean rows are written per extract; quarantined rows keep the list of
-    rules they broke. The counts are read from the quarantine table, which
-    holds only failing rows.
+    One pass checks every row and writes it under ``status=clean`` or
+    ``status=quarantine``, per extract; quarantined rows keep the list of
+    rules they broke. The counts read only the quarantine partitions.
     """
     rules = ticket_rules()
     checked = check_rules(inputs.all_extracts(spark, data_dir), rules)
-    clean_path = output_path(spark, "validate_and_quarantine", "clean")
-    quarantine_path = output_path(spark, "validate_and_quarantine", "quarantine")
-    checked.where(is_clean()).drop(BROKEN).write.mode("overwrite").partitionBy(SOURCE).parquet(clean_path)
-    checked.where(~is_clean()).write.mode("overwrite").parquet(quarantine_path)
-    quarantined = spark.read.schema(checked.schema).parquet(quarantine_path)
+    path = output_path(spark, "validate_and_quarantine", "checked")
+    checked.withColumn(STATUS, status()).write.mode("overwrite").partitionBy(STATUS, SOURCE).parquet(path)
+    quarantined = spark.read.parquet(path).where(F.col(STATUS) == QUARANTINE)
     return rule_failures(quarantined, SOURCE, list(tickets.ALL_EXTRACTS), list(rules))
 
 

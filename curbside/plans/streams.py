@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from curbside import tickets
 from curbside.functions.clock import clock_hour
 from curbside.functions.dates import strict_us_date
-from curbside.operators.validation import BROKEN, rule_failures
+from curbside.operators.validation import BROKEN, QUARANTINE, STATUS, rule_failures
 from curbside.plans.quality import ticket_rules
 from curbside.session import output_path
 from curbside.streaming.jobs import start_daily_counts, start_merge, start_running_counts, start_validation
@@ -66,7 +66,7 @@ def stream_merge_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_validate_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate arriving tickets into clean and quarantine tables; returns failures per extract and rule."""
     job = "stream_validate_quarantine"
-    quarantine = state_dir(spark, job, data_dir, "quarantine")
+    checked = state_dir(spark, job, data_dir, "checked")
     rules = ticket_rules
     _run(
         start_validation(
@@ -77,13 +77,12 @@ def stream_validate_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
             tickets.SOURCE_COLUMN,
             tickets.EXTRACT_NAME_PATTERN,
             rules,
-            state_dir(spark, job, data_dir, "clean"),
-            quarantine,
+            checked,
             state_dir(spark, job, data_dir, "checkpoint"),
         )
     )
-    schema = T.StructType([*TAGGED_SCHEMA.fields, T.StructField(BROKEN, T.ArrayType(T.StringType()))])
-    quarantined = read_batches(spark, quarantine, schema)
+    schema = T.StructType([*ALL_SCHEMA.fields, T.StructField(BROKEN, T.ArrayType(T.StringType()))])
+    quarantined = read_batches(spark, checked, schema).where(F.col(STATUS) == QUARANTINE)
     return rule_failures(quarantined, tickets.SOURCE_COLUMN, list(tickets.ALL_EXTRACTS), list(rules()))
 
 

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from curbside.operators.validation import BROKEN, check_rules, is_clean
+from curbside.operators.validation import STATUS, check_rules, status
 from curbside.streaming.landing import file_arrivals, file_reader, read_conformed, replace_batch
 
 
@@ -52,28 +51,24 @@ def start_validation(
     tag_column: str,
     tag_pattern: str,
     rules: Callable[[], Mapping[str, Column]],
-    clean_dir: str,
-    quarantine_dir: str,
+    table_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = 1000,
 ) -> StreamingQuery:
-    """Check arriving rows against ``rules``; clean rows and quarantined rows go to separate tables.
+    """Check arriving rows against ``rules``; clean and quarantined rows go to separate partitions.
 
-    Quarantined rows keep the list of rules they broke. Both tables are
-    written per batch with :func:`replace_batch`, so every row lands in
-    exactly one of them exactly once, also across restarts.
+    Each row is written once, under ``status=clean`` or ``status=quarantine``
+    and its extract; quarantined rows keep the list of rules they broke.
+    Batches are written with :func:`replace_batch`, so every row lands in
+    exactly one place exactly once, also across restarts.
     """
 
     def validate_batch(batch: DataFrame, batch_id: int) -> None:
         paths = [r.path for r in batch.collect()]
         rows = read_conformed(spark, paths, schema.fields, tag_column, tag_pattern)
-        checked = check_rules(rows, rules()).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            replace_batch(checked.where(is_clean()).drop(BROKEN), clean_dir, batch_id, [tag_column])
-            replace_batch(checked.where(~is_clean()), quarantine_dir, batch_id)
-        finally:
-            checked.unpersist()
+        checked = check_rules(rows, rules()).withColumn(STATUS, status())
+        replace_batch(checked, table_dir, batch_id, [STATUS, tag_column])
 
     arrivals = file_arrivals(spark, source_dir, glob, max_files_per_trigger)
     return _start(arrivals.writeStream.foreachBatch(validate_batch), checkpoint_dir, available_now)

@@ -61,19 +61,22 @@ def test_merge_stream_replays_a_batch_without_repeating_rows(spark, odd_dir, tmp
 def test_validation_stream_routes_every_row_once(spark, odd_dir, tmp_path):
     landing = str(tmp_path / "landing")
     os.makedirs(landing)
-    clean, quarantine, checkpoint = (str(tmp_path / n) for n in ("clean", "quarantine", "checkpoint"))
+    checked, checkpoint = (str(tmp_path / n) for n in ("checked", "checkpoint"))
     for name in tickets.ALL_EXTRACTS:
         _arrive(odd_dir, landing, name)
         q = start_validation(
             spark, landing, tickets.ALL_EXTRACTS_GLOB, ALL_SCHEMA, tickets.SOURCE_COLUMN,
-            tickets.EXTRACT_NAME_PATTERN, ticket_rules, clean, quarantine, checkpoint,
+            tickets.EXTRACT_NAME_PATTERN, ticket_rules, checked, checkpoint,
         )
         q.awaitTermination()
-    clean_rows = spark.read.parquet(clean).count()
-    quarantined = spark.read.parquet(quarantine)
+    rows = spark.read.parquet(checked)
+    clean_rows = rows.where(F.col("status") == "clean").count()
+    quarantined = rows.where(F.col("status") == "quarantine")
     total = sum(spark.read.parquet(f"{odd_dir}/summons_{n}.parquet").count() for n in tickets.ALL_EXTRACTS)
     assert clean_rows + quarantined.count() == total
     assert quarantined.where(F.size("broken_rules") == 0).count() == 0
+    assert rows.where((F.col("status") == "clean") & (F.size("broken_rules") > 0)).count() == 0
+    assert {r.source_extract for r in rows.select("source_extract").distinct().collect()} == set(tickets.ALL_EXTRACTS)
 
 
 def test_running_counts_survive_a_restart(spark, odd_dir, tmp_path):
