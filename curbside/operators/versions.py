@@ -56,31 +56,31 @@ def duplicate_keys(df: DataFrame, key: str, tag: str, tags: Sequence[str]) -> Da
     )
 
 
-def latest_version(df: DataFrame, key: str, tag: str, rank: Column) -> DataFrame:
+def latest_version(df: DataFrame, key: str, tag: str, rank: Column, tags: Sequence[str]) -> DataFrame:
     """One row per non-null key, taken from its highest-``rank`` tag.
 
-    ``rank`` is a column over ``tag``. The result has the key, ``__latest``
-    (the winning tag), ``rows_in_latest`` (rows of the key in that tag) and
-    the other columns of the kept row. Among several rows there, the greatest by
-    value is kept, so the choice is fixed.
+    ``rank`` is a column over ``tag`` and ``tags`` lists the tag values. The
+    result has the key, ``__latest`` (the winning tag), ``rows_in_latest``
+    (rows of the key with that tag) and the other columns of the kept row:
+    among several rows of the winning tag, the greatest by value, so the
+    choice is fixed. One aggregation does it all: the maximum of
+    (rank, row) picks the row, and per-tag row counts give its count, so
+    the rows are shuffled once.
     """
     fields = [c for c in df.columns if c not in (key, tag)]
-    per_tag = (
-        df.where(ref(key).isNotNull())
-        .groupBy(ref(key), ref(tag))
-        .agg(
-            F.count(F.lit(1)).alias("__n"),
-            F.max(F.struct(*[ref(c) for c in fields])).alias("__row"),
-        )
-    )
-    latest = per_tag.groupBy(ref(key)).agg(
-        F.max(F.struct(rank.alias("__rank"), ref(tag).alias("__tag"), "__n", "__row")).alias("__best")
+    picked = df.where(ref(key).isNotNull()).groupBy(ref(key)).agg(
+        F.max(F.struct(rank.alias("__rank"), ref(tag).alias("__tag"), *[ref(c) for c in fields])).alias("__best"),
+        *[F.count_if(ref(tag) == name).alias(f"__n{i}") for i, name in enumerate(tags)],
     )
-    return latest.select(
+    latest = F.col("__best.__tag")
+    count = None
+    for i, name in enumerate(tags):
+        count = (F if count is None else count).when(latest == name, F.col(f"__n{i}"))
+    return picked.select(
         ref(key),
-        F.col("__best.__tag").alias("__latest"),
-        F.col("__best.__n").alias("rows_in_latest"),
-        *[F.col("__best.__row")[c].alias(c) for c in fields],
+        latest.alias("__latest"),
+        count.alias("rows_in_latest"),
+        *[F.col("__best")[c].alias(c) for c in fields],
     )
 
 

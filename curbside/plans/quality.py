@@ -46,9 +46,9 @@ def latest_ticket_version(spark: SparkSession, data_dir: str) -> DataFrame:
     The whole current row is written as a Parquet table, one row per number.
     """
     rows = inputs.all_extracts(spark, data_dir)
-    current = latest_version(rows, KEY, SOURCE, extract_rank(F.col(SOURCE))).withColumnRenamed(
-        "__latest", "latest_extract"
-    )
+    rank = extract_rank(F.col(SOURCE))
+    current = latest_version(rows, KEY, SOURCE, rank, tickets.ALL_EXTRACTS)
+    current = current.withColumnRenamed("__latest", "latest_extract")
     path = output_path(spark, "latest_ticket_version", "current")
     current.write.mode("overwrite").parquet(path)
     written = spark.read.schema(current.schema).parquet(path)

@@ -206,7 +206,8 @@ def test_latest_version_prefers_the_newest_extract(spark):
     rows = [(1, "a", "fy2015"), (1, "b", "fy2017"), (1, "c", "fy2017"), (2, "d", "fy2016"), (None, "z", "fy2017")]
     df = spark.createDataFrame(rows, "n bigint, v string, src string")
     rank = F.when(F.col("src") == "fy2015", 1).when(F.col("src") == "fy2016", 2).when(F.col("src") == "fy2017", 3)
-    got = {r.n: (r["__latest"], r.rows_in_latest, r.v) for r in latest_version(df, "n", "src", rank).collect()}
+    latest = latest_version(df, "n", "src", rank, ["fy2015", "fy2016", "fy2017"]).collect()
+    got = {r.n: (r["__latest"], r.rows_in_latest, r.v) for r in latest}
     assert got == {1: ("fy2017", 2, "c"), 2: ("fy2016", 1, "d")}
 
 
