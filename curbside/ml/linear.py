@@ -51,12 +51,12 @@ class LinearFit:
             "train_rows bigint, slope double, intercept double",
         )
 
-    def save(self, spark: SparkSession, path: str) -> str:
-        """Write the model as a one-row table, replacing an earlier copy."""
+    def save(self, spark: SparkSession, path: str, overwrite: bool = False) -> str:
+        """Write the model as a one-row table; with ``overwrite``, replacing an earlier copy."""
         spark.createDataFrame(
             [(self.kind, self.feature, self.label, self.reg, self.train_rows, self.slope, self.intercept)],
             _MODEL_SCHEMA,
-        ).coalesce(1).write.mode("overwrite").json(path)
+        ).coalesce(1).write.mode("overwrite" if overwrite else "errorifexists").json(path)
         return path
 
     @staticmethod

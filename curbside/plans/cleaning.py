@@ -200,9 +200,9 @@ def clean_and_report_all(spark: SparkSession, data_dir: str) -> CleanReport:
     )
     base = ("clean_and_report",)
     dropped_df = spark.createDataFrame([(c,) for c in dropped], "column_name string")
-    write_csv(dropped_df, output_path(spark, *base, "dropped_columns"))
+    write_csv(dropped_df, output_path(spark, *base, "dropped_columns"), "overwrite")
     for name in ("top_streets", "luxury_share", "top_violations", "top_agencies"):
-        write_csv(getattr(report, name), output_path(spark, *base, name))
+        write_csv(getattr(report, name), output_path(spark, *base, name), "overwrite")
     return report
 
 

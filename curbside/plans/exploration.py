@@ -75,10 +75,10 @@ def explore_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     result = explore(inputs.merged_tickets(spark, data_dir))
     base = "explore_tickets"
-    write_csv(result.enriched, output_path(spark, base, "enriched"))
+    write_csv(result.enriched, output_path(spark, base, "enriched"), "overwrite")
     result.shape.write.mode("overwrite").parquet(output_path(spark, base, "shape"))
     for name in ("null_counts", "top_violation_precincts", "top_issuer_precincts", "top_body_types", "hourly_counts"):
-        write_csv(getattr(result, name), output_path(spark, base, name))
+        write_csv(getattr(result, name), output_path(spark, base, name), "overwrite")
     return result.enriched
 
 

@@ -58,7 +58,7 @@ def drop_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     report = wide.unpivot([], parsed.columns, "column_name", "null_fraction").withColumn(
         "dropped", F.coalesce(F.col("null_fraction") > tickets.SPARSE_THRESHOLD, F.lit(False))
     )
-    write_csv(report, output_path(spark, "drop_sparse_columns", "report"))
+    write_csv(report, output_path(spark, "drop_sparse_columns", "report"), "overwrite")
     return report
 
 

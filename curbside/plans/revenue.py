@@ -33,7 +33,7 @@ def precinct_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     A null precinct is the group ``'unknown'``; precinct numbers are text.
     """
     revenue = precinct_revenue_table(spark, data_dir)
-    write_csv(revenue, output_path(spark, "precinct_revenue"))
+    write_csv(revenue, output_path(spark, "precinct_revenue"), "overwrite")
     return revenue
 
 

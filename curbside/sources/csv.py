@@ -23,16 +23,20 @@ def read_csv(
     return reader.csv(path)
 
 
-def write_csv(df: DataFrame, path: str, **options) -> str:
-    """Write a folder of CSV parts with a header, replacing earlier output."""
-    df.write.mode("overwrite").options(header=True, **options).csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", **options) -> str:
+    """Write a folder of CSV parts with a header.
+
+    An existing folder is an error unless ``mode`` says otherwise; jobs pass
+    ``"overwrite"`` for the output folders they own.
+    """
+    df.write.mode(mode).options(header=True, **options).csv(path)
     return path
 
 
-def write_single_csv(df: DataFrame, path: str, **options) -> str:
-    """Write exactly one CSV part file with a header, replacing earlier output.
+def write_single_csv(df: DataFrame, path: str, mode: str = "errorifexists", **options) -> str:
+    """Write exactly one CSV part file with a header.
 
     ``repartition(1)`` adds a shuffle so that all work upstream of the write
     keeps its parallelism; only the final write runs as one task.
     """
-    return write_csv(df.repartition(1), path, **options)
+    return write_csv(df.repartition(1), path, mode, **options)

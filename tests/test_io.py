@@ -5,6 +5,9 @@ from __future__ import annotations
 import glob
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from curbside.plans import merging
 from curbside.session import output_path
 from curbside.sources.csv import read_csv, write_csv, write_single_csv
@@ -42,9 +45,12 @@ def test_single_file_extract_has_one_data_file(spark, odd_dir):
     assert rows_of(rows) == rows_of(merging.csv_round_trip(spark, odd_dir))
 
 
-def test_single_csv_rerun_replaces_the_file(spark, tmp_path):
+def test_single_csv_replaces_only_when_asked(spark, tmp_path):
     path = str(tmp_path / "one")
     write_single_csv(spark.range(5), path)
-    write_single_csv(spark.range(3), path)
+    with pytest.raises(AnalysisException):
+        write_single_csv(spark.range(3), path)
+    assert read_csv(spark, path, "id bigint").count() == 5
+    write_single_csv(spark.range(3), path, "overwrite")
     assert read_csv(spark, path, "id bigint").count() == 3
     assert len(glob.glob(os.path.join(path, "part-*"))) == 1
