@@ -17,7 +17,8 @@ from curbside.operators._names import ref
 
 def count_rows_by(df: DataFrame, *keys: str | Column, name: str = "count") -> DataFrame:
     """Rows per group; null is a group of its own."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+    cols = [ref(k) if isinstance(k, str) else k for k in keys]
+    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(name))
 
 
 def count_values_by(df: DataFrame, key: str, value: str, name: str = "count") -> DataFrame:

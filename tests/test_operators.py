@@ -13,7 +13,13 @@ from curbside.operators.cleaning import (
     null_fractions_row,
     replace_values,
 )
-from curbside.operators.counting import count_rows_by, estimate_revenue, segment_share, share_within
+from curbside.operators.counting import (
+    count_rows_by,
+    count_values_by,
+    estimate_revenue,
+    segment_share,
+    share_within,
+)
 from curbside.operators.profiling import null_counts, table_shape
 from curbside.operators.ranking import ordered_index, top_k, top_k_per_group
 from curbside.operators.sampling import keyed_sample, keyed_split
@@ -260,3 +266,11 @@ def test_with_previous_across_partitions_with_a_hot_key(spark):
         prev = rows[i - 1][1] if i > 0 and rows[i - 1][0] == k else None
         want.append((k, t, prev))
     assert sorted(((r.k, r.t, r.prev) for r in got), key=repr) == sorted(want, key=repr)
+
+
+def test_counts_of_rows_and_of_values(spark):
+    df = spark.createDataFrame([("a", None), ("a", "x"), (None, "y"), ("b", None)], "`g.k` string, v string")
+    rows = {r[0]: r[1] for r in count_rows_by(df, "g.k", name="n").collect()}
+    values = {r[0]: r[1] for r in count_values_by(df, "g.k", "v", name="n").collect()}
+    assert rows == {"a": 2, None: 1, "b": 1}
+    assert values == {"a": 1, None: 1, "b": 0}
