@@ -144,3 +144,22 @@ def test_weighted_distinct_rows_fit_like_the_repeated_rows(spark):
     folded = LogisticRegression(weightCol="weight", **settings).fit(weighted)
     assert plain.coefficientMatrix.toArray() == pytest.approx(folded.coefficientMatrix.toArray(), abs=1e-4)
     assert plain.interceptVector.toArray() == pytest.approx(folded.interceptVector.toArray(), abs=1e-4)
+
+
+def test_negative_codes_never_train(spark):
+    from curbside.ml.classifier import fit_classifier, predict_codes
+
+    # Made-up tickets: -1 stands for a missing code and is the commonest value.
+    rows = []
+    for i in range(60):
+        rows.append((i, 2016, 1 + i % 12, 1 + i % 28, i % 24, "SUBN" if i % 2 else "VAN", -1))
+    for i in range(40):
+        rows.append((100 + i, 2016, 1 + i % 12, 1 + i % 28, i % 24, "SUBN", 21 if i % 4 else 38))
+    df = spark.createDataFrame(
+        rows, "summons_number bigint, year int, month int, day int, hour int, vehicle_body_type string, violation_code int"
+    )
+    fitted = fit_classifier(df)
+    assert set(fitted.code_counts) == {21, 38}
+    assert fitted.majority_code() == 21
+    predicted = {r.prediction for r in predict_codes(fitted.model, df).collect()}
+    assert predicted <= {21, 38}
