@@ -56,10 +56,12 @@ def heavy_hitters(
     value an estimate within a small fraction of the row count (about
     3.5 / tracked); values whose estimate clears ``0.75 * support`` are
     reported, so every value at ``support`` is kept and none below half of
-    it. Nulls are left out of the sketch but counted in the total.
+    it. Nulls are left out of the sketch but counted in the total. At most
+    ``1 / (0.75 * support)`` values can clear the reporting threshold, so a
+    candidate list at least that long never cuts off a reported value.
     """
-    if candidates * support < 1.0:
-        raise ValueError("candidates must be able to hold every value at the support level")
+    if candidates * 0.75 * support < 1.0:
+        raise ValueError("candidates must be able to hold every value that can clear the threshold")
     sketch = df.agg(
         F.count(F.lit(1)).alias("__n"),
         F.expr(
