@@ -29,7 +29,7 @@ TAGGED_SCHEMA = tickets.all_extracts_schema(tagged=True)
 
 # Layout version of the streaming jobs' tables and checkpoints; a change of
 # layout starts new state instead of resuming an incompatible checkpoint.
-STATE_LAYOUT = "v1"
+STATE_LAYOUT = "v2"
 
 
 def state_dir(spark: SparkSession, job: str, data_dir: str, *parts: str) -> str:
