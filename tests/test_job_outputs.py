@@ -50,3 +50,45 @@ def test_merge_and_sample_writes_the_merge_and_one_sample_file(spark, odd_dir):
     assert sample.count() == want
     written = read_csv(spark, output_path(spark, "merge_and_sample", "merged"), merged.schema)
     assert written.count() == merged.count()
+
+
+def test_exploration_writes_rows_and_reports(spark, small_dir):
+    from curbside.plans import exploration
+
+    enriched = exploration.explore_tickets(spark, small_dir)
+    base = "explore_tickets"
+    written = read_csv(spark, output_path(spark, base, "enriched"), enriched.schema)
+    assert written.count() == enriched.count()
+    for report in ("null_counts", "top_violation_precincts", "top_issuer_precincts", "top_body_types", "hourly_counts"):
+        assert spark.read.option("header", True).csv(output_path(spark, base, report)).count() > 0
+    shape = spark.read.parquet(output_path(spark, base, "shape")).first()
+    assert shape.row_count == enriched.count() and shape.column_count == len(enriched.columns) - 2
+
+
+def test_revenue_and_classify_writes_revenue_and_a_loadable_model(spark, small_dir):
+    from curbside.plans import classifier
+    from curbside.sources.models import load_pipeline
+
+    predictions = classifier.revenue_and_classify(spark, small_dir)
+    revenue = read_csv(
+        spark,
+        output_path(spark, "revenue_and_classify", "precinct_revenue"),
+        "violation_precinct string, violation_count bigint, estimated_revenue bigint",
+    )
+    merged_rows = inputs.merged_tickets(spark, small_dir).count()
+    assert revenue.agg(F.sum("violation_count")).first()[0] == merged_rows
+    model = load_pipeline(output_path(spark, "revenue_and_classify", "model"))
+    assert model.stages[-1].getOutputCol() == "predicted_code"
+    assert predictions.count() > 0
+
+
+def test_ridge_job_saves_its_model_and_predictions(spark, small_dir):
+    from curbside.ml.linear import LinearFit
+    from curbside.plans import regressors
+
+    scored = regressors.predict_revenue_ridge(spark, small_dir)
+    model = LinearFit.load(spark, output_path(spark, "predict_revenue_ridge", "model"))
+    coefficients = regressors.fit_ridge_coefficients(spark, small_dir).first()
+    assert (model.slope, model.intercept) == (coefficients.slope, coefficients.intercept)
+    written = read_csv(spark, output_path(spark, "predict_revenue_ridge", "predictions"), scored.schema)
+    assert rows_of(written) == rows_of(scored)
