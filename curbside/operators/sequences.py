@@ -30,7 +30,11 @@ def with_previous(df: DataFrame, key: str, order: str, name: str) -> DataFrame:
     sorted_rows = checkpointed(sorted_rows)
     in_part = Window.partitionBy("__pid").orderBy("__k", "__o")
     local = sorted_rows.withColumns(
-        {"__pk": F.lag("__k").over(in_part), "__po": F.lag("__o").over(in_part), "__first": F.row_number().over(in_part) == 1}
+        {
+            "__pk": F.lag("__k").over(in_part),
+            "__po": F.lag("__o").over(in_part),
+            "__first": F.row_number().over(in_part) == 1,
+        }
     )
     last = sorted_rows.groupBy("__pid").agg(F.max(F.struct("__k", "__o")).alias("__last"))
     earlier = Window.orderBy("__pid")

@@ -2,8 +2,9 @@
 
 Picks among several rows of one key are made with ``max(struct(...))``,
 which is deterministic, so reruns and re-applied upserts give the same rows.
-All steps are hash aggregates or key joins with map-side partial work; no
-key's rows are collected into one list.
+Such picks run as sort-based aggregates (Spark keeps no text in a hash
+buffer), with a partial step before the shuffle; counts are hash
+aggregates. No key's rows are ever collected into one list.
 """
 
 from __future__ import annotations
@@ -112,8 +113,11 @@ def upsert_counts(master: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     Only key columns are shuffled: the distinct keys of both sides meet in
     one full outer join.
     """
-    old = master.select(ref(key).alias("__k")).where(F.col("__k").isNotNull()).distinct().withColumn("__old", F.lit(True))
-    new = updates.select(ref(key).alias("__k")).where(F.col("__k").isNotNull()).distinct().withColumn("__new", F.lit(True))
+    def keys(df: DataFrame, flag: str) -> DataFrame:
+        present = df.select(ref(key).alias("__k")).where(F.col("__k").isNotNull()).distinct()
+        return present.withColumn(flag, F.lit(True))
+
+    old, new = keys(master, "__old"), keys(updates, "__new")
     both = old.join(new, on="__k", how="full_outer")
     rejected = updates.agg(F.count_if(ref(key).isNull())).scalar()
     return both.agg(
