@@ -25,7 +25,8 @@ def with_previous(df: DataFrame, key: str, order: str, name: str) -> DataFrame:
     Rows with equal (key, order) are adjacent, so which of them comes first
     does not change the values.
     """
-    sorted_rows = df.select(ref(key).alias("__k"), ref(order).alias("__o"), *[ref(c) for c in df.columns])
+    others = [c for c in df.columns if c not in (key, order)]
+    sorted_rows = df.select(ref(key).alias("__k"), ref(order).alias("__o"), *[ref(c) for c in others])
     sorted_rows = sorted_rows.orderBy("__k", "__o").withColumn("__pid", F.spark_partition_id())
     sorted_rows = checkpointed(sorted_rows)
     in_part = Window.partitionBy("__pid").orderBy("__k", "__o")
@@ -45,4 +46,5 @@ def with_previous(df: DataFrame, key: str, order: str, name: str) -> DataFrame:
     prev_key = F.when(F.col("__first"), F.col("__ck")).otherwise(F.col("__pk"))
     prev_order = F.when(F.col("__first"), F.col("__co")).otherwise(F.col("__po"))
     previous = F.when(prev_key == F.col("__k"), prev_order)
-    return joined.withColumn(name, previous).select(*[ref(c) for c in df.columns], name)
+    restored = {key: F.col("__k").alias(key), order: F.col("__o").alias(order)}
+    return joined.withColumn(name, previous).select(*[restored.get(c, ref(c)) for c in df.columns], name)
