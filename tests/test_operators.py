@@ -274,3 +274,24 @@ def test_counts_of_rows_and_of_values(spark):
     values = {r[0]: r[1] for r in count_values_by(df, "g.k", "v", name="n").collect()}
     assert rows == {"a": 2, None: 1, "b": 1}
     assert values == {"a": 1, None: 1, "b": 0}
+
+
+def test_operators_on_empty_input(spark):
+    from curbside.operators.sequences import with_previous
+    from curbside.operators.sketches import heavy_hitters
+
+    empty = spark.createDataFrame([], "k string, t bigint")
+    assert ordered_index(empty, [F.col("k").asc()], "index").count() == 0
+    assert with_previous(empty, "k", "t", "prev").count() == 0
+    assert heavy_hitters(empty, "k", 0.01).count() == 0
+    assert top_k(empty, "k", 3, "n").count() == 0
+
+
+def test_keyed_sample_fraction_bounds(spark):
+    df = spark.range(0, 500).select(F.col("id").alias("k"))
+    assert keyed_sample(df, "k", 0.0).count() == 0
+    assert keyed_sample(df, "k", 1.0).count() == 500
+    train, test = keyed_split(df, "k", 1.0)
+    assert (train.count(), test.count()) == (500, 0)
+    with pytest.raises(ValueError):
+        keyed_sample(df, "k", 1.5)
