@@ -8,7 +8,7 @@ with no shuffle, and rows sharing a key are in or out together.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.functions.buckets import BUCKETS, key_bucket
@@ -29,7 +29,7 @@ def keyed_sample(df: DataFrame, key: str, fraction: float = 0.01, seed: int = 42
     return df.where(key_bucket(ref(key), SAMPLE, seed) < _cut(fraction))
 
 
-def split_side(key: str, train_fraction: float = 0.8, seed: int = 42):
+def split_side(key: str, train_fraction: float = 0.8, seed: int = 42) -> Column:
     """Column that is ``'train'`` or ``'test'`` for each row's key."""
     train = key_bucket(ref(key), SPLIT, seed) < _cut(train_fraction)
     return F.when(train, F.lit("train")).otherwise(F.lit("test"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside import tickets
@@ -13,7 +13,7 @@ from curbside.plans import inputs
 from curbside.plans.cleaning import STRICT_DATE_DUCKDB
 
 
-def borough_of(county):
+def borough_of(county: Column) -> Column:
     """Borough named by a violation county code in any of its spellings; null when unknown."""
     code = F.upper(F.trim(county))
     out = None

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside import tickets
@@ -128,7 +128,7 @@ FROM j
 """
 
 
-def precinct_order(col: str = PRECINCT):
+def precinct_order(col: str = PRECINCT) -> list[Column]:
     """Order of text precincts: by number ascending, non-numbers after, by text."""
     number = F.col(col).try_cast("bigint")
     return [number.asc_nulls_last(), F.col(col).asc_nulls_last()]

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -157,7 +157,7 @@ def plausible_event_time(rows: DataFrame) -> DataFrame:
     return rows.where(date.isNotNull() & (date <= period_end)).select(day_start(date).alias("event_time"))
 
 
-def day_start(date):
+def day_start(date: Column) -> Column:
     """The instant a calendar day starts in UTC, whatever the session's time zone."""
     return F.timestamp_seconds(F.unix_date(date).cast("bigint") * 86400)
 

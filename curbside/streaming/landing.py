@@ -19,6 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from curbside.operators.schema import conform
 
@@ -26,7 +27,7 @@ BATCH_COLUMN = "batch_id"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def file_reader(spark: SparkSession, glob: str, max_files_per_trigger: int | None):
+def file_reader(spark: SparkSession, glob: str, max_files_per_trigger: int | None) -> DataStreamReader:
     """A stream reader of files matching ``glob``; ``None`` takes every arrived file per batch."""
     reader = spark.readStream.option("pathGlobFilter", glob)
     if max_files_per_trigger is not None:
