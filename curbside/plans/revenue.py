@@ -12,7 +12,7 @@ from curbside.operators.ranking import ordered_index
 from curbside.operators.sampling import keyed_sample
 from curbside.plans import inputs
 from curbside.session import output_path
-from curbside.sources.csv import write_csv
+from curbside.sources.csv import read_csv, write_csv
 
 PRECINCT = "violation_precinct"
 
@@ -31,10 +31,12 @@ def precinct_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per violation precinct, written as a CSV folder with a header.
 
     A null precinct is the group ``'unknown'``; precinct numbers are text.
+    The written table is returned, read back with its schema declared, so
+    using the result does not scan the tickets again.
     """
     revenue = precinct_revenue_table(spark, data_dir)
-    write_csv(revenue, output_path(spark, "precinct_revenue"), "overwrite")
-    return revenue
+    path = write_csv(revenue, output_path(spark, "precinct_revenue"), "overwrite")
+    return read_csv(spark, path, revenue.schema)
 
 
 PRECINCT_REVENUE_SQL = """
