@@ -67,8 +67,8 @@ def shingles(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     size = min(SHINGLE_WORDS, len(words))
     runs = np.zeros(len(words) - size + 1, U64)
     for i in range(size):
-        runs = mixed(runs * U64(3) + words[i : len(words) - size + 1 + i])
-    return np.unique(runs, return_counts=True)
+        runs = runs * U64(BASE) + words[i : len(words) - size + 1 + i]
+    return np.unique(mixed(runs), return_counts=True)
 
 
 def overlap(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:

@@ -13,14 +13,15 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curbside.llm.tables import read_table
+from curbside.llm.tables import read_table, stored
 
 # Labelled documents a model learns from, chosen by a hash of their id.
-TRAINING_DOCUMENTS = 20_000
+TRAINING_DOCUMENTS = 8_000
 # Entries kept per language: the most frequent words, and n-grams of each length.
 MODEL_WORDS = 30_000
 MODEL_GRAMS = 10_000
@@ -40,51 +41,70 @@ class LanguageModel:
     words: dict[str, np.ndarray] = field(default_factory=dict)
     grams: dict[str, np.ndarray] = field(default_factory=dict)
 
-    def word_scores(self, word: str) -> np.ndarray:
-        """Log frequency of a lower-case word in each language, backing off."""
-        known = self.words.get(word)
-        if known is not None:
-            return known
-        padded = f" {word} "
+
+class Predictor:
+    """Applies a model to many texts, remembering the scores of words it meets."""
+
+    def __init__(self, model: LanguageModel):
+        self.languages, self.words = model.languages, model.words
+        self.gram_rows = {gram: i for i, gram in enumerate(model.grams)}
+        self.gram_scores = np.array([*model.grams.values()]).reshape(-1, max(1, len(self.languages)))
+        self.table = np.zeros((1 << 16, max(1, len(self.languages))))
+        self.places: dict[str, int] = {}
+
+    def grams_of(self, word: str) -> list[int]:
+        """Rows of the longest n-grams of a word that the model knows."""
+        get, padded = self.gram_rows.get, f" {word} "
         for size in range(LONGEST_GRAM, 0, -1):
             text = padded if size > 1 else word
-            parts = [self.grams[g] for i in range(len(text) - size + 1) if (g := text[i : i + size]) in self.grams]
-            if parts:
-                return np.mean(parts, axis=0)
-        return np.zeros(len(self.languages))
-
-    def predict(self, text: str | None, memory: dict[str, int], table: list[np.ndarray]) -> tuple[str, float]:
+            rows = [row for i in range(len(text) - size + 1) if (row := get(text[i : i + size])) is not None]
+            if rows:
+                return rows
+        return []
+
+    def learn(self, words: set[str]) -> None:
+        """Scores new words: by their own frequencies, or else by their n-grams."""
+        if len(self.places) + len(words) > REMEMBERED_WORDS:
+            self.places.clear()
+        while len(self.places) + len(words) > len(self.table):
+            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
+        unseen, rows, sizes = [], [], []
+        for word in words:
+            place = self.places[word] = len(self.places)
+            known = self.words.get(word)
+            if known is not None:
+                self.table[place] = known
+            elif grams := self.grams_of(word):
+                unseen.append(place)
+                rows += grams
+                sizes.append(len(grams))
+            else:
+                self.table[place] = 0
+        if unseen:
+            starts = np.cumsum(sizes) - sizes
+            self.table[unseen] = np.add.reduceat(self.gram_scores[rows], starts) / np.array(sizes)[:, None]
+
+    def predict(self, text: str | None) -> tuple[str, float]:
         """Most likely language of a text, and its probability among all."""
         words = WORD.findall(text.lower()) if text else []
         if not words or not self.languages:
             return UNKNOWN, 0.0
-        for word in set(words).difference(memory):
-            memory[word] = len(table)
-            table.append(self.word_scores(word))
-        places, times = np.unique(np.fromiter(map(memory.__getitem__, words), np.int64, len(words)), return_counts=True)
-        total = times @ np.array([table[i] for i in places])
+        distinct = set(words)
+        if new := distinct.difference(self.places):
+            self.learn(new)
+            if distinct.difference(self.places):  # the memory was cleared
+                self.learn(distinct.difference(self.places))
+        total = self.table[np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))].sum(axis=0)
         odds = np.exp(total - total.max())
         best = int(total.argmax())
         return self.languages[best], float(odds[best] / odds.sum())
 
 
-def _log_frequencies(counts: DataFrame, languages: list[str]) -> dict[str, np.ndarray]:
-    """Smoothed log frequencies per language of collected (entry, lang, n) rows."""
-    table = counts.toPandas()
-    out: dict[str, np.ndarray] = {}
-    place = {lang: i for i, lang in enumerate(languages)}
-    for entry, lang, n in zip(table["entry"], table["lang"], table["n"], strict=True):
-        out.setdefault(entry, np.full(len(languages), 0.5))[place[lang]] += n
-    totals = np.sum(list(out.values()), axis=0) if out else 1.0
-    return {entry: np.log(row / totals) for entry, row in out.items()}
-
-
-def _most_frequent(counts: DataFrame, kept: int) -> DataFrame:
-    """The ``kept`` most frequent entries of each language, all their counts."""
-    from pyspark.sql import Window
-
-    order = Window.partitionBy("lang").orderBy(F.desc("n"), "entry")
-    return counts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= kept).drop("place")
+def _log_frequencies(counts: pd.DataFrame, languages: list[str]) -> dict[str, np.ndarray]:
+    """Smoothed log frequencies per language of (entry, lang, n) rows."""
+    table = counts.pivot_table(index="entry", columns="lang", values="n", aggfunc="sum", fill_value=0)
+    table = table.reindex(columns=languages, fill_value=0) + 0.5
+    return dict(zip(table.index, np.log(table / table.sum()).to_numpy(), strict=True))
 
 
 def fit_languages(
@@ -94,38 +114,50 @@ def fit_languages(
     lang_column: str = "lang",
     documents: int = TRAINING_DOCUMENTS,
 ) -> LanguageModel:
-    """A model learned from at most ``documents`` labelled rows.
+    """A model learned from about ``documents`` labelled rows, or all if fewer.
 
-    Rows with a null text or language teach nothing. Without any labelled
-    row the model knows no language and answers ``und`` to everything.
+    The rows are chosen by a hash of their id. Rows with a null text or
+    language teach nothing. Without any labelled row the model knows no
+    language and answers ``und`` to everything.
     """
-    sample = (
-        labelled.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(lang_column).alias("lang"))
-        .where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-        .orderBy(F.xxhash64(F.col("id")), "id", "lang", "text")
-        .limit(documents)
-    )
+    rows = labelled.select(
+        F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(lang_column).alias("lang")
+    ).where(F.col("text").isNotNull() & F.col("lang").isNotNull())
+    share = documents / max(rows.count(), 1)
+    if share < 1:
+        rows = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    # The outer forms keep Spark from repeating the arrays in filters below.
     words = F.array_remove(F.split(F.lower("text"), BETWEEN_WORDS), "")
-    counts = (
-        sample.select("lang", F.explode(words).alias("entry")).groupBy("lang", "entry").agg(F.count(F.lit(1)).alias("n"))
-    ).persist()
-    try:
-        languages = sorted(r.lang for r in counts.select("lang").distinct().collect())
-        padded = F.concat(F.lit(" "), "entry", F.lit(" "))
-        grams: dict[str, np.ndarray] = {}
-        for size in range(1, LONGEST_GRAM + 1):
-            text = padded if size > 1 else F.col("entry")
-            starts = F.sequence(F.lit(1), F.greatest(F.length(text) - (size - 1), F.lit(1)))
-            pieces = (
-                counts.select("lang", "n", F.explode(F.transform(starts, lambda i: F.substring(text, i, size))).alias("entry"))
-                .groupBy("lang", "entry")
-                .agg(F.sum("n").alias("n"))
-            )
-            grams |= _log_frequencies(_most_frequent(pieces, MODEL_GRAMS), languages)
-        known = _log_frequencies(_most_frequent(counts.where("n > 1"), MODEL_WORDS), languages)
-        return LanguageModel(languages, known, grams)
-    finally:
-        counts.unpersist()
+    counts = stored(
+        rows.select("lang", F.explode_outer(words).alias("entry")).where("entry is not null")
+        .groupBy("lang", "entry").agg(F.count(F.lit(1)).alias("n")),
+        "word-counts",
+    )
+    padded = F.concat(F.lit(" "), "entry", F.lit(" "))
+
+    def pieces(size: int) -> Column:
+        text = padded if size > 1 else F.col("entry")
+        starts = F.sequence(F.lit(1), F.greatest(F.length(text) - (size - 1), F.lit(1)))
+        return F.transform(starts, lambda i: F.substring(text, i, size))
+
+    grams = (
+        counts.select("lang", "n", F.explode_outer(F.concat(*map(pieces, range(1, LONGEST_GRAM + 1)))).alias("entry"))
+        .groupBy("lang", "entry").agg(F.sum("n").alias("n")).withColumn("size", F.length("entry"))
+    )
+    known = counts.where("n > 1").withColumn("size", F.lit(0))
+
+    def most_frequent(entries: DataFrame, kept: int) -> pd.DataFrame:
+        order = Window.partitionBy("lang", "size").orderBy(F.desc("n"), "entry")
+        return entries.withColumn("place", F.row_number().over(order)).where(F.col("place") <= kept).toPandas()
+
+    languages = sorted(r.lang for r in counts.select("lang").distinct().collect())
+    if not languages:
+        return LanguageModel([])
+    table = most_frequent(grams, MODEL_GRAMS)
+    scores: dict[str, np.ndarray] = {}
+    for _, entries in table.groupby("size"):
+        scores |= _log_frequencies(entries, languages)
+    return LanguageModel(languages, _log_frequencies(most_frequent(known, MODEL_WORDS), languages), scores)
 
 
 def with_language(
@@ -139,15 +171,9 @@ def with_language(
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory: dict[str, int] = {}
-        table: list[np.ndarray] = []
+        predictor = Predictor(shared.value)
         for batch in batches:
-            answers = []
-            for text in batch.column(batch.schema.get_field_index(text_column)):
-                if len(table) > REMEMBERED_WORDS:
-                    memory.clear()
-                    table.clear()
-                answers.append(shared.value.predict(text.as_py(), memory, table))
+            answers = [predictor.predict(text.as_py()) for text in batch.column(batch.schema.get_field_index(text_column))]
             langs, scores = zip(*answers, strict=True) if answers else ((), ())
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
@@ -158,7 +184,7 @@ def with_language(
     return docs.mapInArrow(predict, type(schema)(list(schema.fields)).add(lang_name, "string").add(score_name, "double"))
 
 
-def in_held_out_fifth(id_column: str) -> F.Column:
+def in_held_out_fifth(id_column: str) -> Column:
     """Whether a row belongs to the fifth kept out of training, by its id."""
     return F.coalesce(F.crc32(F.col(id_column).cast("string")) % 5 == 0, F.lit(False))
 

@@ -26,13 +26,13 @@ from curbside.llm.hashing import U64, mixed, overlap, shingles
 from curbside.llm.tables import read_table, stored
 
 SIMILARITY = 0.8
-# 32 bands of 5: a pair at similarity 0.8 shares no band in 3 of a million cases.
-BANDS = 32
-BAND_PLACES = 5
+# 24 bands of 4: a pair at similarity 0.8 shares no band in 3 of a million cases.
+BANDS = 24
+BAND_PLACES = 4
 PLACES = BANDS * BAND_PLACES
 # Pairs whose signatures agree in a smaller share of places lie below the
-# similarity by more than five standard errors and aren't compared.
-LEAST_AGREEMENT = 0.63
+# similarity by about five standard errors and aren't compared.
+LEAST_AGREEMENT = 0.6
 # In bands shared by up to this many texts, all pairs are compared. In larger
 # ones each text is compared with a leader per band.
 PAIRED_MEMBERS = 16
@@ -42,7 +42,7 @@ def _points(seed: np.ndarray, rate: np.ndarray, low: np.ndarray, top: np.ndarray
     """(place, time, label) of the points up to ``horizon`` that count."""
     now, drawn, found = np.zeros(len(seed)), 0, []
     while len(seed):
-        block = max(1, 12 * PLACES // len(seed))
+        block = max(1, 7 * PLACES // len(seed))
         turns = np.arange(drawn, drawn + block, dtype=U64) * U64(0x9E3779B97F4A7C15)
         draw = mixed(seed[:, None] + turns)
         label = mixed(draw ^ U64(0x5851F42D4C957F2D))
@@ -67,7 +67,7 @@ def signature(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
         low, width = low + width, low + width
         values, counts = values[counts > low], counts[counts > low]
     processes = [np.concatenate(column) for column in zip(*parts, strict=True)]
-    horizon = PLACES * (np.log(PLACES) + 7) / processes[1].sum()
+    horizon = PLACES * (np.log(PLACES) + 2) / processes[1].sum()
     while True:
         place, time, label = _points(*processes, horizon)
         order = np.argsort(-time)

@@ -149,7 +149,7 @@ class WordTokenizer:
     def ids(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        words = [text.translate(_BLANKS).split(" ") for text in texts]
+        words = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
         self.learn(set().union(*words).difference(self.known))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, text)), np.uint32) for text in words]
 
@@ -160,9 +160,6 @@ def word_tokenizer(definition: str) -> WordTokenizer:
     return WordTokenizer(definition)
 
 
-_BLANKS = str.maketrans("\t\n\r", "   ")
-
-
 def _slices(texts: list[str]) -> Iterator[list[str]]:
     """Consecutive texts, about ``SLICE_BYTES`` at a time."""
     part, size = [], 0
