@@ -150,11 +150,12 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     removed = runs.join(repeated.where("n > 1").select("common", "whole"), ["common", "whole"], "left_semi").select(
         "place", "first", "last"
     )
-    # Where variants differ, one of each is compared string by string.
+    # Where variants differ, one of each is compared string by string. A row that
+    # repeats that one adds strings to the count which it holds anyway.
     span = F.struct(F.col("one.first").alias("first"), F.col("one.last").alias("last"), (F.col("n") == 1).alias("alone"))
     open_runs = repeated.where("variants > 1").groupBy(F.col("one.place").alias("place")).agg(F.collect_list(span).alias("runs"))
     strings = stored(
-        texts.dropDuplicates(["place"]).join(open_runs, "place").select("place", "text", "runs")
+        texts.join(open_runs, "place").select("place", "text", "runs")
         .mapInArrow(_strings, "place long, at int, string long, alone boolean"),
         "strings",
     )
