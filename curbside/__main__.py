@@ -4,7 +4,8 @@
     python -m curbside --list
 
 A job is any public function of a ``curbside.plans`` module that takes
-``(spark, data_dir)``. The session comes from ``SparkSession.builder``, so
+``(spark, data_dir)`` and returns a DataFrame; a ``_job`` at the end of its
+name is left out. The session comes from ``SparkSession.builder``, so
 ``spark-submit`` settings apply.
 """
 
@@ -26,8 +27,9 @@ def jobs() -> dict[str, object]:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            if list(inspect.signature(fn).parameters) == ["spark", "data_dir"]:
-                found[name] = fn
+            signature = inspect.signature(fn)
+            if list(signature.parameters) == ["spark", "data_dir"] and signature.return_annotation == "DataFrame":
+                found[name.removesuffix("_job")] = fn
     return dict(sorted(found.items()))
 
 

@@ -7,7 +7,6 @@
 * :mod:`~curbside.operators.ranking`: top-k overall and per group, ordered indexes
 * :mod:`~curbside.operators.sampling`: keyed samples and splits
 * :mod:`~curbside.operators.sketches`: approximate distinct counts, quantiles, heavy hitters
-* :mod:`~curbside.operators.sequences`: the previous row of a key in time order
 * :mod:`~curbside.operators.versions`: repeated keys, current versions, upserts
 * :mod:`~curbside.operators.validation`: rule checks and failure counts
 """

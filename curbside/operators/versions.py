@@ -36,14 +36,16 @@ def tags_from_bits(mask: Column, tags: Sequence[str]) -> Column:
 def duplicate_keys(df: DataFrame, key: str, tag: str, tags: Sequence[str]) -> DataFrame:
     """Keys held by two or more rows: ``copies``, distinct ``versions`` and the ``tag`` values.
 
-    Versions compare all columns except ``tag``, nulls equal. The first
-    aggregate combines exact repeats; the second counts versions per key.
+    Versions compare all columns except ``tag``, nulls equal. Only the key and
+    a digest of the row are shuffled. The first aggregate combines exact
+    repeats; the second counts versions per key.
     Null keys are left out.
     """
     cols = [c for c in df.columns if c != tag]
     versions = (
         df.where(ref(key).isNotNull())
-        .groupBy(*[ref(c) for c in cols])
+        .select(ref(key), ref(tag), F.unhex(F.sha2(F.to_json(F.struct(*[ref(c) for c in cols])), 256)).alias("__row"))
+        .groupBy(ref(key), "__row")
         .agg(F.count(F.lit(1)).alias("__n"), F.bit_or(tag_bits(ref(tag), tags)).alias("__mask"))
         .select(ref(key), "__n", "__mask")
     )

@@ -12,7 +12,7 @@ from curbside.operators.cleaning import fill_defaults
 from curbside.operators.ranking import ordered_index
 from curbside.plans import inputs
 from curbside.plans.revenue import revenue_of
-from curbside.session import output_path
+from curbside.session import job_output
 from curbside.sources.csv import write_csv
 from curbside.sources.models import load_pipeline, save_model
 
@@ -39,9 +39,9 @@ def revenue_and_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the held-out predictions of the reloaded model.
     """
     filled, train, held_out = split_featured(spark, data_dir)
-    write_csv(revenue_of(filled), output_path(spark, "revenue_and_classify", "precinct_revenue"), "overwrite")
+    write_csv(revenue_of(filled), job_output(spark, data_dir, "revenue_and_classify", "precinct_revenue"), "overwrite")
     model = fit_classifier(train).model
-    path = save_model(model, output_path(spark, "revenue_and_classify", "model"), overwrite=True)
+    path = save_model(model, job_output(spark, data_dir, "revenue_and_classify", "model"), overwrite=True)
     reloaded = load_pipeline(path)
     return predict_codes(reloaded, held_out)
 
@@ -63,7 +63,7 @@ def classifier_model_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of the fitted and of the saved-then-reloaded classifier, side by side."""
     _, train, held_out = split_featured(spark, data_dir)
     model = fit_classifier(train).model
-    path = save_model(model, output_path(spark, "classifier_model_reload", "model"), overwrite=True)
+    path = save_model(model, job_output(spark, data_dir, "classifier_model_reload", "model"), overwrite=True)
     reloaded = load_pipeline(path)
     first = predict_codes(model, held_out, keep=held_out.columns).withColumnRenamed("prediction", "__first")
     both = predict_codes(reloaded, first, keep=[KEY, "__first"])
@@ -98,8 +98,8 @@ def score_next_year(spark: SparkSession, data_dir: str) -> DataFrame:
     frames = inputs.extracts(spark, data_dir, ("fy2016", "fy2017"))
     featured = {n: with_features(fill_defaults(df, tickets.MODEL_INPUT_DEFAULTS)) for n, df in frames.items()}
     model = fit_classifier(featured["fy2016"]).model
-    save_model(model, output_path(spark, "score_next_year", "model"), overwrite=True)
+    save_model(model, job_output(spark, data_dir, "score_next_year", "model"), overwrite=True)
     scores = predict_codes(model, featured["fy2017"])
-    path = output_path(spark, "score_next_year", "scores")
+    path = job_output(spark, data_dir, "score_next_year", "scores")
     scores.write.mode("overwrite").parquet(path)
     return spark.read.schema(scores.schema).parquet(path)

@@ -14,7 +14,7 @@ from curbside.operators.cleaning import complete_rows, fill_defaults, replace_va
 from curbside.operators.counting import segment_share
 from curbside.operators.ranking import top_k, top_k_each
 from curbside.plans import inputs
-from curbside.session import output_path
+from curbside.session import job_output
 from curbside.sources.csv import write_csv
 
 
@@ -200,9 +200,9 @@ def clean_and_report_all(spark: SparkSession, data_dir: str) -> CleanReport:
     )
     base = ("clean_and_report",)
     dropped_df = spark.createDataFrame([(c,) for c in dropped], "column_name string")
-    write_csv(dropped_df, output_path(spark, *base, "dropped_columns"), "overwrite")
+    write_csv(dropped_df, job_output(spark, data_dir, *base, "dropped_columns"), "overwrite")
     for name in ("top_streets", "luxury_share", "top_violations", "top_agencies"):
-        write_csv(getattr(report, name), output_path(spark, *base, name), "overwrite")
+        write_csv(getattr(report, name), job_output(spark, data_dir, *base, name), "overwrite")
     return report
 
 

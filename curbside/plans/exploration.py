@@ -12,7 +12,7 @@ from curbside.operators.profiling import null_counts, table_shape
 from curbside.operators.ranking import counts_by_each, rank_top
 from curbside.plans import inputs
 from curbside.plans.cleaning import CLOCK_HOUR_DUCKDB
-from curbside.session import output_path
+from curbside.session import job_output
 from curbside.sources.csv import write_csv
 
 
@@ -75,10 +75,10 @@ def explore_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     result = explore(inputs.merged_tickets(spark, data_dir))
     base = "explore_tickets"
-    write_csv(result.enriched, output_path(spark, base, "enriched"), "overwrite")
-    result.shape.write.mode("overwrite").parquet(output_path(spark, base, "shape"))
+    write_csv(result.enriched, job_output(spark, data_dir, base, "enriched"), "overwrite")
+    result.shape.write.mode("overwrite").parquet(job_output(spark, data_dir, base, "shape"))
     for name in ("null_counts", "top_violation_precincts", "top_issuer_precincts", "top_body_types", "hourly_counts"):
-        write_csv(getattr(result, name), output_path(spark, base, name), "overwrite")
+        write_csv(getattr(result, name), job_output(spark, data_dir, base, name), "overwrite")
     return result.enriched
 
 

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbside import tickets
 from curbside.functions.dates import strict_us_date
-from curbside.operators.sequences import with_previous
 from curbside.plans import inputs
 from curbside.plans.cleaning import STRICT_DATE_DUCKDB
 
@@ -20,23 +19,26 @@ def plate_repeat_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     ``dated_tickets`` counts rows whose issue date parses strictly;
     ``max_gap_days`` is the longest wait between consecutive tickets and
     ``repeats_within_30_days`` the consecutive pairs at most 30 days apart.
-    Placeholder plates count like any plate; their rows spread over many
-    tasks, as consecutive tickets are found on the (plate, date) sort order
-    rather than per plate.
+    Tickets are first counted per plate and day, so even a placeholder plate
+    reaches the window with at most one row per calendar day. Tickets of one
+    day are gaps of 0.
     """
     rows = inputs.tagged_extracts(spark, data_dir, tickets.ALL_EXTRACTS, ["plate_id", "issue_date"])
-    dated = rows.select("plate_id", strict_us_date("issue_date").alias("d")).where(
-        F.col("plate_id").isNotNull() & F.col("d").isNotNull()
-    )
-    gaps = with_previous(dated, "plate_id", "d", "previous").withColumn(
-        "gap", F.datediff("d", "previous")
+    days = (
+        rows.select("plate_id", strict_us_date("issue_date").alias("d"))
+        .where(F.col("plate_id").isNotNull() & F.col("d").isNotNull())
+        .groupBy("plate_id", "d")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
+    previous = F.lag("d").over(Window.partitionBy("plate_id").orderBy("d"))
+    gaps = days.withColumn("gap", F.datediff("d", previous))
+    same_day = F.when(F.col("n") > 1, 0)
     per_plate = gaps.groupBy("plate_id").agg(
-        F.count(F.lit(1)).alias("dated_tickets"),
+        F.sum("n").alias("dated_tickets"),
         F.min("d").alias("first_issue_date"),
         F.max("d").alias("last_issue_date"),
-        F.max("gap").cast("int").alias("max_gap_days"),
-        F.count_if(F.col("gap") <= REPEAT_WINDOW_DAYS).alias("repeats_within_30_days"),
+        F.max(F.greatest("gap", same_day)).cast("int").alias("max_gap_days"),
+        (F.sum(F.col("n") - 1) + F.count_if(F.col("gap") <= REPEAT_WINDOW_DAYS)).alias("repeats_within_30_days"),
     )
     return per_plate.where(F.col("dated_tickets") >= 2)
 

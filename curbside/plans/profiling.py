@@ -13,7 +13,7 @@ from curbside.operators.profiling import null_counts as null_counts_of
 from curbside.operators.profiling import null_fractions as null_fractions_of
 from curbside.operators.profiling import table_shape as shape_of
 from curbside.plans import inputs
-from curbside.session import output_path
+from curbside.session import job_output
 from curbside.sources.csv import write_csv
 
 
@@ -58,7 +58,7 @@ def drop_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     report = wide.unpivot([], parsed.columns, "column_name", "null_fraction").withColumn(
         "dropped", F.coalesce(F.col("null_fraction") > tickets.SPARSE_THRESHOLD, F.lit(False))
     )
-    write_csv(report, output_path(spark, "drop_sparse_columns", "report"), "overwrite")
+    write_csv(report, job_output(spark, data_dir, "drop_sparse_columns", "report"), "overwrite")
     return report
 
 

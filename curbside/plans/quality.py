@@ -18,7 +18,7 @@ from curbside.operators.versions import (
     upsert_counts,
 )
 from curbside.plans import inputs
-from curbside.session import output_path
+from curbside.session import job_output
 
 KEY = tickets.TICKET_KEY
 SOURCE = tickets.SOURCE_COLUMN
@@ -49,7 +49,7 @@ def latest_ticket_version(spark: SparkSession, data_dir: str) -> DataFrame:
     rank = extract_rank(F.col(SOURCE))
     current = latest_version(rows, KEY, SOURCE, rank, tickets.ALL_EXTRACTS)
     current = current.withColumnRenamed("__latest", "latest_extract")
-    path = output_path(spark, "latest_ticket_version", "current")
+    path = job_output(spark, data_dir, "latest_ticket_version", "current")
     current.write.mode("overwrite").parquet(path)
     written = spark.read.schema(current.schema).parquet(path)
     return written.select(
@@ -81,10 +81,10 @@ def upsert_next_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = shared_fields(list(frames.values()))
     base = conform(frames["fy2016"], fields)
     updates = conform(frames["fy2017"], fields)
-    first_path = output_path(spark, "upsert_next_extract", "master_fy2016")
+    first_path = job_output(spark, data_dir, "upsert_next_extract", "master_fy2016")
     one_row_per_key(base, KEY).write.mode("overwrite").parquet(first_path)
     master = spark.read.schema(base.schema).parquet(first_path)
-    final_path = output_path(spark, "upsert_next_extract", "master")
+    final_path = job_output(spark, data_dir, "upsert_next_extract", "master")
     upsert_by_key(master, updates, KEY).write.mode("overwrite").parquet(final_path)
     return upsert_counts(master, updates, KEY)
 
@@ -120,9 +120,10 @@ def validate_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rules = ticket_rules()
     checked = check_rules(inputs.all_extracts(spark, data_dir), rules)
-    path = output_path(spark, "validate_and_quarantine", "checked")
-    checked.withColumn(STATUS, status()).write.mode("overwrite").partitionBy(STATUS, SOURCE).parquet(path)
-    quarantined = spark.read.parquet(path).where(F.col(STATUS) == QUARANTINE)
+    path = job_output(spark, data_dir, "validate_and_quarantine", "checked")
+    marked = checked.withColumn(STATUS, status())
+    marked.write.mode("overwrite").partitionBy(STATUS, SOURCE).parquet(path)
+    quarantined = spark.read.schema(marked.schema).parquet(path).where(F.col(STATUS) == QUARANTINE)
     return rule_failures(quarantined, SOURCE, list(tickets.ALL_EXTRACTS), list(rules))
 
 

@@ -11,7 +11,7 @@ from curbside.operators.counting import estimate_revenue
 from curbside.operators.ranking import ordered_index
 from curbside.operators.sampling import keyed_sample
 from curbside.plans import inputs
-from curbside.session import output_path
+from curbside.session import job_output
 from curbside.sources.csv import read_csv, write_csv
 
 PRECINCT = "violation_precinct"
@@ -35,7 +35,7 @@ def precinct_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     using the result does not scan the tickets again.
     """
     revenue = precinct_revenue_table(spark, data_dir)
-    path = write_csv(revenue, output_path(spark, "precinct_revenue"), "overwrite")
+    path = write_csv(revenue, job_output(spark, data_dir, "precinct_revenue"), "overwrite")
     return read_csv(spark, path, revenue.schema)
 
 

@@ -8,7 +8,6 @@ different input gets its own state.
 
 from __future__ import annotations
 
-import hashlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from curbside.functions.clock import clock_hour
 from curbside.functions.dates import strict_us_date
 from curbside.operators.validation import BROKEN, QUARANTINE, STATUS, rule_failures
 from curbside.plans.quality import ticket_rules
-from curbside.session import output_path
+from curbside.session import job_output
 from curbside.streaming.jobs import start_daily_counts, start_merge, start_running_counts, start_validation
 from curbside.streaming.landing import read_batches
 
@@ -29,13 +28,12 @@ TAGGED_SCHEMA = tickets.all_extracts_schema(tagged=True)
 
 # Layout version of the streaming jobs' tables and checkpoints; a change of
 # layout starts new state instead of resuming an incompatible checkpoint.
-STATE_LAYOUT = "v2"
+STATE_LAYOUT = "v3"
 
 
 def state_dir(spark: SparkSession, job: str, data_dir: str, *parts: str) -> str:
     """Folder of one job's checkpoint and tables for one input folder."""
-    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return output_path(spark, job, STATE_LAYOUT, f"input-{digest}", *parts)
+    return job_output(spark, data_dir, job, STATE_LAYOUT, *parts)
 
 
 def _run(query) -> None:
@@ -149,10 +147,8 @@ def plausible_event_time(rows: DataFrame) -> DataFrame:
     extract's fiscal year, are left out (see :func:`stream_daily_counts_watermark`).
     """
     extract = F.regexp_extract(F.col("_metadata.file_path"), tickets.EXTRACT_NAME_PATTERN, 1)
-    period_end = None
-    for name in tickets.ALL_EXTRACTS:
-        last = tickets.fiscal_year(name)[1]
-        period_end = (F if period_end is None else period_end).when(extract == name, F.lit(last))
+    # An extract named fyNNNN ends on 30 June of that year.
+    period_end = F.try_to_date(F.concat(F.regexp_extract(extract, "([0-9]{4})$", 1), F.lit("-06-30")), "yyyy-MM-dd")
     date = strict_us_date("issue_date")
     return rows.where(date.isNotNull() & (date <= period_end)).select(day_start(date).alias("event_time"))
 
@@ -170,7 +166,9 @@ def stream_daily_counts_watermark(spark: SparkSession, data_dir: str) -> DataFra
     they are left out too, as a single one would otherwise move the
     watermark past every real day and close them all. Rows dated before a
     day that has closed arrive too late and are dropped, which is the
-    point of the allowance. Days still open when the input ends are not
+    point of the allowance. All files waiting at a start are one batch, so
+    their order doesn't matter; part files of one extract must land together
+    or within the allowance. Days still open when the input ends are not
     emitted yet.
     """
     job = "stream_daily_counts_watermark"

@@ -135,12 +135,15 @@ def late_tickets_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per extract: tickets dated inside, before and after its fiscal year, and unreadable."""
     dated = _dated_extracts(spark, data_dir)
     d, ps, pe = F.col("date"), F.col("period_start"), F.col("period_end")
-    return dated.groupBy(tickets.SOURCE_COLUMN).agg(
+    counts = dated.groupBy(tickets.SOURCE_COLUMN).agg(
         F.count_if(d.between(ps, pe)).alias("in_period"),
         F.count_if(d < ps).alias("before_period"),
         F.count_if(d > pe).alias("after_period"),
         F.count_if(d.isNull()).alias("unparsed"),
     )
+    # An extract without rows still has its line of zeros.
+    names = spark.createDataFrame([(name,) for name in tickets.ALL_EXTRACTS], f"{tickets.SOURCE_COLUMN} string")
+    return names.join(counts, tickets.SOURCE_COLUMN, "left").na.fill(0)
 
 
 LATE_TICKETS_REPORT_SQL = _DATED + """

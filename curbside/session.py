@@ -7,6 +7,7 @@ A different output folder can be chosen with ``spark.curbside.output.dir``.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
             raise RuntimeError(
                 f"set {CHECKPOINT_CONF} to a folder every executor can reach "
                 "(HDFS, object store or a shared mount)"
@@ -61,6 +63,16 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), *parts])
 
 
+def job_output(spark: SparkSession, data_dir: str, job: str, *parts: str) -> str:
+    """Path of one output of a job for one input folder.
+
+    Each input has a folder of its own, so a run on other data leaves earlier
+    results readable, while a rerun on the same folder replaces its output.
+    """
+    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return output_path(spark, job, f"input-{digest}", *parts)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder, its lineage cut.
 

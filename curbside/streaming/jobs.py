@@ -112,7 +112,7 @@ def start_daily_counts(
     result_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Count rows per event day, closing a day once the watermark passes it.
 
@@ -120,7 +120,9 @@ def start_daily_counts(
     timestamp at the UTC start of their day; days are UTC days, so the
     session's time zone does not move them. A day's count is appended to ``result_dir`` once no row
     later than ``lateness`` behind the newest event can still arrive; rows
-    arriving after their day closed are dropped. The file sink and the
+    arriving after their day closed are dropped. The watermark moves between
+    batches, so by default all waiting files are taken in one: a smaller
+    ``max_files_per_trigger`` makes counts depend on the order of files. The file sink and the
     checkpoint make the appends exactly once.
     """
     rows = file_reader(spark, glob, max_files_per_trigger).schema("issue_date string").parquet(source_dir)

@@ -7,9 +7,9 @@ from curbside.__main__ import jobs, main
 
 def test_jobs_are_found_by_signature():
     found = jobs()
-    for name in ("precinct_revenue", "top_streets", "stream_merge_extracts", "compare_regressors", "merged_tickets"):
+    for name in ("precinct_revenue", "top_streets", "stream_merge_extracts", "compare_regressors", "merged_tickets", "fill_defaults"):
         assert name in found
-    assert "revenue_of" not in found
+    assert not {"revenue_of", "clean_and_report_all", "split_featured"} & set(found)
 
 
 def test_list_and_run(spark, small_dir, capsys, tmp_path):

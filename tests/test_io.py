@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from curbside.plans import merging
-from curbside.session import output_path
+from curbside.session import job_output
 from curbside.sources.csv import read_csv, write_csv, write_single_csv
 from tests.sql_compare import rows_of
 
@@ -34,7 +34,7 @@ def test_second_round_trip_changes_nothing(spark, odd_dir, tmp_path):
 
 def test_single_file_extract_has_one_data_file(spark, odd_dir):
     rows = merging.write_single_file_extract(spark, odd_dir)
-    folder = output_path(spark, "write_single_file_extract", "merged")
+    folder = job_output(spark, odd_dir, "write_single_file_extract", "merged")
     parts = glob.glob(os.path.join(folder.replace("file:", ""), "part-*"))
     assert len(parts) == 1
     with open(parts[0], encoding="utf-8") as handle:

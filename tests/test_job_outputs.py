@@ -11,14 +11,14 @@ from curbside import tickets
 from curbside.operators.schema import conform, shared_fields
 from curbside.operators.versions import upsert_by_key, upsert_counts
 from curbside.plans import inputs, merging, quality
-from curbside.session import output_path
+from curbside.session import job_output
 from curbside.sources.csv import read_csv
 from tests.sql_compare import duck, rows_of
 
 
 def test_upsert_applied_again_changes_nothing(spark, odd_dir):
     counts = quality.upsert_next_extract(spark, odd_dir).first()
-    master = spark.read.parquet(output_path(spark, "upsert_next_extract", "master"))
+    master = spark.read.parquet(job_output(spark, odd_dir, "upsert_next_extract", "master"))
     assert master.count() == counts.master_keys
     assert master.select("summons_number").distinct().count() == master.count()
     frames = inputs.extracts(spark, odd_dir, tickets.MERGED_EXTRACTS)
@@ -30,7 +30,7 @@ def test_upsert_applied_again_changes_nothing(spark, odd_dir):
 
 def test_current_versions_are_one_row_per_number(spark, odd_dir):
     quality.latest_ticket_version(spark, odd_dir)
-    current = spark.read.parquet(output_path(spark, "latest_ticket_version", "current"))
+    current = spark.read.parquet(job_output(spark, odd_dir, "latest_ticket_version", "current"))
     assert current.where(F.col("summons_number").isNull()).count() == 0
     assert current.select("summons_number").distinct().count() == current.count()
     merged_columns = set(inputs.all_extracts(spark, odd_dir).columns) - {tickets.SOURCE_COLUMN}
@@ -39,7 +39,7 @@ def test_current_versions_are_one_row_per_number(spark, odd_dir):
 
 def test_merge_and_sample_writes_the_merge_and_one_sample_file(spark, odd_dir):
     merged = merging.merge_and_sample(spark, odd_dir)
-    folder = output_path(spark, "merge_and_sample", "sample").replace("file:", "")
+    folder = job_output(spark, odd_dir, "merge_and_sample", "sample").replace("file:", "")
     parts = glob.glob(os.path.join(folder, "part-*"))
     assert len(parts) == 1
     sample = read_csv(spark, folder, merged.schema)
@@ -48,7 +48,7 @@ def test_merge_and_sample_writes_the_merge_and_one_sample_file(spark, odd_dir):
         "coalesce(CAST(summons_number AS VARCHAR), 'NULL')), 1, 8)) AS BIGINT) % 10000 < 100"
     ).fetchone()[0]
     assert sample.count() == want
-    written = read_csv(spark, output_path(spark, "merge_and_sample", "merged"), merged.schema)
+    written = read_csv(spark, job_output(spark, odd_dir, "merge_and_sample", "merged"), merged.schema)
     assert written.count() == merged.count()
 
 
@@ -57,11 +57,11 @@ def test_exploration_writes_rows_and_reports(spark, small_dir):
 
     enriched = exploration.explore_tickets(spark, small_dir)
     base = "explore_tickets"
-    written = read_csv(spark, output_path(spark, base, "enriched"), enriched.schema)
+    written = read_csv(spark, job_output(spark, small_dir, base, "enriched"), enriched.schema)
     assert written.count() == enriched.count()
     for report in ("null_counts", "top_violation_precincts", "top_issuer_precincts", "top_body_types", "hourly_counts"):
-        assert spark.read.option("header", True).csv(output_path(spark, base, report)).count() > 0
-    shape = spark.read.parquet(output_path(spark, base, "shape")).first()
+        assert spark.read.option("header", True).csv(job_output(spark, small_dir, base, report)).count() > 0
+    shape = spark.read.parquet(job_output(spark, small_dir, base, "shape")).first()
     assert shape.row_count == enriched.count() and shape.column_count == len(enriched.columns) - 2
 
 
@@ -72,12 +72,12 @@ def test_revenue_and_classify_writes_revenue_and_a_loadable_model(spark, small_d
     predictions = classifier.revenue_and_classify(spark, small_dir)
     revenue = read_csv(
         spark,
-        output_path(spark, "revenue_and_classify", "precinct_revenue"),
+        job_output(spark, small_dir, "revenue_and_classify", "precinct_revenue"),
         "violation_precinct string, violation_count bigint, estimated_revenue bigint",
     )
     merged_rows = inputs.merged_tickets(spark, small_dir).count()
     assert revenue.agg(F.sum("violation_count")).first()[0] == merged_rows
-    model = load_pipeline(output_path(spark, "revenue_and_classify", "model"))
+    model = load_pipeline(job_output(spark, small_dir, "revenue_and_classify", "model"))
     assert model.stages[-1].getOutputCol() == "predicted_code"
     assert predictions.count() > 0
 
@@ -87,8 +87,32 @@ def test_ridge_job_saves_its_model_and_predictions(spark, small_dir):
     from curbside.plans import regressors
 
     scored = regressors.predict_revenue_ridge(spark, small_dir)
-    model = LinearFit.load(spark, output_path(spark, "predict_revenue_ridge", "model"))
+    model = LinearFit.load(spark, job_output(spark, small_dir, "predict_revenue_ridge", "model"))
     coefficients = regressors.fit_ridge_coefficients(spark, small_dir).first()
     assert (model.slope, model.intercept) == (coefficients.slope, coefficients.intercept)
-    written = read_csv(spark, output_path(spark, "predict_revenue_ridge", "predictions"), scored.schema)
+    written = read_csv(spark, job_output(spark, small_dir, "predict_revenue_ridge", "predictions"), scored.schema)
     assert rows_of(written) == rows_of(scored)
+
+
+def _without_rows(spark, source, target):
+    for name in tickets.ALL_EXTRACTS:
+        spark.read.parquet(f"{source}/summons_{name}.parquet").limit(0).write.parquet(f"{target}/summons_{name}.parquet")
+    return str(target)
+
+
+def test_results_of_one_folder_survive_a_run_on_another(spark, odd_dir, small_dir):
+    first = merging.merge_all_extracts(spark, odd_dir)
+    n = first.count()
+    merging.merge_all_extracts(spark, small_dir)
+    assert first.count() == n
+
+
+def test_reports_on_extracts_without_rows_hold_zeros(spark, small_dir, tmp_path):
+    from curbside.plans import time_patterns
+
+    empty = _without_rows(spark, small_dir, tmp_path)
+    failures = quality.validate_and_quarantine(spark, empty).collect()
+    assert len(failures) == len(tickets.ALL_EXTRACTS) * len(quality.ticket_rules())
+    assert {r.failed_rows for r in failures} == {0}
+    late = time_patterns.late_tickets_report(spark, empty).collect()
+    assert sorted(tuple(r) for r in late) == [(name, 0, 0, 0, 0) for name in tickets.ALL_EXTRACTS]

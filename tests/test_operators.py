@@ -243,31 +243,6 @@ def test_rule_failures_include_zero_counts(spark):
     }
 
 
-def test_with_previous_across_partitions_with_a_hot_key(spark):
-    from curbside.operators.sequences import with_previous
-
-    hot = spark.range(0, 3000).select(F.lit("hot").alias("k"), ((F.col("id") * 7) % 2000).alias("t"))
-    cold = spark.range(0, 600).select((F.col("id") % 50).cast("string").alias("k"), (F.col("id") * 3).alias("t"))
-    df = hot.unionByName(cold).repartition(5)
-    saved = {
-        key: spark.conf.get(key)
-        for key in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")
-    }
-    spark.conf.set("spark.sql.shuffle.partitions", "13")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        got = with_previous(df, "k", "t", "prev").collect()
-    finally:
-        for key, value in saved.items():
-            spark.conf.set(key, value)
-    rows = sorted((r.k, r.t) for r in df.collect())
-    want = []
-    for i, (k, t) in enumerate(rows):
-        prev = rows[i - 1][1] if i > 0 and rows[i - 1][0] == k else None
-        want.append((k, t, prev))
-    assert sorted(((r.k, r.t, r.prev) for r in got), key=repr) == sorted(want, key=repr)
-
-
 def test_counts_of_rows_and_of_values(spark):
     df = spark.createDataFrame([("a", None), ("a", "x"), (None, "y"), ("b", None)], "`g.k` string, v string")
     rows = {r[0]: r[1] for r in count_rows_by(df, "g.k", name="n").collect()}
@@ -277,12 +252,10 @@ def test_counts_of_rows_and_of_values(spark):
 
 
 def test_operators_on_empty_input(spark):
-    from curbside.operators.sequences import with_previous
     from curbside.operators.sketches import heavy_hitters
 
     empty = spark.createDataFrame([], "k string, t bigint")
     assert ordered_index(empty, [F.col("k").asc()], "index").count() == 0
-    assert with_previous(empty, "k", "t", "prev").count() == 0
     assert heavy_hitters(empty, "k", 0.01).count() == 0
     assert top_k(empty, "k", 3, "n").count() == 0
 

@@ -198,3 +198,31 @@ def test_merge_stream_takes_extracts_landing_in_parts(spark, odd_dir, tmp_path):
             shutil.copy(os.path.join(staged, part), f"{landing}/summons_{name}_part-{i:04d}.parquet")
         _merge(spark, landing, table, checkpoint)
     assert_matches(read_batches(spark, table, TAGGED_SCHEMA), duck(odd_dir), merging.MERGE_ALL_EXTRACTS_SQL)
+
+
+def test_daily_counts_of_a_backlog_keep_every_year(spark, odd_dir, tmp_path):
+    import datetime as dt
+
+    from curbside.functions.dates import strict_us_date
+
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    for name in tickets.ALL_EXTRACTS:
+        _arrive(odd_dir, landing, name)
+    spark.createDataFrame([("09/01/2017",)] * 3 + [("12/01/2017",)], "issue_date string").coalesce(1).write.parquet(
+        str(tmp_path / "new")
+    )
+    part = next(f for f in os.listdir(tmp_path / "new") if f.endswith(".parquet"))
+    shutil.copy(tmp_path / "new" / part, f"{landing}/summons_fy2018.parquet")
+    for name in os.listdir(landing):
+        os.utime(os.path.join(landing, name), (1_600_000_000, 1_600_000_000))
+    got = {r.issue_day: r.tickets for r in stream_daily_counts_watermark(spark, landing).collect()}
+
+    want = {}
+    for name in tickets.ALL_EXTRACTS:
+        first, last = tickets.fiscal_year(name)
+        rows = spark.read.parquet(f"{odd_dir}/summons_{name}.parquet").select(strict_us_date("issue_date").alias("d"))
+        for r in rows.where(F.col("d") <= F.lit(last)).groupBy("d").count().collect():
+            want[r.d] = want.get(r.d, 0) + r["count"]
+    want[dt.date(2017, 9, 1)] = 3
+    assert got == want
