@@ -34,7 +34,8 @@ PLACES = BANDS * BAND_PLACES
 # similarity by about five standard errors and aren't compared.
 LEAST_AGREEMENT = 0.6
 # In bands shared by up to this many texts, all pairs are compared. In larger
-# ones each text is compared with a leader per band.
+# ones each text is compared with a leader per band, so a text that is similar
+# only to others than its leaders stays apart.
 PAIRED_MEMBERS = 16
 
 
