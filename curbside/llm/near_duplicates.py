@@ -34,9 +34,11 @@ PLACES = BANDS * BAND_PLACES
 # similarity by about five standard errors and aren't compared.
 LEAST_AGREEMENT = 0.6
 # In bands shared by up to this many texts, all pairs are compared. In larger
-# ones each text is compared with a leader per band, so a text that is similar
-# only to others than its leaders stays apart.
+# ones each text is first compared with one leader, which joins most of them;
+# what stays outside the band's main group is then compared with all others.
 PAIRED_MEMBERS = 16
+# Tasks over which the members of one large band are spread.
+BAND_PARTS = 32
 
 
 def _points(seed: np.ndarray, rate: np.ndarray, low: np.ndarray, top: np.ndarray, horizon: float):
@@ -131,8 +133,13 @@ def _similar(least: float):
     return keep
 
 
-def _candidates(signed: DataFrame) -> DataFrame:
-    """Pairs (a, b) of texts that share a band, ``a`` leading in large bands."""
+def _ordered(pairs: DataFrame) -> DataFrame:
+    """Each pair of different ids once, the smaller id first."""
+    return pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _band_members(signed: DataFrame) -> DataFrame:
+    """(band, key, members, leader, id) of the texts that share a band with others."""
     bands = signed.select("id", F.posexplode("bands").alias("band", "key"))
     drawn = F.struct(F.xxhash64("id", "band").alias("draw"), "id")
     groups = (
@@ -140,12 +147,60 @@ def _candidates(signed: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("members"), F.min(drawn)["id"].alias("leader"))
         .where("members > 1")
     )
-    members = stored(bands.join(groups, ["band", "key"]), "bands")
+    return stored(bands.join(groups, ["band", "key"]), "bands")
+
+
+def _first_pairs(members: DataFrame) -> DataFrame:
+    """All pairs of small bands, and each text of a large band with its leader."""
     led = members.where(F.col("members") > PAIRED_MEMBERS).select(F.col("leader").alias("a"), F.col("id").alias("b"))
     few = members.where(F.col("members") <= PAIRED_MEMBERS)
     paired = few.select("band", "key", F.col("id").alias("a")).join(few.select("band", "key", F.col("id").alias("b")), ["band", "key"])
-    pairs = led.where("a <> b").unionByName(paired.where("a < b").select("a", "b"))
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return _ordered(led.unionByName(paired.where("a < b").select("a", "b")))
+
+
+def _left_pairs(members: DataFrame, grouped: DataFrame) -> DataFrame:
+    """Pairs of large bands that could still join two groups.
+
+    Links inside a group change nothing, so the largest group of a band isn't
+    compared with itself: only the texts outside it are, with all other groups.
+    """
+    large = members.where(F.col("members") > PAIRED_MEMBERS).select("band", "key", "id")
+    placed = large.join(grouped, "id", "left").select(
+        "band", "key", "id", F.coalesce("component", "id").alias("component")
+    )
+    sizes = placed.groupBy("band", "key", "component").agg(F.count(F.lit(1)).alias("n"))
+    main = (
+        sizes.groupBy("band", "key")
+        .agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("groups"))
+        .where("groups > 1")
+    )
+    mixed_bands = stored(placed.join(main, ["band", "key"]), "mixed-bands")
+    outside = mixed_bands.where("component <> main").select(
+        "band", "key", F.col("id").alias("a"), F.col("component").alias("of_a"),
+        F.explode(F.sequence(F.lit(0), F.lit(BAND_PARTS - 1))).alias("part"),
+    )
+    others = mixed_bands.select(
+        "band", "key", F.col("id").alias("b"), F.col("component").alias("of_b"),
+        F.pmod(F.xxhash64("id"), F.lit(BAND_PARTS)).cast("int").alias("part"),
+    )
+    return _ordered(outside.join(others, ["band", "key", "part"]).where("of_a <> of_b").select("a", "b"))
+
+
+def _links(pairs: DataFrame, signs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose texts are similar: by signature first, then by their shingles."""
+    close = stored(
+        pairs.join(signs.select(F.col("id").alias("a"), F.col("signature").alias("left")), "a")
+        .join(signs.select(F.col("id").alias("b"), F.col("signature").alias("right")), "b")
+        .mapInArrow(_agreeing, "a long, b long"),
+        "pairs",
+    )
+    involved = close.select(F.col("a").alias("id")).unionByName(close.select(F.col("b").alias("id"))).distinct()
+    needed = stored(texts.join(involved, "id", "left_semi").dropDuplicates(["id"]), "texts")
+    return (
+        close.join(needed.select(F.col("id").alias("b"), F.col("text").alias("right")), "b")
+        .join(needed.select(F.col("id").alias("a"), F.col("text").alias("left")), "a")
+        .mapInArrow(_similar(similarity), "a long, b long")
+    )
 
 
 def near_duplicate_groups(
@@ -166,22 +221,13 @@ def near_duplicate_groups(
     )
     nodes = signed.groupBy("bag").agg(F.min("id").alias("node"))
     single = signed.join(nodes.select(F.col("node").alias("id"), "bag"), ["id", "bag"], "left_semi")
-    pairs = _candidates(single.dropDuplicates(["id"]))
+    members = _band_members(single.dropDuplicates(["id"]))
     signs = single.select("id", "signature")
-    close = stored(
-        pairs.join(signs.select(F.col("id").alias("a"), F.col("signature").alias("left")), "a")
-        .join(signs.select(F.col("id").alias("b"), F.col("signature").alias("right")), "b")
-        .mapInArrow(_agreeing, "a long, b long"),
-        "pairs",
-    )
-    involved = close.select(F.col("a").alias("id")).unionByName(close.select(F.col("b").alias("id"))).distinct()
-    needed = stored(texts.join(involved, "id", "left_semi").dropDuplicates(["id"]), "texts")
-    links = (
-        close.join(needed.select(F.col("id").alias("b"), F.col("text").alias("right")), "b")
-        .join(needed.select(F.col("id").alias("a"), F.col("text").alias("left")), "a")
-        .mapInArrow(_similar(similarity), "a long, b long")
-    )
-    grouped = components(links)
+    grouped = components(_links(_first_pairs(members), signs, texts, similarity))
+    left = stored(_links(_left_pairs(members, grouped), signs, texts, similarity), "left-links")
+    if not left.isEmpty():
+        known = grouped.select(F.col("id").alias("a"), F.col("component").alias("b"))
+        grouped = components(known.unionByName(left))
     of_bag = nodes.join(grouped.withColumnRenamed("id", "node"), "node", "left").select(
         "bag", F.coalesce("component", "node").alias("class_id")
     )

@@ -120,6 +120,29 @@ def test_near_groups_match_all_pairs(spark, odd_docs, no_docs):
     assert near_duplicates.near_duplicate_groups(no_docs).count() == 0
 
 
+def test_links_inside_large_bands_are_all_found(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PAIRED_MEMBERS", 2)
+    words, texts = prose(20, 200).split(), []
+    draw = np.random.default_rng(21)
+    for i in range(40):  # about two thirds alike, so few links between different i
+        own = list(words)
+        for j in draw.integers(0, 200, 4):
+            own[j] = f"own{i}x{j}"
+        partner = list(own)
+        partner[(i * 5) % 200] = f"other{i}"
+        texts += [" ".join(own), " ".join(partner)]
+    bags = [shingles(t) for t in texts]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if overlap(bags[a], bags[b]) >= 0.8:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert 20 < len(set(group)) <= 40
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows_with(texts), SCHEMA)).collect()
+    assert {r.doc_id: r.class_id for r in got} == dict(enumerate(group))
+
+
 def test_signatures_agree_with_weighted_similarity():
     draw = np.random.default_rng(5)
     errors = []
