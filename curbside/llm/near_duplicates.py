@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbside.llm.components import components
@@ -34,11 +34,9 @@ PLACES = BANDS * BAND_PLACES
 # similarity by about five standard errors and aren't compared.
 LEAST_AGREEMENT = 0.6
 # In bands shared by up to this many texts, all pairs are compared. In larger
-# ones each text is first compared with one leader, which joins most of them;
-# what stays outside the band's main group is then compared with all others.
+# ones each text is first compared with two leaders, which joins most of them;
+# what stays outside the band's main group is then matched by its rarest shingles.
 PAIRED_MEMBERS = 16
-# Tasks over which the members of one large band are spread.
-BAND_PARTS = 32
 
 
 def _points(seed: np.ndarray, rate: np.ndarray, low: np.ndarray, top: np.ndarray, horizon: float):
@@ -139,51 +137,90 @@ def _ordered(pairs: DataFrame) -> DataFrame:
 
 
 def _band_members(signed: DataFrame) -> DataFrame:
-    """(band, key, members, leader, id) of the texts that share a band with others."""
+    """(band, key, members, id) of the texts that share a band with others."""
     bands = signed.select("id", F.posexplode("bands").alias("band", "key"))
-    drawn = F.struct(F.xxhash64("id", "band").alias("draw"), "id")
-    groups = (
-        bands.groupBy("band", "key")
-        .agg(F.count(F.lit(1)).alias("members"), F.min(drawn)["id"].alias("leader"))
-        .where("members > 1")
-    )
+    groups = bands.groupBy("band", "key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     return stored(bands.join(groups, ["band", "key"]), "bands")
 
 
 def _first_pairs(members: DataFrame) -> DataFrame:
-    """All pairs of small bands, and each text of a large band with its leader."""
-    led = members.where(F.col("members") > PAIRED_MEMBERS).select(F.col("leader").alias("a"), F.col("id").alias("b"))
+    """All pairs of small bands, and each text of a large band with its two leaders.
+
+    One leader is drawn; the other is the text that meets most others over all
+    its bands, as an original does among copies that each differ from it.
+    """
+    met = members.groupBy("id").agg(F.sum("members").alias("met"))
+    large = members.where(F.col("members") > PAIRED_MEMBERS).select("band", "key", "id")
+    leaders = large.join(met, "id").groupBy("band", "key").agg(
+        F.min(F.struct(F.xxhash64("id", "band").alias("draw"), "id"))["id"].alias("drawn"),
+        F.max(F.struct("met", "id"))["id"].alias("central"),
+    )
+    led = large.join(leaders, ["band", "key"]).select(F.explode(F.array("drawn", "central")).alias("a"), F.col("id").alias("b"))
     few = members.where(F.col("members") <= PAIRED_MEMBERS)
     paired = few.select("band", "key", F.col("id").alias("a")).join(few.select("band", "key", F.col("id").alias("b")), ["band", "key"])
     return _ordered(led.unionByName(paired.where("a < b").select("a", "b")))
 
 
-def _left_pairs(members: DataFrame, grouped: DataFrame) -> DataFrame:
+def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, n, token) of each shingle of a text; the copies of one are told apart."""
+    for batch in batches:
+        for key, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            values, counts = shingles(text.as_py())
+            turn = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            token = mixed(np.repeat(values, counts) ^ mixed(turn.astype(U64))).astype(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(token), key)), pa.array(np.full(len(token), len(token), np.int64)), pa.array(token)],
+                names=["id", "n", "token"],
+            )
+
+
+def _left_pairs(members: DataFrame, grouped: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Pairs of large bands that could still join two groups.
 
-    Links inside a group change nothing, so the largest group of a band isn't
-    compared with itself: only the texts outside it are, with all other groups.
+    Links inside a group change nothing, so only texts outside the largest
+    group of a large band are compared, with texts of other groups. Of two
+    similar texts with m and n shingles, at least s / (1 + s) * (m + n) are
+    common. With the rarest first, the texts therefore share one among their
+    first few, and pairs are only made where they do. A text that differs
+    much from the band's common wording starts with shingles of its own.
     """
     large = members.where(F.col("members") > PAIRED_MEMBERS).select("band", "key", "id")
     placed = large.join(grouped, "id", "left").select(
         "band", "key", "id", F.coalesce("component", "id").alias("component")
     )
-    sizes = placed.groupBy("band", "key", "component").agg(F.count(F.lit(1)).alias("n"))
     main = (
-        sizes.groupBy("band", "key")
+        placed.groupBy("band", "key", "component").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("band", "key")
         .agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("groups"))
         .where("groups > 1")
     )
-    mixed_bands = stored(placed.join(main, ["band", "key"]), "mixed-bands")
-    outside = mixed_bands.where("component <> main").select(
-        "band", "key", F.col("id").alias("a"), F.col("component").alias("of_a"),
-        F.explode(F.sequence(F.lit(0), F.lit(BAND_PARTS - 1))).alias("part"),
+    open_texts = stored(
+        placed.join(main, ["band", "key"]).groupBy("id", "component").agg(F.max(F.expr("component <> main")).alias("outside")),
+        "open-texts",
+    )
+    tokens = stored(
+        texts.join(open_texts.select("id"), "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_tokens, "id long, n long, token long"),
+        "tokens",
+    )
+    # Shingles of one text only can't be shared, but they fill its first places.
+    found_in = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("texts"))
+    place = F.row_number().over(Window.partitionBy("id").orderBy("texts", "token"))
+    first = stored(
+        tokens.join(found_in, "token").withColumn("place", place)
+        .where((F.col("texts") > 1) & (F.col("place") <= F.floor((1 - similarity) * F.col("n") + 1e-6) + 1))
+        .join(open_texts, "id"),
+        "first-tokens",
     )
-    others = mixed_bands.select(
-        "band", "key", F.col("id").alias("b"), F.col("component").alias("of_b"),
-        F.pmod(F.xxhash64("id"), F.lit(BAND_PARTS)).cast("int").alias("part"),
+    a = first.where("outside").select("token", *[F.col(c).alias(f"{c}_a") for c in ("id", "n", "place", "component")])
+    b = first.select("token", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "place", "component")])
+    common = F.ceil(similarity / (1 + similarity) * (F.col("n_a") + F.col("n_b")) - 1e-6)
+    near = (
+        (a["token"] == b["token"])
+        & (F.col("component_a") != F.col("component_b"))
+        & (F.col("place_a") <= F.col("n_a") - common + 1)
+        & (F.col("place_b") <= F.col("n_b") - common + 1)
     )
-    return _ordered(outside.join(others, ["band", "key", "part"]).where("of_a <> of_b").select("a", "b"))
+    return _ordered(a.join(b, near).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
 
 
 def _links(pairs: DataFrame, signs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -224,7 +261,7 @@ def near_duplicate_groups(
     members = _band_members(single.dropDuplicates(["id"]))
     signs = single.select("id", "signature")
     grouped = components(_links(_first_pairs(members), signs, texts, similarity))
-    left = stored(_links(_left_pairs(members, grouped), signs, texts, similarity), "left-links")
+    left = stored(_links(_left_pairs(members, grouped, texts, similarity), signs, texts, similarity), "left-links")
     if not left.isEmpty():
         known = grouped.select(F.col("id").alias("a"), F.col("component").alias("b"))
         grouped = components(known.unionByName(left))
