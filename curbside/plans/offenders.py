@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from curbside import tickets
 from curbside.functions.dates import strict_us_date
+from curbside.operators.counting import count_rows_by
 from curbside.plans import inputs
 from curbside.plans.cleaning import STRICT_DATE_DUCKDB
 
@@ -59,3 +60,30 @@ SELECT plate_id, CAST(count(*) AS BIGINT) AS dated_tickets, min(d) AS first_issu
        CAST(count(*) FILTER (WHERE gap <= 30) AS BIGINT) AS repeats_within_30_days
 FROM g GROUP BY plate_id HAVING count(*) >= 2
 """
+
+
+def fleet_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets of commercial plates per body type and rule, and each plate's total.
+
+    Only rows with a commercial plate type count. Rows are counted per
+    combination before a plate's total is taken, so a placeholder plate brings
+    one row per body type and rule to its window.
+    """
+    columns = ["plate_id", "plate_type", "vehicle_body_type", "violation_code"]
+    rows = inputs.tagged_extracts(spark, data_dir, tickets.ALL_EXTRACTS, columns)
+    fleet = rows.where(F.col("plate_type").isin(*tickets.COMMERCIAL_PLATE_TYPES) & F.col("plate_id").isNotNull())
+    counts = count_rows_by(fleet, "plate_id", "vehicle_body_type", "violation_code", name="tickets")
+    return counts.withColumn("plate_tickets", F.sum("tickets").over(Window.partitionBy("plate_id")))
+
+
+FLEET_OFFENDERS_SQL = """
+WITH t AS (
+  SELECT plate_id, plate_type, vehicle_body_type, violation_code FROM summons_fy2015 UNION ALL
+  SELECT plate_id, plate_type, vehicle_body_type, violation_code FROM summons_fy2016 UNION ALL
+  SELECT plate_id, plate_type, vehicle_body_type, violation_code FROM summons_fy2017
+)
+SELECT plate_id, vehicle_body_type, violation_code, CAST(count(*) AS BIGINT) AS tickets,
+       CAST(sum(count(*)) OVER (PARTITION BY plate_id) AS BIGINT) AS plate_tickets
+FROM t WHERE plate_type IN ('COM', 'OMT', 'IRP', 'TRC', 'CMB') AND plate_id IS NOT NULL
+GROUP BY plate_id, vehicle_body_type, violation_code
+"""

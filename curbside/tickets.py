@@ -76,6 +76,9 @@ BOROUGH_CODES = {
 # Issuing agency that writes camera tickets.
 CAMERA_AGENCY = "V"
 
+# Plate types of commercial vehicles; matched exactly.
+COMMERCIAL_PLATE_TYPES = ("COM", "OMT", "IRP", "TRC", "CMB")
+
 # Vehicle makes counted as luxury; matched exactly.
 LUXURY_MAKES = ("Mercedes-Benz", "BMW", "Audi", "Lexus", "Porsche")
 

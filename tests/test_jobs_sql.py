@@ -10,8 +10,10 @@ import pytest
 from curbside.plans import (
     classifier,
     cleaning,
+    drift,
     enforcement,
     exploration,
+    fines,
     merging,
     offenders,
     profiling,
@@ -19,6 +21,7 @@ from curbside.plans import (
     rankings,
     regressors,
     revenue,
+    standard,
     time_patterns,
 )
 from tests.sql_compare import assert_matches, duck
@@ -83,6 +86,11 @@ JOBS = [
     (enforcement.precinct_revenue_by_month, enforcement.PRECINCT_REVENUE_BY_MONTH_SQL),
     (enforcement.street_code_name_conflicts, enforcement.STREET_CODE_NAME_CONFLICTS_SQL),
     (offenders.plate_repeat_intervals, offenders.PLATE_REPEAT_INTERVALS_SQL),
+    (offenders.fleet_offenders, offenders.FLEET_OFFENDERS_SQL),
+    (fines.scheduled_fine_revenue, fines.SCHEDULED_FINE_REVENUE_SQL),
+    (drift.extract_value_drift, drift.EXTRACT_VALUE_DRIFT_SQL),
+    (standard.standardize_tickets, standard.STANDARDIZE_TICKETS_SQL),
+    (standard.refresh_ticket_summary, standard.REFRESH_TICKET_SUMMARY_SQL),
 ]
 
 
