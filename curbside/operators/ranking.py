@@ -40,7 +40,11 @@ def top_k(
     group of its own and ranks like any other value.
     """
     n = F.count(F.lit(1)) if counted is None else F.count(ref(counted))
-    counts = df.groupBy(ref(key)).agg(n.alias(count_name))
+    return top_counted(df.groupBy(ref(key)).agg(n.alias(count_name)), key, k, count_name)
+
+
+def top_counted(counts: DataFrame, key: str, k: int, count_name: str = "count") -> DataFrame:
+    """:func:`top_k` of a table that already holds one count per ``key``."""
     ranked = rank_top(counts, [F.col(count_name).desc(), ref(key).asc_nulls_last()], k)
     return ranked.select(F.col("rank").cast("int"), ref(key), count_name)
 
@@ -59,6 +63,11 @@ def top_k_per_group(
     all rows sends at most k rows per task to its reducer.
     """
     counts = df.groupBy(ref(group), ref(key)).agg(F.count(F.lit(1)).alias(count_name))
+    return top_counted_per_group(counts, group, key, k, count_name)
+
+
+def top_counted_per_group(counts: DataFrame, group: str, key: str, k: int, count_name: str = "count") -> DataFrame:
+    """:func:`top_k_per_group` of a table that already holds one count per pair."""
     w = Window.partitionBy(ref(group)).orderBy(F.col(count_name).desc(), ref(key).asc_nulls_last())
     ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select(ref(group), F.col("rank").cast("int"), ref(key), count_name)
@@ -116,6 +125,5 @@ def top_k_each(
     """:func:`top_k` for several keys from one scan of ``df``."""
     out = {}
     for key, counts in counts_by_each(df, keys, count_name, counted).items():
-        ranked = rank_top(counts, [F.col(count_name).desc(), ref(key).asc_nulls_last()], k)
-        out[key] = ranked.select(F.col("rank").cast("int"), ref(key), count_name)
+        out[key] = top_counted(counts, key, k, count_name)
     return out

@@ -12,7 +12,7 @@ from curbside.functions.clock import clock_hour
 from curbside.functions.dates import calendar_parts, strict_us_date
 from curbside.operators.cleaning import complete_rows, fill_defaults, replace_values
 from curbside.operators.counting import segment_share
-from curbside.operators.ranking import top_k, top_k_each
+from curbside.operators.ranking import top_k_each
 from curbside.plans import inputs
 from curbside.session import job_output
 from curbside.sources.csv import write_csv
@@ -152,21 +152,6 @@ class CleanReport:
     top_agencies: DataFrame
 
 
-def top_streets_of(cleaned: DataFrame, k: int = 10) -> DataFrame:
-    """Streets with the most fines, counting non-null ticket numbers."""
-    return top_k(cleaned, "street_name", k, "num_fines", counted=tickets.TICKET_KEY)
-
-
-def top_violations_of(cleaned: DataFrame, k: int = 10) -> DataFrame:
-    """Violation descriptions with the most tickets."""
-    return top_k(cleaned, "violation_description", k, "ticket_count", counted=tickets.TICKET_KEY)
-
-
-def top_agencies_of(cleaned: DataFrame, k: int = 5) -> DataFrame:
-    """Issuing agencies with the most tickets."""
-    return top_k(cleaned, "issuing_agency", k, "ticket_count", counted=tickets.TICKET_KEY)
-
-
 def luxury_share_of(cleaned: DataFrame, by=()) -> DataFrame:
     """Share of non-null post codes on rows of a luxury make."""
     return segment_share(

@@ -10,6 +10,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbside import tickets
 from curbside.operators.cleaning import (
@@ -19,6 +20,7 @@ from curbside.operators.cleaning import (
     replace_values,
 )
 from curbside.operators.schema import union_aligned
+from curbside.session import checkpointed
 from curbside.sources.extracts import read_extracts
 
 
@@ -65,22 +67,39 @@ def parsed_tickets(spark: SparkSession, data_dir: str, columns=None) -> DataFram
     return replace_values(df, tickets.SENTINELS)
 
 
-def cleaned_tickets(spark: SparkSession, data_dir: str, columns=None) -> tuple[DataFrame, list[str]]:
+def cleaned_tickets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
     """Merged tickets cleaned in order: dates, sentinels, sparse columns, defaults.
 
     Returns the cleaned rows and the names of the dropped sparse columns.
-    Finding the sparse columns runs one aggregate over the parsed rows. A
-    column's null share does not depend on other columns, so a job that needs
-    only some ``columns`` cleans just those and its scans read nothing else;
-    asking for a column that cleaning drops is an error.
+    Finding the sparse columns runs one aggregate over the parsed rows.
     """
-    parsed = parsed_tickets(spark, data_dir, columns)
-    kept, dropped = drop_sparse_columns(parsed, tickets.SPARSE_THRESHOLD)
-    if columns and dropped:
-        raise ValueError(f"columns dropped by cleaning as over {tickets.SPARSE_THRESHOLD:.0%} null: {dropped}")
+    kept, dropped = drop_sparse_columns(parsed_tickets(spark, data_dir), tickets.SPARSE_THRESHOLD)
     return fill_defaults(kept, tickets.CLEANING_DEFAULTS), dropped
 
 
+def cleaned_counts(spark: SparkSession, data_dir: str, *keys: str, counted: str | None = None) -> DataFrame:
+    """Cleaned tickets counted per ``keys``: ``tickets`` and, if asked, non-null ``counted`` values.
+
+    The rows are counted first, in one scan of only these columns, and the
+    small table of counts is cleaned: null shares come from it, and defaults
+    then join the null group with rows that held the default already. A column
+    that cleaning drops as sparse is an error.
+    """
+    parsed = parsed_tickets(spark, data_dir, [*keys, *([counted] if counted else [])])
+    values = F.count(counted if counted else F.lit(1)).alias("values")
+    counts = checkpointed(parsed.groupBy(*keys).agg(F.count(F.lit(1)).alias("tickets"), values))
+    nulls = {key: F.sum(F.when(F.col(key).isNull(), F.col("tickets")).otherwise(0)) for key in keys}
+    if counted:
+        nulls[counted] = F.sum(F.col("tickets") - F.col("values"))
+    total = F.sum("tickets")
+    share = counts.agg(*[F.try_divide(n, total).cast("double").alias(c) for c, n in nulls.items()]).first()
+    sparse = [c for c in nulls if share[c] is not None and share[c] > tickets.SPARSE_THRESHOLD]
+    if sparse:
+        raise ValueError(f"columns dropped by cleaning as over {tickets.SPARSE_THRESHOLD:.0%} null: {sparse}")
+    filled = fill_defaults(counts, {k: v for k, v in tickets.CLEANING_DEFAULTS.items() if k in keys})
+    return filled.groupBy(*keys).agg(F.sum("tickets").alias("tickets"), F.sum("values").alias("values"))
+
+
 # DuckDB text of the merged tickets over views named like the extracts. The
 # flag columns fy2017 lacks are left out, as the merge keeps shared columns.
 MERGED_TICKETS_SQL = """

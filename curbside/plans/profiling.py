@@ -13,7 +13,7 @@ from curbside.operators.profiling import null_counts as null_counts_of
 from curbside.operators.profiling import null_fractions as null_fractions_of
 from curbside.operators.profiling import table_shape as shape_of
 from curbside.plans import inputs
-from curbside.session import job_output
+from curbside.session import checkpointed, job_output
 from curbside.sources.csv import write_csv
 
 
@@ -54,7 +54,7 @@ def drop_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     The decision rows are also written as a CSV report.
     """
     parsed = inputs.parsed_tickets(spark, data_dir)
-    wide = null_fractions_row(parsed)
+    wide = checkpointed(null_fractions_row(parsed))
     report = wide.unpivot([], parsed.columns, "column_name", "null_fraction").withColumn(
         "dropped", F.coalesce(F.col("null_fraction") > tickets.SPARSE_THRESHOLD, F.lit(False))
     )

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from curbside import tickets
 from curbside.functions.text import fold_spacing_and_case
 from curbside.operators.counting import count_rows_by, share_within
-from curbside.operators.ranking import rank_top, top_k, top_k_per_group
+from curbside.operators.ranking import rank_top, top_counted, top_counted_per_group, top_k
 from curbside.plans import inputs
-from curbside.plans.cleaning import luxury_share_of, top_agencies_of, top_streets_of, top_violations_of
 
 
 def _merged_top(spark: SparkSession, data_dir: str, key: str, k: int = 10) -> DataFrame:
@@ -52,23 +51,24 @@ TOP_ISSUER_PRECINCTS_SQL = _MERGED_CTE.format(cols="issuer_precinct") + _top_sql
 TOP_BODY_TYPES_SQL = _MERGED_CTE.format(cols="vehicle_body_type") + _top_sql("vehicle_body_type", 10)
 
 
-def _cleaned(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
-    return inputs.cleaned_tickets(spark, data_dir, cols)[0]
+def _cleaned_top(spark: SparkSession, data_dir: str, key: str, k: int, name: str) -> DataFrame:
+    counts = inputs.cleaned_counts(spark, data_dir, key)
+    return top_counted(counts.select(key, F.col("tickets").alias(name)), key, k, name)
 
 
 def top_streets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten streets with the most fines after cleaning; ``'unknown'`` can rank."""
-    return top_streets_of(_cleaned(spark, data_dir, "street_name", tickets.TICKET_KEY))
+    return _cleaned_top(spark, data_dir, "street_name", 10, "num_fines")
 
 
 def top_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten violation descriptions with the most tickets after cleaning."""
-    return top_violations_of(_cleaned(spark, data_dir, "violation_description", tickets.TICKET_KEY))
+    return _cleaned_top(spark, data_dir, "violation_description", 10, "ticket_count")
 
 
 def top_agencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five issuing agencies with the most tickets after cleaning."""
-    return top_agencies_of(_cleaned(spark, data_dir, "issuing_agency", tickets.TICKET_KEY))
+    return _cleaned_top(spark, data_dir, "issuing_agency", 5, "ticket_count")
 
 
 def _filled_cte(fills: dict[str, str], keep: tuple[str, ...] = ()) -> str:
@@ -137,8 +137,8 @@ FROM p QUALIFY rank <= 20
 
 def top_streets_per_precinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every precinct (text, ``'unknown'`` for missing), its five streets with the most fines."""
-    cleaned = _cleaned(spark, data_dir, "violation_precinct", "street_name")
-    return top_k_per_group(cleaned, "violation_precinct", "street_name", 5, "tickets")
+    counts = inputs.cleaned_counts(spark, data_dir, "violation_precinct", "street_name")
+    return top_counted_per_group(counts, "violation_precinct", "street_name", 5, "tickets")
 
 
 TOP_STREETS_PER_PRECINCT_SQL = _filled_cte(
@@ -154,8 +154,8 @@ QUALIFY rank <= 5
 
 def top_violations_per_agency(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every issuing agency, its three most written violation codes."""
-    cleaned = _cleaned(spark, data_dir, "issuing_agency", "violation_code")
-    return top_k_per_group(cleaned, "issuing_agency", "violation_code", 3, "tickets")
+    counts = inputs.cleaned_counts(spark, data_dir, "issuing_agency", "violation_code")
+    return top_counted_per_group(counts, "issuing_agency", "violation_code", 3, "tickets")
 
 
 TOP_VIOLATIONS_PER_AGENCY_SQL = """
@@ -190,9 +190,8 @@ FROM merged GROUP BY 1, 2
 
 def tickets_by_registration_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned tickets per registration state and each state's share of all."""
-    cleaned = _cleaned(spark, data_dir, "registration_state")
-    counts = count_rows_by(cleaned, "registration_state", name="tickets")
-    return share_within(counts, "tickets", (), "share")
+    counts = inputs.cleaned_counts(spark, data_dir, "registration_state")
+    return share_within(counts.drop("values"), "tickets", (), "share")
 
 
 TICKETS_BY_REGISTRATION_STATE_SQL = _MERGED_CTE.format(cols="registration_state") + """
@@ -206,12 +205,19 @@ FROM cleaned GROUP BY 1
 """
 
 
-_LUXURY_COLUMNS = ("vehicle_make", "violation_post_code", "violation_precinct")
+def _luxury_share(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:
+    counts = inputs.cleaned_counts(spark, data_dir, "vehicle_make", *by, counted="violation_post_code")
+    luxury = F.when(F.col("vehicle_make").isin(*tickets.LUXURY_MAKES), F.col("values"))
+    posts = counts.groupBy(*by).agg(
+        F.coalesce(F.sum(luxury), F.lit(0)).cast("bigint").alias("luxury_post_codes"),
+        F.coalesce(F.sum("values"), F.lit(0)).cast("bigint").alias("all_post_codes"),
+    )
+    return posts.withColumn("luxury_share", F.try_divide("luxury_post_codes", "all_post_codes").cast("double"))
 
 
 def luxury_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of non-null post codes held by the five luxury makes, over cleaned tickets."""
-    return luxury_share_of(_cleaned(spark, data_dir, *_LUXURY_COLUMNS))
+    return _luxury_share(spark, data_dir)
 
 
 _LUXURY_CTE = _filled_cte(
@@ -231,7 +237,7 @@ FROM cleaned
 
 def luxury_share_by_precinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """The luxury-make share of post codes per violation precinct (text, ``'unknown'`` for missing)."""
-    return luxury_share_of(_cleaned(spark, data_dir, *_LUXURY_COLUMNS), by=["violation_precinct"])
+    return _luxury_share(spark, data_dir, "violation_precinct")
 
 
 LUXURY_SHARE_BY_PRECINCT_SQL = _LUXURY_CTE + """

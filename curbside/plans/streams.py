@@ -8,7 +8,6 @@ different input gets its own state.
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,7 +27,7 @@ TAGGED_SCHEMA = tickets.all_extracts_schema(tagged=True)
 
 # Layout version of the streaming jobs' tables and checkpoints; a change of
 # layout starts new state instead of resuming an incompatible checkpoint.
-STATE_LAYOUT = "v3"
+STATE_LAYOUT = "v4"
 
 
 def state_dir(spark: SparkSession, job: str, data_dir: str, *parts: str) -> str:

@@ -56,7 +56,7 @@ def start_validation(
     available_now: bool = True,
     max_files_per_trigger: int | None = 1000,
 ) -> StreamingQuery:
-    """Check arriving rows against ``rules``; clean and quarantined rows go to separate partitions.
+    """Check arriving rows against ``rules``; clean and quarantined rows go to separate folders.
 
     Each row is written once, under ``status=clean`` or ``status=quarantine``
     and its extract; quarantined rows keep the list of rules they broke.

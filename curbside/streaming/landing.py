@@ -76,12 +76,16 @@ def read_conformed(
 
 
 def replace_batch(df: DataFrame, table_dir: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
-    """Write ``df`` as partition ``batch_id`` of ``table_dir``, replacing only that partition."""
+    """Write ``df`` as ``batch_id`` of ``table_dir``, replacing only that batch.
+
+    Folders follow ``partition_by`` first, so each of its values has a folder
+    of its own that holds all batches.
+    """
     (
         df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COLUMN, *partition_by)
+        .partitionBy(*partition_by, BATCH_COLUMN)
         .parquet(table_dir)
     )
 

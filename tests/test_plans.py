@@ -9,6 +9,7 @@ import pytest
 
 from curbside.operators.ranking import counts_by_each
 from curbside.plans import inputs, merging, profiling, rankings, revenue, sketches, time_patterns
+from curbside.session import checkpointed
 
 
 def plan_of(df) -> str:
@@ -69,3 +70,20 @@ def test_counts_by_each_scans_once_and_reads_the_checkpoint_after(spark, small_d
     assert plan.count("Expand") == 1 and plan.count("Scan parquet") == 2
     counted = counts_by_each(merged, keys)
     assert "Scan parquet" not in plan_of(counted["issuer_precinct"])
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        rankings.top_streets, rankings.top_violations, rankings.top_agencies, rankings.top_streets_per_precinct,
+        rankings.top_violations_per_agency, rankings.tickets_by_registration_state, rankings.luxury_share,
+        rankings.luxury_share_by_precinct,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_cleaned_counts_scan_each_extract_once(spark, odd_dir, monkeypatch, job):
+    counted = []
+    monkeypatch.setattr(inputs, "checkpointed", lambda df: counted.append(plan_of(df)) or checkpointed(df))
+    result = plan_of(job(spark, odd_dir))
+    assert [p.count("Scan parquet") for p in counted] == [2]
+    assert "Scan parquet" not in result
