@@ -5,14 +5,16 @@ from __future__ import annotations
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from curbside import tickets
 from curbside.operators.schema import conform, shared_fields
 from curbside.operators.versions import upsert_by_key, upsert_counts
-from curbside.plans import inputs, merging, quality
+from curbside.plans import inputs, merging, quality, regressors
 from curbside.session import job_output
 from curbside.sources.csv import read_csv
+from curbside.sources.models import load_pipeline
 from tests.sql_compare import duck, rows_of
 
 
@@ -67,7 +69,6 @@ def test_exploration_writes_rows_and_reports(spark, small_dir):
 
 def test_revenue_and_classify_writes_revenue_and_a_loadable_model(spark, small_dir):
     from curbside.plans import classifier
-    from curbside.sources.models import load_pipeline
 
     predictions = classifier.revenue_and_classify(spark, small_dir)
     revenue = read_csv(
@@ -84,7 +85,6 @@ def test_revenue_and_classify_writes_revenue_and_a_loadable_model(spark, small_d
 
 def test_ridge_job_saves_its_model_and_predictions(spark, small_dir):
     from curbside.ml.linear import LinearFit
-    from curbside.plans import regressors
 
     scored = regressors.predict_revenue_ridge(spark, small_dir)
     model = LinearFit.load(spark, job_output(spark, small_dir, "predict_revenue_ridge", "model"))
@@ -116,3 +116,16 @@ def test_reports_on_extracts_without_rows_hold_zeros(spark, small_dir, tmp_path)
     assert {r.failed_rows for r in failures} == {0}
     late = time_patterns.late_tickets_report(spark, empty).collect()
     assert sorted(tuple(r) for r in late) == [(name, 0, 0, 0, 0) for name in tickets.ALL_EXTRACTS]
+
+
+@pytest.mark.parametrize("kind", ["decision_tree", "boosted_trees", "random_forest"])
+def test_single_tree_jobs_save_and_beat_the_mean(spark, data_root, kind):
+    data_dir, job = f"{data_root}/sf0.01", f"{kind}_revenue"
+    rows = getattr(regressors, job)(spark, data_dir).collect()
+    actual = [r[regressors.REVENUE] for r in rows]
+    mean = sum(actual) / len(actual)
+    assert sum((r.prediction - r[regressors.REVENUE]) ** 2 for r in rows) <= sum((a - mean) ** 2 for a in actual)
+    model = load_pipeline(job_output(spark, data_dir, job, kind, "model"))
+    assert model.stages
+    written = spark.read.option("header", True).csv(job_output(spark, data_dir, job, kind, "predictions"))
+    assert written.count() == len(rows)
