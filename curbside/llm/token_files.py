@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -35,6 +36,8 @@ REMEMBERED_WORDS = 500_000
 SLICE_BYTES = 4_000_000
 # First character behind the Latin letters that lower-casing changes one by one.
 LATIN_END = 0x250
+# The one Latin letter that becomes two characters in lower case.
+DOTTED_I = "\u0130"
 
 
 def code_lengths(counts: np.ndarray, longest: int = LONGEST_CODE) -> np.ndarray:
@@ -122,6 +125,8 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
+        # Two bytes hold the ids of most vocabularies and halve what is written and shuffled.
+        self.id_type = np.dtype(np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
         self.known: dict[str, bytes] = {}
         as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.letters = {c: as_bytes(chr(c))[0][0] for c in range(0xC0, LATIN_END) if chr(c).isalpha()}
@@ -129,21 +134,26 @@ class WordTokenizer:
 
     def long_way(self, words: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [np.array(x.ids, np.uint32).tobytes() for x in found]
+        return [array(self.id_type.char, x.ids).tobytes() for x in found]
 
-    def letters_only(self, word: str) -> bytes:
-        pieces = self.model.tokenize(word.lower().translate(self.letters))
-        return np.array([x.id for x in pieces], np.uint32).tobytes()
+    def letters_only(self, words: list[str]) -> Iterator[bytes]:
+        # Latin letters change one by one, so all words are lower-cased at once.
+        for word in " ".join(words).lower().translate(self.letters).split(" "):
+            yield array(self.id_type.char, [x.id for x in self.model.tokenize(word)]).tobytes()
 
     def learn(self, words: set[str]) -> None:
-        rest = []
+        plain, bodies, marks, rest = [], [], [], []
         for word in words:
             mark = self.marks.get(word[-1:], b"")
             body = word[:-1] if mark else word
-            if body.isalpha() and max(body) < chr(LATIN_END):
-                self.known[word] = (self.known.get(body) or self.letters_only(body)) + mark
+            if body.isalpha() and max(body) < chr(LATIN_END) and DOTTED_I not in body:
+                plain.append(word)
+                bodies.append(body)
+                marks.append(mark)
             else:
                 rest.append(word)
+        if plain:
+            self.known.update(zip(plain, map(bytes.__add__, self.letters_only(bodies), marks), strict=True))
         self.known.update(zip(rest, self.long_way(rest), strict=True))
 
     def ids(self, texts: list[str]) -> list[np.ndarray]:
@@ -151,7 +161,7 @@ class WordTokenizer:
             self.known.clear()
         words = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
         self.learn(set().union(*words).difference(self.known))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, text)), np.uint32) for text in words]
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, text)), self.id_type) for text in words]
 
 
 @lru_cache(maxsize=2)
@@ -174,44 +184,44 @@ def _slices(texts: list[str]) -> Iterator[list[str]]:
 
 
 def tokenized(docs: DataFrame, definition: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(``doc_id``, ``ids``): each text's ids and the end id, as 32-bit integers."""
+    """(``doc_id``, ``ids``): each text's ids and the end id, in the tokenizer's ``id_type``."""
     shared = docs.sparkSession.sparkContext.broadcast(definition)
-    end = np.array([END_ID], np.uint32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = [
-                np.append(x, end).tobytes()
-                for part in _slices(batch.column(1).to_pylist())
-                for x in word_tokenizer(shared.value).ids(part)
-            ]
+            tokenizer = word_tokenizer(shared.value)
+            end = np.array([END_ID], tokenizer.id_type).tobytes()
+            ids = [x.tobytes() + end for part in _slices(batch.column(1).to_pylist()) for x in tokenizer.ids(part)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     return rows.mapInArrow(run, "doc_id long, ids binary")
 
 
-def _id_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _id_counts(id_type: np.dtype):
     """How often each id occurs in a task's documents."""
-    totals = np.zeros(0, np.int64)
-    for batch in batches:
-        for ids in batch.column(0):
-            counts = np.bincount(np.frombuffer(ids.as_py(), np.uint32))
-            if len(counts) > len(totals):
-                totals = np.concatenate([totals, np.zeros(len(counts) - len(totals), np.int64)])
-            totals[: len(counts)] += counts
-    ids = np.flatnonzero(totals)
-    yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(totals[ids], pa.int64())], names=["id", "n"])
-
-
-def write_token_files(tokens: DataFrame, path: str) -> None:
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(0, np.int64)
+        for batch in batches:
+            counts = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), id_type), minlength=len(totals))
+            counts[: len(totals)] += totals
+            totals = counts
+        ids = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(totals[ids], pa.int64())], names=["id", "n"])
+
+    return count
+
+
+def write_token_files(tokens: DataFrame, path: str, id_type: np.dtype) -> None:
     """Writes (``doc_id``, ``ids``) rows as Huffman-coded token files at ``path``.
 
-    ``tokens`` is read three times, so it should be a written table. The
-    codebook has one entry per id in use, at most the size of the vocabulary.
+    ``ids`` holds integers of ``id_type``. ``tokens`` is read three times, so
+    it should be a written table. The codebook has one entry per id in use, at
+    most the size of the vocabulary.
     """
     spark = tokens.sparkSession
-    counts = tokens.select("ids").mapInArrow(_id_counts, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    counts = tokens.select("ids").mapInArrow(_id_counts(id_type), "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     ids = counts["id"].to_numpy(np.int64)
     lengths = code_lengths(counts["n"].to_numpy(np.int64)) if len(ids) else ids
     spark.createDataFrame([(int(i), int(n)) for i, n in zip(ids, lengths, strict=True)], "id long, bits int").coalesce(1).write.parquet(
@@ -223,7 +233,7 @@ def write_token_files(tokens: DataFrame, path: str) -> None:
         book, before = None, 0
         for batch in batches:
             book = book or Codebook(*shared.value)
-            rows = [np.frombuffer(x.as_py(), np.uint32) for x in batch.column("ids")]
+            rows = [np.frombuffer(x.as_py(), id_type) for x in batch.column("ids")]
             sizes = np.array([len(x) for x in rows], np.int64)
             bits, blocks = zip(*map(book.encode, rows), strict=True) if rows else ((), ())
             yield pa.RecordBatch.from_arrays(
@@ -293,7 +303,8 @@ def token_digests(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     path = f"{checkpoint_root(spark)}/llm-token-files-{uuid.uuid4().hex}"
-    write_token_files(stored(tokenized(docs, tokenizer_definition(spark)), "tokens"), path)
+    definition = tokenizer_definition(spark)
+    write_token_files(stored(tokenized(docs, definition), "tokens"), path, word_tokenizer(definition).id_type)
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
