@@ -18,7 +18,7 @@ from curbside.functions.dates import strict_us_date
 from curbside.operators.validation import BROKEN, QUARANTINE, STATUS, rule_failures
 from curbside.plans.quality import ticket_rules
 from curbside.session import job_output
-from curbside.streaming.jobs import start_daily_counts, start_merge, start_running_counts, start_validation
+from curbside.streaming.jobs import start_daily_counts, start_merge, start_running_counts, start_selection, start_validation
 from curbside.streaming.landing import read_batches
 
 ALL_SCHEMA = tickets.all_extracts_schema()
@@ -139,17 +139,26 @@ def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 LATENESS = "30 days"
 
 
+def with_period_end(rows: DataFrame) -> DataFrame:
+    """Streamed ticket rows with a readable date: ``date`` and ``period_end`` of their extract added."""
+    extract = F.regexp_extract(F.col("_metadata.file_path"), tickets.EXTRACT_NAME_PATTERN, 1)
+    # An extract named fyNNNN ends on 30 June of that year.
+    period_end = F.try_to_date(F.concat(F.regexp_extract(extract, "([0-9]{4})$", 1), F.lit("-06-30")), "yyyy-MM-dd")
+    return rows.withColumns({"date": strict_us_date("issue_date"), "period_end": period_end}).where("date is not null")
+
+
 def plausible_event_time(rows: DataFrame) -> DataFrame:
     """``event_time`` of streamed ticket rows: the strictly parsed issue date.
 
     Rows without a readable date, or dated after the end of their
     extract's fiscal year, are left out (see :func:`stream_daily_counts_watermark`).
     """
-    extract = F.regexp_extract(F.col("_metadata.file_path"), tickets.EXTRACT_NAME_PATTERN, 1)
-    # An extract named fyNNNN ends on 30 June of that year.
-    period_end = F.try_to_date(F.concat(F.regexp_extract(extract, "([0-9]{4})$", 1), F.lit("-06-30")), "yyyy-MM-dd")
-    date = strict_us_date("issue_date")
-    return rows.where(date.isNotNull() & (date <= period_end)).select(day_start(date).alias("event_time"))
+    return with_period_end(rows).where("date <= period_end").select(day_start(F.col("date")).alias("event_time"))
+
+
+def implausible_dates(rows: DataFrame) -> DataFrame:
+    """The rows that :func:`plausible_event_time` leaves out for a date after their fiscal year."""
+    return with_period_end(rows).where("date > period_end").select("summons_number", "issue_date", "period_end")
 
 
 def day_start(date: Column) -> Column:
@@ -162,8 +171,8 @@ def stream_daily_counts_watermark(spark: SparkSession, data_dir: str) -> DataFra
 
     Unparseable dates carry no event time and are left out. Dates after the
     end of their extract's fiscal year are typos (some lie decades ahead);
-    they are left out too, as a single one would otherwise move the
-    watermark past every real day and close them all. Rows dated before a
+    they go to the table of :func:`stream_dates_set_aside`, as a single one would otherwise move the watermark past every real day and
+    close them all. Rows dated before a
     day that has closed arrive too late and are dropped, which is the
     point of the allowance. All files waiting at a start are one batch, so
     their order doesn't matter; part files of one extract must land together
@@ -183,4 +192,26 @@ def stream_daily_counts_watermark(spark: SparkSession, data_dir: str) -> DataFra
             state_dir(spark, job, data_dir, "checkpoint"),
         )
     )
+    stream_dates_set_aside(spark, data_dir)
     return spark.read.schema("issue_day date, tickets bigint").parquet(result)
+
+
+def stream_dates_set_aside(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets dated after the end of their extract's fiscal year, kept to be corrected.
+
+    These are the rows :func:`stream_daily_counts_watermark` doesn't count.
+    """
+    job = "stream_dates_set_aside"
+    result = state_dir(spark, job, data_dir, "tickets")
+    _run(
+        start_selection(
+            spark,
+            data_dir,
+            tickets.ALL_EXTRACTS_GLOB,
+            "summons_number bigint, issue_date string",
+            implausible_dates,
+            result,
+            state_dir(spark, job, data_dir, "checkpoint"),
+        )
+    )
+    return spark.read.schema("summons_number bigint, issue_date string, period_end date").parquet(result)

@@ -132,3 +132,20 @@ def start_daily_counts(
     out = daily.select(F.date_from_unix_date(day_number).alias("issue_day"), "tickets")
     writer = out.writeStream.outputMode("append").format("parquet").option("path", result_dir)
     return _start(writer, checkpoint_dir, available_now)
+
+
+def start_selection(
+    spark: SparkSession,
+    source_dir: str,
+    glob: str,
+    schema: str,
+    select: Callable[[DataFrame], DataFrame],
+    result_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = 1000,
+) -> StreamingQuery:
+    """Append the rows that ``select`` takes from each arriving file to ``result_dir``, exactly once."""
+    rows = file_reader(spark, glob, max_files_per_trigger).schema(schema).parquet(source_dir)
+    writer = select(rows).writeStream.outputMode("append").format("parquet").option("path", result_dir)
+    return _start(writer, checkpoint_dir, available_now)

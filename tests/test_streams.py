@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from curbside import tickets
 from curbside.plans import merging, revenue, time_patterns
 from curbside.plans.quality import ticket_rules
-from curbside.plans.streams import ALL_SCHEMA, TAGGED_SCHEMA, stream_daily_counts_watermark
+from curbside.plans.streams import ALL_SCHEMA, TAGGED_SCHEMA, stream_daily_counts_watermark, stream_dates_set_aside
 from curbside.streaming.jobs import start_merge, start_running_counts, start_validation
 from curbside.streaming.landing import read_batches
 from tests.sql_compare import assert_matches, duck, rows_of
@@ -226,3 +226,18 @@ def test_daily_counts_of_a_backlog_keep_every_year(spark, odd_dir, tmp_path):
             want[r.d] = want.get(r.d, 0) + r["count"]
     want[dt.date(2017, 9, 1)] = 3
     assert got == want
+
+
+def test_tickets_dated_after_their_year_are_kept_apart(spark, odd_dir):
+    from curbside.functions.dates import strict_us_date
+
+    want = []
+    for name in tickets.ALL_EXTRACTS:
+        last = tickets.fiscal_year(name)[1]
+        rows = spark.read.parquet(f"{odd_dir}/summons_{name}.parquet")
+        late = rows.where(strict_us_date("issue_date") > F.lit(last))
+        want += [(r.summons_number, r.issue_date, last) for r in late.collect()]
+    for _ in range(2):  # a second run finds nothing new
+        got = [tuple(r) for r in stream_dates_set_aside(spark, odd_dir).collect()]
+        assert sorted(got, key=str) == sorted(want, key=str)
+    assert want
