@@ -16,6 +16,7 @@ import uuid
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +37,6 @@ REMEMBERED_WORDS = 500_000
 SLICE_BYTES = 4_000_000
 # First character behind the Latin letters that lower-casing changes one by one.
 LATIN_END = 0x250
-# The one Latin letter that becomes two characters in lower case.
-DOTTED_I = "\u0130"
 
 
 def code_lengths(counts: np.ndarray, longest: int = LONGEST_CODE) -> np.ndarray:
@@ -129,7 +128,9 @@ class WordTokenizer:
         self.id_type = np.dtype(np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
         self.known: dict[str, bytes] = {}
         as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        self.letters = {c: as_bytes(chr(c))[0][0] for c in range(0xC0, LATIN_END) if chr(c).isalpha()}
+        self.letters = {c: as_bytes(chr(c))[0][0] for c in range(0x80, LATIN_END) if chr(c).isalpha()}
+        # Some capitals become two characters, or a letter beyond the Latin ones, in lower case.
+        self.direct = {*ascii_letters, *(chr(c) for c in self.letters if self.letters.keys() >= {*map(ord, chr(c).lower())})}
         self.marks = {mark: self.long_way([mark])[0] for mark in ".,"}
 
     def long_way(self, words: list[str]) -> list[bytes]:
@@ -146,7 +147,7 @@ class WordTokenizer:
         for word in words:
             mark = self.marks.get(word[-1:], b"")
             body = word[:-1] if mark else word
-            if body.isalpha() and max(body) < chr(LATIN_END) and DOTTED_I not in body:
+            if body and self.direct.issuperset(body):
                 plain.append(word)
                 bodies.append(body)
                 marks.append(mark)

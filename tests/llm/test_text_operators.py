@@ -244,6 +244,17 @@ def test_token_files_round_trip(spark, odd_docs, no_docs):
     assert token_files.token_digests(no_docs).count() == 0
 
 
+def test_words_of_any_latin_letter_have_the_ids_of_the_tokenizer():
+    folder = os.environ.get(token_files.TOKENIZER_VARIABLE)
+    if not folder:
+        pytest.skip(f"{token_files.TOKENIZER_VARIABLE} names no tokenizer folder")
+    with open(f"{folder}/{token_files.TOKENIZER_FILE}", encoding="utf-8") as file:
+        words = token_files.WordTokenizer(file.read())
+    texts = [text for c in map(chr, range(0x80, 0x250)) for text in (c, f"n{c}", f"{c}n.", f"a N{c}{c}a, b")]
+    want = [words.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [x.tolist() for x in words.ids(texts)] == want
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, small_dir):
     import corpus_pipeline
 
