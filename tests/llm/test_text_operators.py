@@ -198,6 +198,14 @@ def test_personal_data_and_words_that_reveal_it(spark, no_docs):
     assert personal_data.personal_spans(no_docs).count() == 0
 
 
+def test_long_runs_of_digits_and_dots_are_read_whole(spark):
+    # Made-up texts.
+    texts = ["7" * 100_000 + " 10.0.0.1", "me@example" + ".a" * 50_000 + " 10.0.0.2", "1.2.3.4.5.6.7.8.9"]
+    found = personal_data.personal_spans(spark.createDataFrame(rows_with(texts), SCHEMA)).collect()
+    spans = {r.doc_id: [(s.kind, s.start, s.stop) for s in r.spans] for r in found}
+    assert spans == {0: [("ip", 100_001, 100_009)], 1: [("email", 0, 100_010), ("ip", 100_011, 100_019)], 2: [("ip", 0, 7), ("ip", 8, 15)]}
+
+
 def test_licence_texts_match_whatever_their_spelling(spark, no_docs):
     mit = next(text for _, text in licences.KNOWN_LICENCES if text.startswith("Permission is hereby"))
     texts = ["Copyright (c) 2020 Made Up Name\n\n" + mit.upper(), "News.\nReleased under the MIT licence!\nMore.", mit + " but not quite", None, ""]
