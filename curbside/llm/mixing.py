@@ -12,7 +12,7 @@ from collections import defaultdict
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.llm.tables import read_table, stored
@@ -111,7 +111,51 @@ def _fill(rows: pd.DataFrame) -> pd.DataFrame:
         out = int(gains.argmax())
         taken[drawn[out]], taken[spare[best[out]]] = False, True
         left -= int(gains[out])
-    return rows.assign(copies=rows["copies"] + taken.astype(int))[["doc_id", "size", "source_key", "copies"]]
+    extra = taken.astype(int)
+    return rows.assign(copies=rows["copies"] + extra, extra=extra)[["doc_id", "size", "source_key", "copies", "extra"]]
+
+
+def _drawn_buckets(placed: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """Which buckets of each set are taken whole, and those fitted document by document.
+
+    Buckets are taken in order as long as they fit. The documents of one that
+    doesn't fit are fitted singly, and what room they leave goes to the buckets
+    behind, so one very long document cannot keep a set short of its quota.
+    Returns (``set``, ``bucket``, ``taken``), where ``taken`` is 1 for whole
+    buckets and -1 for fitted ones, and the rows of the fitted ones.
+    """
+    spark = placed.sparkSession
+    buckets = (
+        placed.where("size > 0 and rest > 0").groupBy("set", "bucket")
+        .agg(F.sum("size").alias("words"), F.min("size").alias("least"), F.first("rest").alias("rest")).toPandas()
+    )
+    waiting, room = {}, {}
+    for key, rows in buckets.sort_values("bucket").groupby("set"):
+        waiting[key] = iter([*zip(rows["bucket"].tolist(), rows["words"].tolist(), rows["least"].tolist(), strict=True)])
+        room[key] = int(rows["rest"].iloc[0])
+    taken, fitted = [], []
+    while True:
+        edges = []
+        for key, behind in waiting.items():
+            for bucket, words, least in behind if room[key] else ():
+                if words <= room[key]:
+                    taken.append((key, bucket, 1))
+                    room[key] -= words
+                elif least <= room[key]:
+                    edges.append((key, bucket, room[key]))
+                    break
+        if not edges:
+            return spark.createDataFrame(taken, "set string, bucket long, taken int"), fitted
+        taken += [(key, bucket, -1) for key, bucket, _ in edges]
+        edge = F.broadcast(spark.createDataFrame(edges, "set string, bucket long, room long"))
+        rows = placed.join(edge, ["set", "bucket"])
+        filled = stored(
+            rows.groupBy("set").applyInPandas(_fill, "doc_id long, size long, source_key array<string>, copies int, extra int"), "fitted"
+        )
+        used = filled.groupBy(F.to_json("source_key").alias("set")).agg(F.sum(F.col("size") * F.col("extra")).alias("words"))
+        for row in used.collect():
+            room[row["set"]] -= row["words"]
+        fitted.append(filled.drop("extra"))
 
 
 def mixed_sources(
@@ -173,25 +217,15 @@ def mixed_sources(
     placed = rows.withColumn("set", name).join(quotas, "set").withColumn(
         "bucket", F.floor(F.col("draw") * F.col("buckets") / F.lit(float(1 << 40)))
     )
-    # Whole buckets are taken as long as they fit; documents of the next one are fitted singly.
-    upto = Window.partitionBy("set").orderBy("bucket")
-    edges = (
-        placed.groupBy("set", "bucket").agg(F.sum("size").alias("words"), F.first("rest").alias("rest"))
-        .withColumn("room", F.col("rest") - F.sum("words").over(upto) + F.col("words"))
-        .select("set", "bucket", "room", (F.col("words") <= F.col("room")).alias("whole"))
-    )
-    decided = placed.join(edges, ["set", "bucket"])
-    edge = ~F.col("whole") & (F.col("room") > 0)
-    plain = decided.where(~edge).select(
-        "doc_id", "size", "source_key", (F.col("copies") + F.col("whole").cast("int")).alias("copies"), "set"
-    )
-    fitted = (
-        decided.where(edge).groupBy("set")
-        .applyInPandas(_fill, "doc_id long, size long, source_key array<string>, copies int")
-        .withColumn("set", name)
+    whole, fitted = _drawn_buckets(placed)
+    decided = placed.join(F.broadcast(whole), ["set", "bucket"], "left")
+    plain = decided.where(F.coalesce("taken", F.lit(0)) >= 0).select(
+        "doc_id", "size", "source_key", (F.col("copies") + F.coalesce("taken", F.lit(0))).alias("copies"), "set"
     )
+    for part in fitted:
+        plain = plain.unionByName(part.withColumn("set", name))
     return (
-        plain.unionByName(fitted)
+        plain
         .withColumn("copies", F.when(F.col("size") > 0, F.col("copies")).otherwise(0))
         .join(quotas.select("set", "source_sizes", "targets"), "set")
         .drop("set")

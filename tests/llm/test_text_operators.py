@@ -99,6 +99,16 @@ def test_mix_meets_targets_and_repeats_nothing_too_often(spark, odd_docs, no_doc
     assert mixing.mixed_sources(mixing.single_source(no_docs)).count() == 0
 
 
+def test_one_very_long_document_leaves_no_source_short(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BUCKET_DOCUMENTS", 20)
+    texts = [("w " * (5000 if i == 7 else 100 + i % 50), "ab"[i % 2]) for i in range(240)]
+    docs = spark.createDataFrame([(i, text, [source]) for i, (text, source) in enumerate(texts)], "doc_id long, text string, sources array<string>")
+    mix = mixing.mixed_sources(docs, seed=1).toPandas()
+    for _, rows in mix.groupby(mix["source_key"].str[0]):
+        target = rows["targets"].iloc[0][0]
+        assert abs((rows["size"] * rows["copies"]).sum() - target) < 0.01 * target
+
+
 def test_flow_routes_shared_documents_to_the_source_in_need():
     assert mixing.source_targets({"a": 10, "b": 1000}) == {"a": 30.0, "b": 980.0}
     given = mixing.route([(("a",), 100), (("a", "b"), 100), (("b",), 10)], {"a": 100, "b": 110})
