@@ -64,8 +64,6 @@ class Predictor:
 
     def learn(self, words: set[str]) -> None:
         """Scores new words: by their own frequencies, or else by their n-grams."""
-        if len(self.places) + len(words) > REMEMBERED_WORDS:
-            self.places.clear()
         while len(self.places) + len(words) > len(self.table):
             self.table = np.concatenate([self.table, np.zeros_like(self.table)])
         unseen, rows, sizes = [], [], []
@@ -90,10 +88,12 @@ class Predictor:
         if not words or not self.languages:
             return UNKNOWN, 0.0
         distinct = set(words)
-        if new := distinct.difference(self.places):
+        new = distinct.difference(self.places)
+        if new and len(self.places) + len(new) > REMEMBERED_WORDS:
+            self.places.clear()
+            new = distinct
+        if new:
             self.learn(new)
-            if distinct.difference(self.places):  # the memory was cleared
-                self.learn(distinct.difference(self.places))
         total = self.table[np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))].sum(axis=0)
         odds = np.exp(total - total.max())
         best = int(total.argmax())

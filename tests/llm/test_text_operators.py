@@ -86,6 +86,15 @@ def test_languages_of_held_out_texts(spark, small_dir, odd_docs, no_docs):
     assert languages.fit_languages(no_docs).languages == []
 
 
+def test_texts_with_more_words_than_are_remembered(monkeypatch):
+    monkeypatch.setattr(languages, "REMEMBERED_WORDS", 3)
+    model = languages.LanguageModel(["en", "es"], {"the": np.array([-1.0, -5.0]), "el": np.array([-5.0, -1.0])})
+    predictor = languages.Predictor(model)
+    assert predictor.predict("the cat")[0] == "en"
+    assert predictor.predict("the el a b c d el") == languages.Predictor(model).predict("the el a b c d el")
+    assert predictor.predict("the cat")[0] == "en"
+
+
 def test_mix_meets_targets_and_repeats_nothing_too_often(spark, odd_docs, no_docs):
     docs = spark.createDataFrame(rows_with([prose(i, 5 + i % 40) for i in range(600)]), SCHEMA)
     mix = mixing.mixed_sources(mixing.single_source(docs)).collect()
