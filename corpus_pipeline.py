@@ -1,21 +1,34 @@
 """From raw documents to token files: five stages over a documents table.
 
 Each stage takes the documents its predecessor kept and returns those it
-keeps, with the same columns. The last one writes token files and returns what
+keeps, with the same columns. Documents without an id are told apart by their
+text. The last one writes token files and returns what
 they hold.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.llm import contamination, languages, mixing, near_duplicates, tables, token_files
 
 
+def document_key() -> Column:
+    """The id, or for a null one a number drawn from the text, beyond the usual ids."""
+    drawn = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+    return F.coalesce(F.col("doc_id").cast("long"), drawn)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without a recognisable language: no text, or no letter."""
+    """Drops documents without a recognisable language: no text, or no letter.
+
+    Without any labelled document no language is known, and every text with a
+    letter is kept.
+    """
     model = languages.fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     lang, score = tables.free_name(docs, "lang_found"), tables.free_name(docs, "lang_score")
     found = languages.with_language(docs, model, lang, score)
     return found.where(F.col(lang) != languages.UNKNOWN).drop(lang, score)
@@ -23,24 +36,29 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near duplicates."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi").dropDuplicates(["doc_id"])
+    key = tables.free_name(docs, "key")
+    keyed = docs.withColumn(key, document_key())
+    groups = near_duplicates.near_duplicate_groups(keyed, key)
+    kept = groups.where("doc_id = class_id").select(F.col("doc_id").alias(key)).distinct()
+    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).drop(key)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents of which benchmark passages fill a twentieth or more."""
     benchmark = tables.read_table(spark, sf_dir, "benchmark")
-    found = contamination.contamination(docs, benchmark)
-    return docs.join(found.where("contaminated").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    key = tables.free_name(docs, "key")
+    keyed = docs.withColumn(key, document_key())
+    found = contamination.contamination(keyed, benchmark, key).where("contaminated")
+    return keyed.join(found.select(F.col("doc_id").alias(key)).distinct(), key, "left_anti").select(*docs.columns)
 
 
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats or leaves out documents so that each source has its share of words."""
-    mix = mixing.mixed_sources(mixing.single_source(docs))
-    copies = tables.free_name(docs, "copies")
-    drawn = mix.where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias(copies))
-    repeated = docs.join(drawn, "doc_id").withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies))))
+    key, copies = tables.free_name(docs, "key"), tables.free_name(docs, "copies")
+    keyed = docs.withColumn(key, document_key())
+    mix = mixing.mixed_sources(mixing.single_source(keyed.withColumn("doc_id", F.col(key))))
+    drawn = mix.where("copies > 0").groupBy(F.col("doc_id").alias(key)).agg(F.max("copies").alias(copies))
+    repeated = keyed.join(drawn, key).withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies))))
     return repeated.select(*docs.columns)
 
 

@@ -291,3 +291,14 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, small_dir):
         assert kept.columns == docs.columns
         assert kept.select("doc_id").distinct().count() > 0.5 * docs.count()
     assert kept.where(F.col("text").isNull()).count() == 0
+
+
+def test_pipeline_keeps_documents_without_labels_or_ids(spark, small_dir):
+    import corpus_pipeline
+
+    texts = [prose(i, 60) for i in range(6)] + [prose(5, 60), None, "123 !!"]
+    rows = [(i if i < 3 else None, text, None, "a") for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, small_dir)
+    assert sorted(r.text for r in docs.collect()) == sorted(texts[:6])
