@@ -8,6 +8,11 @@ are known.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from importlib.resources import files
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +25,55 @@ SPELLINGS = {
     "copyright holder": "copyright owner", "organisation": "organization", "favour": "favor", "merchantibility": "merchantability",
     "v": "version", "ver": "version", "https": "http",
 }
-# Known licence texts and the notices that stand for them, by SPDX name.
+_GNU = {"GPL": ("GNU General Public License", "GNU GPL"), "LGPL": ("GNU Lesser General Public License", "GNU LGPL"),
+        "AGPL": ("GNU Affero General Public License", "GNU AGPL"), "GFDL": ("GNU Free Documentation License", "GNU FDL")}
+_CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+# What licences are called in notices, by SPDX name.
+LICENCE_NAMES = {
+    "MIT": ["MIT", "Expat"],
+    "ISC": ["ISC"],
+    "Apache-2.0": ["Apache 2.0", "Apache 2", "Apache License, Version 2.0", "Apache License 2.0", "Apache Software License, Version 2.0", "ALv2"],
+    "BSD-2-Clause": ["BSD 2-Clause", "2-Clause BSD", "Simplified BSD", "FreeBSD"],
+    "BSD-3-Clause": ["BSD 3-Clause", "3-Clause BSD", "New BSD", "Modified BSD", "Revised BSD"],
+    "MPL-1.1": ["MPL 1.1", "Mozilla Public License 1.1", "Mozilla Public License, version 1.1"],
+    "MPL-2.0": ["MPL 2.0", "Mozilla Public License 2.0", "Mozilla Public License, version 2.0"],
+    "CC0-1.0": ["CC0", "CC0 1.0", "CC0 1.0 Universal", "Creative Commons Zero", "Creative Commons CC0 1.0 Universal"],
+    **{
+        f"{short}-{number}": [
+            f"{name}{mark}{number[: size]}{later}"
+            for name, mark, size, later in product(
+                (short, *_GNU[short]), (" ", " v", "v", ", version "), (3, 1) if number.endswith(".0") else (3,),
+                ("", " only", " or later", " or any later version"),
+            )
+        ]
+        for short, numbers in {"GPL": ("1.0", "2.0", "3.0"), "LGPL": ("2.0", "2.1", "3.0"), "AGPL": ("3.0",), "GFDL": ("1.2", "1.3")}.items()
+        for number in numbers
+    },
+    **{
+        f"CC-{short}-{number}": [
+            f"CC {short} {number}", f"CC-{short} {number} International" if number == "4.0" else f"CC-{short} {number} Unported",
+            f"Creative Commons {name} {number}", f"Creative Commons {name} {number} {'International' if number == '4.0' else 'Unported'}",
+            f"Creative Commons {short} {number}",
+        ]
+        for (short, name), number in product(_CREATIVE_COMMONS.items(), ("3.0", "4.0"))
+    },
+}
+# "This work is licensed under the terms of the ...", and shorter.
+SUBJECTS = ["", *(f"this {x} is " for x in ("work", "software", "project", "program", "code", "file", "document", "text", "article", "content"))]
+VERBS = ("licensed", "released", "distributed", "available", "published")
+ARTICLES = ("", "the ", "a ", "the terms of the ")
+# Ends of the terms, behind which some texts explain their use, and the notices proposed there.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+PROPOSED_NOTICE = re.compile(
+    r"This (?:program|library) is free software.*?for more details\."
+    r"|Licensed under the Apache License.*?limitations under the License\."
+    r"|This Source Code Form is subject to.*?MPL/2\.0/\.",
+    re.DOTALL,
+)
+# Further texts and notices, by SPDX name.
 KNOWN_LICENCES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -29,6 +82,8 @@ KNOWN_LICENCES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License");'),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
 limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
@@ -60,9 +115,38 @@ def licence_digest(text: Column) -> Column:
     return F.when(F.length(F.trim(plain)) > 0, F.unhex(F.sha2(F.trim(plain), 256)))
 
 
+def _full_texts() -> Iterator[tuple[str, str]]:
+    """The shipped licence texts, with and without what stands around their terms."""
+    for file in files(__package__).joinpath("licence_texts").iterdir():
+        name, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        yield name, text
+        if END_OF_TERMS in text:
+            terms = text[: text.rindex(END_OF_TERMS)]
+            yield from ((name, terms), (name, terms + END_OF_TERMS))
+        if name.startswith("BSD"):  # its conditions are numbered or bulleted
+            yield name, re.sub(r"(?m)^ *[0-9]\.", "", text)
+        for notice in PROPOSED_NOTICE.findall(text):
+            yield name, notice
+
+
+def _notices(spark: SparkSession) -> DataFrame:
+    """One-line notices in the usual wordings: each opening with each name."""
+    openings = ["License: ", "SPDX-License-Identifier: ", *(f"{s}{verb} under {a}" for s, verb, a in product(SUBJECTS, VERBS, ARTICLES))]
+    called = {
+        (licence, name + end)
+        for licence, names in LICENCE_NAMES.items()
+        for name in (licence, *names)
+        for end in ("", " license")
+        if not end or "license" not in name.lower()
+    }
+    names = spark.createDataFrame(sorted(called), "licence string, name string")
+    starts = spark.createDataFrame([(x,) for x in openings], "opening string")
+    return names.crossJoin(F.broadcast(starts)).select("licence", F.concat("opening", "name").alias("text"))
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
     """(``licence``, ``text``) of the licences known without further tables."""
-    return spark.createDataFrame(KNOWN_LICENCES, "licence string, text string")
+    return spark.createDataFrame([*KNOWN_LICENCES, *_full_texts()], "licence string, text string").unionByName(_notices(spark))
 
 
 def licence_scan(

@@ -7,6 +7,7 @@ import os
 import re
 import zlib
 from collections import Counter
+from importlib.resources import files
 
 import numpy as np
 import pytest
@@ -233,6 +234,27 @@ def test_licence_texts_match_whatever_their_spelling(spark, no_docs):
     assert licences.licence_scan(no_docs, licences.known_licences(spark)).count() == 0
 
 
+def test_common_licences_are_known_by_text_and_notice(spark):
+    folder = files("curbside.llm") / "licence_texts"
+    names = sorted(file.name.removesuffix(".txt") for file in folder.iterdir())
+    texts = [(folder / f"{name}.txt").read_text(encoding="utf-8") for name in names]
+    lines = {
+        "This software is distributed under the terms of the GNU GPL v3 or later.": "GPL-3.0",
+        "# SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "Licensed under the Mozilla Public License, v. 2.0": "MPL-2.0",
+        "Available under the GNU Lesser General Public License, version 2.1": "LGPL-2.1",
+        "Licensed under the terms of a contract": "",
+    }
+    docs = spark.createDataFrame(rows_with([*texts, *(f"News.\n{line}" for line in lines)]), SCHEMA)
+    known = licences.known_licences(spark)
+    got = sorted((r.doc_id, r.licence, r.notices) for r in licences.licence_scan(docs, known).collect())
+    assert [x[1] for x in got[: len(names)]] == names
+    assert [x[2] for x in got[len(names) :]] == [*lines.values()]
+    clashes = known.groupBy(licences.licence_digest(F.col("text"))).agg(F.count_distinct("licence").alias("n")).where("n > 1")
+    assert clashes.count() == 0
+
+
 def test_article_text_without_page_furniture(spark):
     page = (
         "<html><head><title>T</title></head><body><nav>Menu</nav><div class='cookie-notice'>Accept</div><article><h1>A &amp; B</h1>"
