@@ -16,8 +16,12 @@ coefficients are exact rather than the end of an iteration.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,3 +100,15 @@ def fit_linear(train: DataFrame, feature: str, label: str, kind: str, reg: float
         slope = (1.0 if b > 0 else -1.0) * max(abs(b) - reg / sx, 0.0) if sx else 0.0
     intercept = my - slope * mx
     return LinearFit(kind, feature, label, float(reg), int(n), float(slope), float(intercept))
+
+
+def fit_least_squares(train: DataFrame, features: Sequence[str], label: str) -> PipelineModel:
+    """Least squares of ``label`` on several features, without an intercept.
+
+    ``train`` must be small, such as one row per group and month: it is read by
+    one task in a fixed order, so that every run gives the same coefficients.
+    """
+    rows = train.select(*features, F.col(label).cast("double").alias(label)).repartition(1)
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="error")
+    fit = LinearRegression(featuresCol="features", labelCol=label, fitIntercept=False, solver="normal")
+    return Pipeline(stages=[assembler, fit]).fit(rows.sortWithinPartitions(*features, label))

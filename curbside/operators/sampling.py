@@ -8,6 +8,11 @@ with no shuffle, and rows sharing a key are in or out together.
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,3 +47,39 @@ def keyed_split(
     bucket = key_bucket(ref(key), SPLIT, seed)
     cut = _cut(train_fraction)
     return df.where(bucket < cut), df.where(bucket >= cut)
+
+
+def redrawn_range(
+    sample: DataFrame, key: str, group: str, redraws: int = 1000, level: float = 0.95, seed: int = 42
+) -> DataFrame:
+    """Per ``group``: ``rows`` of the sample, and the range ``low`` to ``high`` they take when it is redrawn.
+
+    In a redraw each ``key`` comes up a Poisson number of times, once on average,
+    independently of the others and with all its rows. Keys with equally many rows
+    in a group needn't be drawn one by one: the sum of n such numbers is a
+    Poisson number with mean n. So the sample is counted once, and the draws, seeded by
+    the group's text, take the same time whatever its size. The range covers
+    ``level`` of the redraws and always holds ``rows`` itself.
+    """
+    per_key = sample.groupBy(ref(group), ref(key)).agg(F.count(F.lit(1)).alias("size"))
+    sizes = per_key.groupBy(ref(group), "size").agg(F.count(F.lit(1)).alias("keys"))
+    known = sizes.groupBy(ref(group)).agg(
+        F.sum(F.col("size") * F.col("keys")).alias("rows"), F.sort_array(F.collect_list(F.struct("size", "keys"))).alias("sizes")
+    )
+    tail = round(50 * (1 - level), 6)
+
+    @F.pandas_udf("low double, high double")
+    def drawn(columns: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for names, all_sizes in columns:
+            ends = []
+            for name, of_group in zip(names, all_sizes, strict=True):
+                draw = np.random.default_rng([seed, zlib.crc32(str(name).encode())])
+                totals = sum(s["size"] * draw.poisson(s["keys"], redraws) for s in of_group)
+                ends.append(np.percentile(totals, [tail, 100 - tail]))
+            yield pd.DataFrame(np.array(ends).reshape(-1, 2), columns=["low", "high"])
+
+    found = known.withColumn("range", drawn(ref(group).cast("string"), "sizes"))
+    rows = F.col("rows").cast("double")
+    return found.select(
+        ref(group), "rows", F.least("range.low", rows).alias("low"), F.greatest("range.high", rows).alias("high")
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from curbside.functions.dates import strict_us_date
 from curbside.operators.counting import count_rows_by
 from curbside.plans import inputs
 from curbside.plans.cleaning import STRICT_DATE_DUCKDB
+from curbside.session import checkpointed
 
 REPEAT_WINDOW_DAYS = 30
 
@@ -62,6 +64,55 @@ FROM g GROUP BY plate_id HAVING count(*) >= 2
 """
 
 
+LEAST_SUPPORT_PERCENT = 5
+LEAST_CONFIDENCE = 0.5
+
+
+def violation_code_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parking rules that the same plates break together, as rules with one consequent.
+
+    A plate is the set of its codes, so a placeholder plate with very many tickets
+    counts once and never gathers more than 99 codes. Rules hold for at
+    least 5% of all plates and for at least half of those with the antecedent.
+    """
+    rows = inputs.tagged_extracts(spark, data_dir, tickets.ALL_EXTRACTS, ["plate_id", "violation_code"])
+    rows = rows.where(F.col("plate_id").isNotNull() & F.col("violation_code").between(1, 99))
+    plates = checkpointed(
+        rows.groupBy("plate_id").agg(F.collect_set(F.col("violation_code").cast("bigint")).alias("items")).select("items")
+    )
+    n = plates.count()
+    schema = "antecedent array<bigint>, consequent bigint, plates bigint, confidence double, lift double"
+    if not n:
+        return spark.createDataFrame([], schema)
+    # Half a plate below the smallest allowed number, which rounding can't reach.
+    least = (-(-n * LEAST_SUPPORT_PERCENT // 100) - 0.5) / n
+    rules = FPGrowth(minSupport=least, minConfidence=LEAST_CONFIDENCE).fit(plates).associationRules
+    return rules.select(
+        F.sort_array("antecedent").alias("antecedent"),
+        F.col("consequent")[0].alias("consequent"),
+        F.round(F.col("support") * n).cast("bigint").alias("plates"),
+        "confidence",
+        "lift",
+    )
+
+
+VIOLATION_CODE_PAIRS_SQL = """
+WITH t AS (
+  SELECT plate_id, violation_code FROM summons_fy2015 UNION ALL
+  SELECT plate_id, violation_code FROM summons_fy2016 UNION ALL
+  SELECT plate_id, violation_code FROM summons_fy2017
+), p AS (SELECT DISTINCT plate_id, CAST(violation_code AS BIGINT) AS c FROM t
+         WHERE plate_id IS NOT NULL AND violation_code BETWEEN 1 AND 99),
+n AS (SELECT count(DISTINCT plate_id) AS n FROM p),
+one AS (SELECT c, count(*) AS k FROM p GROUP BY c),
+two AS (SELECT a.c AS a, b.c AS b, count(*) AS k FROM p a JOIN p b ON a.plate_id = b.plate_id AND a.c <> b.c GROUP BY 1, 2)
+SELECT [two.a] AS antecedent, two.b AS consequent, CAST(two.k AS BIGINT) AS plates,
+       two.k / x.k AS confidence, (two.k / x.k) / (y.k / n.n) AS lift
+FROM two JOIN one x ON x.c = two.a JOIN one y ON y.c = two.b CROSS JOIN n
+WHERE 20 * two.k >= n.n AND 2 * two.k >= x.k
+"""
+
+
 def fleet_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets of commercial plates per body type and rule, and each plate's total.
 

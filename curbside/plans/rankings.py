@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from curbside import tickets
 from curbside.functions.text import fold_spacing_and_case
 from curbside.operators.counting import count_rows_by, share_within
+from curbside.operators.linking import spelling_groups
 from curbside.operators.ranking import rank_top, top_counted, top_counted_per_group, top_k
 from curbside.plans import inputs
 
@@ -108,6 +109,14 @@ TOP_STREETS_NORMALIZED_SQL = (
 )
 
 
+def street_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every street key of the three extracts with the street it is a misspelled or shortened name of."""
+    rows = inputs.tagged_extracts(spark, data_dir, tickets.ALL_EXTRACTS, ["street_name"])
+    keys = rows.select(fold_spacing_and_case("street_name").alias("street_key")).where("street_key is not null")
+    counts = keys.groupBy("street_key").agg(F.count(F.lit(1)).alias("tickets"))
+    return spelling_groups(counts, "street_key", "tickets").withColumnRenamed("cluster_rows", "cluster_tickets")
+
+
 def top_plates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty plates with the most tickets over all three years, and in how many extracts."""
     rows = inputs.tagged_extracts(spark, data_dir, tickets.ALL_EXTRACTS, ["plate_id"]).where(

@@ -9,7 +9,7 @@ from curbside import tickets
 from curbside.operators.cleaning import fill_defaults
 from curbside.operators.counting import estimate_revenue
 from curbside.operators.ranking import ordered_index
-from curbside.operators.sampling import keyed_sample
+from curbside.operators.sampling import keyed_sample, redrawn_range
 from curbside.plans import inputs
 from curbside.session import job_output
 from curbside.sources.csv import read_csv, write_csv
@@ -161,6 +161,23 @@ FROM rev
 """
 
 
+SAMPLE_SCALE = 100  # tickets per sampled one
+
+
+def revenue_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per precinct estimated from the 1% sample, with the range that 95% of redrawn samples give."""
+    sample = keyed_sample(inputs.merged_tickets(spark, data_dir), tickets.TICKET_KEY, 1 / SAMPLE_SCALE, 42)
+    filled = fill_defaults(sample.select(PRECINCT, tickets.TICKET_KEY), {PRECINCT: "unknown"})
+    worth = SAMPLE_SCALE * tickets.FLAT_FINE
+    return redrawn_range(filled, tickets.TICKET_KEY, PRECINCT).select(
+        PRECINCT,
+        F.col("rows").alias("sampled_tickets"),
+        (F.col("rows") * worth).alias("estimated_revenue"),
+        (F.col("low") * worth).alias("revenue_low"),
+        (F.col("high") * worth).alias("revenue_high"),
+    )
+
+
 def sample_revenue_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per precinct estimated from the 1% keyed sample, scaled by 100."""
     sample = keyed_sample(inputs.merged_tickets(spark, data_dir), tickets.TICKET_KEY, 0.01, 42)

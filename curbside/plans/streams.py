@@ -16,10 +16,13 @@ from curbside import tickets
 from curbside.functions.clock import clock_hour
 from curbside.functions.dates import strict_us_date
 from curbside.operators.validation import BROKEN, QUARANTINE, STATUS, rule_failures
+from curbside.plans.cleaning import STRICT_DATE_DUCKDB
 from curbside.plans.quality import ticket_rules
+from curbside.plans.time_patterns import CLOCK_HOUR_DUCKDB
 from curbside.session import job_output
 from curbside.streaming.jobs import start_daily_counts, start_merge, start_running_counts, start_selection, start_validation
-from curbside.streaming.landing import read_batches
+from curbside.streaming.landing import file_reader, read_batches
+from curbside.streaming.sprees import sprees_so_far, start_sprees
 
 ALL_SCHEMA = tickets.all_extracts_schema()
 TAGGED_SCHEMA = tickets.all_extracts_schema(tagged=True)
@@ -27,7 +30,7 @@ TAGGED_SCHEMA = tickets.all_extracts_schema(tagged=True)
 
 # Layout version of the streaming jobs' tables and checkpoints; a change of
 # layout starts new state instead of resuming an incompatible checkpoint.
-STATE_LAYOUT = "v4"
+STATE_LAYOUT = "v5"
 
 
 def state_dir(spark: SparkSession, job: str, data_dir: str, *parts: str) -> str:
@@ -79,8 +82,11 @@ def stream_validate_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     schema = T.StructType([*ALL_SCHEMA.fields, T.StructField(BROKEN, T.ArrayType(T.StringType()))])
-    quarantined = read_batches(spark, checked, schema).where(F.col(STATUS) == QUARANTINE)
-    return rule_failures(quarantined, tickets.SOURCE_COLUMN, list(tickets.ALL_EXTRACTS), list(rules()))
+    rows = read_batches(spark, checked, schema)
+    # Extracts are folders of the table, so this reads no column.
+    seen = {r[0] for r in rows.select(tickets.SOURCE_COLUMN).distinct().collect()}
+    names = sorted(seen | set(tickets.ALL_EXTRACTS))
+    return rule_failures(rows.where(F.col(STATUS) == QUARANTINE), tickets.SOURCE_COLUMN, names, list(rules()))
 
 
 def _running(spark, data_dir, job, schema, derive, keys, finish, result_schema) -> DataFrame:
@@ -137,6 +143,56 @@ def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LATENESS = "30 days"
+SPREE_GAP = "4 hours"
+
+
+def ticket_moments(rows: DataFrame) -> DataFrame:
+    """Plate, time and number of streamed tickets with a readable time inside their extract's fiscal year."""
+    minute = F.when(F.col("violation_time").substr(3, 1) < "6", F.col("violation_time").substr(3, 2).try_cast("int"))
+    seconds = clock_hour("violation_time") * 3600 + minute * 60
+    in_year = F.col("date").between(F.date_add(F.add_months("period_end", -12), 1), F.col("period_end"))
+    dated = with_period_end(rows).where(in_year & F.col("plate_id").isNotNull() & seconds.isNotNull())
+    moment = F.timestamp_seconds(F.unix_date("date").cast("bigint") * 86400 + seconds)
+    return dated.select("plate_id", moment.alias("event_time"), F.col("summons_number").alias("event_id"))
+
+
+def stream_plate_sprees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of tickets on one plate, each at most four hours after the one before, as extracts stream in.
+
+    Extracts should arrive whole and in the order of their years. Rows that come more than a
+    day behind the newest ticket still count, but can't lengthen a burst already finished.
+    """
+    job = "stream_plate_sprees"
+    finished, still_open = (state_dir(spark, job, data_dir, part) for part in ("finished", "open"))
+    schema = "summons_number bigint, plate_id string, issue_date string, violation_time string"
+    rows = file_reader(spark, tickets.ALL_EXTRACTS_GLOB, None).schema(schema).parquet(data_dir)
+    _run(start_sprees(
+        ticket_moments(rows), "plate_id", SPREE_GAP, "1 day", finished, still_open,
+        state_dir(spark, job, data_dir, "checkpoint"),
+    ))
+    return sprees_so_far(spark, "plate_id string", finished, still_open).withColumnsRenamed(
+        {"first_event": "first_ticket", "last_event": "last_ticket", "events": "tickets"}
+    )
+
+
+PLATE_SPREES_SQL = f"""
+WITH t AS (
+  SELECT plate_id, summons_number, issue_date, violation_time, DATE '2014-07-01' AS s FROM summons_fy2015
+  UNION ALL SELECT plate_id, summons_number, issue_date, violation_time, DATE '2015-07-01' FROM summons_fy2016
+  UNION ALL SELECT plate_id, summons_number, issue_date, violation_time, DATE '2016-07-01' FROM summons_fy2017
+), d AS (
+  SELECT plate_id, summons_number, s, {STRICT_DATE_DUCKDB.format(c="issue_date")} AS d,
+         {CLOCK_HOUR_DUCKDB.format(c="violation_time")} AS h, TRY_CAST(substr(violation_time, 3, 2) AS INTEGER) AS m FROM t
+), e AS (
+  SELECT DISTINCT plate_id, summons_number, epoch(CAST(d AS TIMESTAMP)) + h * 3600 + m * 60 AS sec FROM d
+  WHERE plate_id IS NOT NULL AND d >= s AND d < s + INTERVAL 1 YEAR AND h IS NOT NULL AND m <= 59
+), g AS (SELECT *, sec - lag(sec) OVER (PARTITION BY plate_id ORDER BY sec, summons_number) <= 14400 AS near FROM e),
+n AS (SELECT *, sum(CASE WHEN near THEN 0 ELSE 1 END) OVER (PARTITION BY plate_id ORDER BY sec, summons_number) AS spree FROM g)
+SELECT plate_id, CAST(make_timestamp(CAST(min(sec) * 1000000 AS BIGINT)) AS TIMESTAMP) AS first_ticket,
+       CAST(make_timestamp(CAST(max(sec) * 1000000 AS BIGINT)) AS TIMESTAMP) AS last_ticket,
+       CAST(count(*) AS BIGINT) AS tickets
+FROM n GROUP BY plate_id, spree HAVING count(*) > 1
+"""
 
 
 def with_period_end(rows: DataFrame) -> DataFrame:
@@ -193,7 +249,7 @@ def stream_daily_counts_watermark(spark: SparkSession, data_dir: str) -> DataFra
         )
     )
     stream_dates_set_aside(spark, data_dir)
-    return spark.read.schema("issue_day date, tickets bigint").parquet(result)
+    return spark.read.schema("issue_date date, tickets bigint").parquet(result)
 
 
 def stream_dates_set_aside(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,17 +83,24 @@ def _fiscal_bounds(source: Column) -> tuple[Column, Column]:
     return start, end
 
 
-def _dated_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = inputs.tagged_extracts(spark, data_dir, tickets.ALL_EXTRACTS, ["issue_date"])
+def _dated_extracts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    rows = inputs.tagged_extracts(spark, data_dir, tickets.ALL_EXTRACTS, ["issue_date", *columns])
     start, end = _fiscal_bounds(F.col(tickets.SOURCE_COLUMN))
     return rows.select(
         tickets.SOURCE_COLUMN,
+        *columns,
         strict_us_date("issue_date").alias("date"),
         start.alias("period_start"),
         end.alias("period_end"),
     )
 
 
+def tickets_in_period(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """``columns`` and ``date`` of the tickets of all extracts dated inside their extract's fiscal year."""
+    dated = _dated_extracts(spark, data_dir, *columns)
+    return dated.where(F.col("date").between(F.col("period_start"), F.col("period_end"))).select(*columns, "date")
+
+
 def monthly_ticket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets per extract and issue month, flagging months outside the extract's fiscal year."""
     dated = _dated_extracts(spark, data_dir).withColumn("issue_month", F.trunc("date", "month"))

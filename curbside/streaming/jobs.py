@@ -129,7 +129,7 @@ def start_daily_counts(
     events = event_time(rows).withWatermark("event_time", lateness)
     daily = events.groupBy(F.window("event_time", "1 day").alias("day")).agg(F.count(F.lit(1)).alias("tickets"))
     day_number = F.floor(F.unix_seconds(F.col("day.start")) / 86400).cast("int")
-    out = daily.select(F.date_from_unix_date(day_number).alias("issue_day"), "tickets")
+    out = daily.select(F.date_from_unix_date(day_number).alias("issue_date"), "tickets")
     writer = out.writeStream.outputMode("append").format("parquet").option("path", result_dir)
     return _start(writer, checkpoint_dir, available_now)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 
@@ -12,9 +13,19 @@ from pyspark.sql import functions as F
 from curbside import tickets
 from curbside.plans import merging, revenue, time_patterns
 from curbside.plans.quality import ticket_rules
-from curbside.plans.streams import ALL_SCHEMA, TAGGED_SCHEMA, stream_daily_counts_watermark, stream_dates_set_aside
+from curbside.plans.streams import (
+    ALL_SCHEMA,
+    PLATE_SPREES_SQL,
+    TAGGED_SCHEMA,
+    stream_daily_counts_watermark,
+    stream_dates_set_aside,
+    stream_plate_sprees,
+    stream_validate_quarantine,
+    ticket_moments,
+)
 from curbside.streaming.jobs import start_merge, start_running_counts, start_validation
-from curbside.streaming.landing import read_batches
+from curbside.streaming.landing import file_reader, read_batches
+from curbside.streaming.sprees import sprees_so_far, start_sprees
 from tests.sql_compare import assert_matches, duck, rows_of
 
 
@@ -162,7 +173,7 @@ def test_daily_counts_match_a_plain_simulation_of_the_watermark(spark, odd_dir,
                 spark, landing, tickets.ALL_EXTRACTS_GLOB, plausible_event_time, LATENESS, result, checkpoint
             )
             q.awaitTermination()
-        got = {r.issue_day: r.tickets for r in spark.read.parquet(result).collect()}
+        got = {r.issue_date: r.tickets for r in spark.read.parquet(result).collect()}
     finally:
         spark.conf.set("spark.sql.session.timeZone", saved)
 
@@ -216,7 +227,7 @@ def test_daily_counts_of_a_backlog_keep_every_year(spark, odd_dir, tmp_path):
     shutil.copy(tmp_path / "new" / part, f"{landing}/summons_fy2018.parquet")
     for name in os.listdir(landing):
         os.utime(os.path.join(landing, name), (1_600_000_000, 1_600_000_000))
-    got = {r.issue_day: r.tickets for r in stream_daily_counts_watermark(spark, landing).collect()}
+    got = {r.issue_date: r.tickets for r in stream_daily_counts_watermark(spark, landing).collect()}
 
     want = {}
     for name in tickets.ALL_EXTRACTS:
@@ -241,3 +252,64 @@ def test_tickets_dated_after_their_year_are_kept_apart(spark, odd_dir):
         got = [tuple(r) for r in stream_dates_set_aside(spark, odd_dir).collect()]
         assert sorted(got, key=str) == sorted(want, key=str)
     assert want
+
+
+def test_failures_of_a_new_extract_are_counted(spark, odd_dir, tmp_path):
+    landing = str(tmp_path)
+    _arrive(odd_dir, landing, "fy2016")
+    shutil.copy(f"{odd_dir}/summons_fy2017.parquet", f"{landing}/summons_fy2018.parquet")
+    failed = {}
+    for row in stream_validate_quarantine(spark, landing).collect():
+        failed[row.source_extract] = failed.get(row.source_extract, 0) + row.failed_rows
+    assert set(failed) == {"fy2015", "fy2016", "fy2017", "fy2018"}
+    assert failed["fy2018"] > 0 and failed["fy2015"] == failed["fy2017"] == 0
+
+
+def _sprees(spark, landing, folder):
+    schema = "summons_number bigint, plate_id string, issue_date string, violation_time string"
+    rows = file_reader(spark, tickets.ALL_EXTRACTS_GLOB, None).schema(schema).parquet(landing)
+    query = start_sprees(ticket_moments(rows), "plate_id", "4 hours", "1 day", *(f"{folder}/{n}" for n in ("done", "open", "checkpoint")))
+    query.awaitTermination()
+    assert query.exception() is None
+    found = sprees_so_far(spark, "plate_id string", f"{folder}/done", f"{folder}/open")
+    return found.toDF("plate_id", "first_ticket", "last_ticket", "tickets")
+
+
+def test_sprees_equal_those_of_whole_tables_after_stops_and_replays(spark, odd_dir, tmp_path):
+    landing, folder = str(tmp_path / "landing"), str(tmp_path / "state")
+    os.makedirs(landing)
+    for name in tickets.ALL_EXTRACTS:
+        _arrive(odd_dir, landing, name)
+        _sprees(spark, landing, folder)
+        # The batch wrote its sprees but was not marked done, as after a crash.
+        last = max(int(f) for f in os.listdir(f"{folder}/checkpoint/commits") if f.isdigit())
+        for leftover in (str(last), f".{last}.crc"):
+            if os.path.exists(f"{folder}/checkpoint/commits/{leftover}"):
+                os.remove(f"{folder}/checkpoint/commits/{leftover}")
+        result = _sprees(spark, landing, folder)
+    assert result.count() > 10
+    assert_matches(result, duck(odd_dir), PLATE_SPREES_SQL)
+    # Only what tickets of the last day can still lengthen stays in the running state.
+    kept = spark.read.parquet(f"{folder}/open").where("batch_id = 2")
+    oldest, newest = kept.agg(F.min("last_event"), F.max("last_event")).first()
+    assert newest - oldest <= dt.timedelta(hours=28)
+
+
+def test_sprees_of_a_backlog(spark, small_dir):
+    assert_matches(stream_plate_sprees(spark, small_dir), duck(small_dir), PLATE_SPREES_SQL)
+
+
+def test_a_spree_across_two_extracts_is_one(spark, tmp_path):
+    landing, folder = str(tmp_path / "landing"), str(tmp_path / "state")
+    os.makedirs(landing)
+    # Tickets made up for this test: one burst over the turn of the fiscal year, and a pair too far apart.
+    rows = {
+        "fy2016": [(1, "A", "06/30/2016", "0930P"), (2, "A", "06/30/2016", "1130P"), (2, "A", "06/30/2016", "1130P"), (3, "B", "06/30/2016", "1000P")],
+        "fy2017": [(4, "A", "07/01/2016", "0330A"), (5, "B", "07/01/2016", "0201A"), (6, "C", "06/30/2016", "0201A"), (7, None, "07/01/2016", "0201A")],
+    }
+    for name, found in rows.items():
+        table = spark.createDataFrame(found, "summons_number long, plate_id string, issue_date string, violation_time string")
+        table.toPandas().to_parquet(f"{landing}/summons_{name}.parquet")
+        result = _sprees(spark, landing, folder)
+    (spree,) = result.collect()
+    assert (spree.plate_id, spree.tickets, str(spree.first_ticket), str(spree.last_ticket)) == ("A", 3, "2016-06-30 21:30:00", "2016-07-01 03:30:00")
