@@ -6,7 +6,7 @@ the same on every run and in every engine.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -98,7 +98,11 @@ def ordered_index(df: DataFrame, order: Sequence[Column], name: str = "index") -
 
 
 def counts_by_each(
-    df: DataFrame, keys: Sequence[str], count_name: str = "count", counted: str | None = None
+    df: DataFrame,
+    keys: Sequence[str],
+    count_name: str = "count",
+    counted: str | None = None,
+    also: Mapping[str, Column] | None = None,
 ) -> dict[str, DataFrame]:
     """Rows (or non-null ``counted`` values) per value of each key, from one aggregation.
 
@@ -106,15 +110,17 @@ def counts_by_each(
     map-side partial counts for each, and is checkpointed to the shared
     folder; the per-key tables are then read from that small result, so the
     input is scanned once however many keys are counted. Null is a group.
+    ``also`` names further aggregates to compute for every value.
     """
+    also = also or {}
     n = F.count(F.lit(1)) if counted is None else F.count(ref(counted))
     cols = [ref(k) for k in keys]
     sets = df.groupingSets([[c] for c in cols], *cols).agg(
-        n.alias(count_name), *[F.grouping(c).alias(f"__g{i}") for i, c in enumerate(cols)]
+        n.alias(count_name), *[column.alias(name) for name, column in also.items()], *[F.grouping(c).alias(f"__g{i}") for i, c in enumerate(cols)]
     )
     sets = checkpointed(sets)
     return {
-        key: sets.where(F.col(f"__g{i}") == 0).select(ref(key), count_name)
+        key: sets.where(F.col(f"__g{i}") == 0).select(ref(key), count_name, *also)
         for i, key in enumerate(keys)
     }
 

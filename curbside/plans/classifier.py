@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from curbside import tickets
 from curbside.functions.buckets import key_bucket
-from curbside.ml.classifier import CODE, fit_classifier, predict_codes, training_rows, with_features
+from curbside.ml.classifier import CODE, CodeClassifier, fit_classifier, predict_codes, training_rows, with_features
 from curbside.operators.cleaning import fill_defaults
 from curbside.operators.ranking import ordered_index
 from curbside.plans import inputs
 from curbside.plans.revenue import revenue_of
 from curbside.session import job_output
 from curbside.sources.csv import write_csv
-from curbside.sources.models import load_pipeline, save_model
 
 KEY = tickets.TICKET_KEY
 TRAIN_CUT = 8000
@@ -40,17 +39,15 @@ def revenue_and_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     filled, train, held_out = split_featured(spark, data_dir)
     write_csv(revenue_of(filled), job_output(spark, data_dir, "revenue_and_classify", "precinct_revenue"), "overwrite")
-    model = fit_classifier(train).model
-    path = save_model(model, job_output(spark, data_dir, "revenue_and_classify", "model"), overwrite=True)
-    reloaded = load_pipeline(path)
-    return predict_codes(reloaded, held_out)
+    path = fit_classifier(train).save(job_output(spark, data_dir, "revenue_and_classify", "model"), overwrite=True)
+    return predict_codes(CodeClassifier.load(spark, path), held_out)
 
 
 def classifier_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out rows, the majority-code share among them, and the classifier's accuracy."""
     _, train, held_out = split_featured(spark, data_dir)
     fitted = fit_classifier(train)
-    scored = predict_codes(fitted.model, held_out)
+    scored = predict_codes(fitted, held_out)
     majority = F.lit(fitted.majority_code())
     return scored.agg(
         F.count(F.lit(1)).alias("held_out_rows"),
@@ -62,9 +59,9 @@ def classifier_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame
 def classifier_model_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of the fitted and of the saved-then-reloaded classifier, side by side."""
     _, train, held_out = split_featured(spark, data_dir)
-    model = fit_classifier(train).model
-    path = save_model(model, job_output(spark, data_dir, "classifier_model_reload", "model"), overwrite=True)
-    reloaded = load_pipeline(path)
+    model = fit_classifier(train)
+    path = model.save(job_output(spark, data_dir, "classifier_model_reload", "model"), overwrite=True)
+    reloaded = CodeClassifier.load(spark, path)
     first = predict_codes(model, held_out, keep=held_out.columns).withColumnRenamed("prediction", "__first")
     both = predict_codes(reloaded, first, keep=[KEY, "__first"])
     return both.select(KEY, F.col("__first").alias("prediction"), F.col("prediction").alias("reloaded_prediction"))
@@ -97,8 +94,8 @@ def score_next_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     frames = inputs.extracts(spark, data_dir, ("fy2016", "fy2017"))
     featured = {n: with_features(fill_defaults(df, tickets.MODEL_INPUT_DEFAULTS)) for n, df in frames.items()}
-    model = fit_classifier(featured["fy2016"]).model
-    save_model(model, job_output(spark, data_dir, "score_next_year", "model"), overwrite=True)
+    model = fit_classifier(featured["fy2016"])
+    model.save(job_output(spark, data_dir, "score_next_year", "model"), overwrite=True)
     scores = predict_codes(model, featured["fy2017"])
     path = job_output(spark, data_dir, "score_next_year", "scores")
     scores.write.mode("overwrite").parquet(path)

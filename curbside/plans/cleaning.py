@@ -12,7 +12,7 @@ from curbside.functions.clock import clock_hour
 from curbside.functions.dates import calendar_parts, strict_us_date
 from curbside.operators.cleaning import complete_rows, fill_defaults, replace_values
 from curbside.operators.counting import segment_share
-from curbside.operators.ranking import top_k_each
+from curbside.operators.ranking import counts_by_each, top_counted
 from curbside.plans import inputs
 from curbside.session import job_output
 from curbside.sources.csv import write_csv
@@ -166,20 +166,33 @@ def luxury_share_of(cleaned: DataFrame, by=()) -> DataFrame:
     )
 
 
+def luxury_share_of_makes(makes: DataFrame) -> DataFrame:
+    """:func:`luxury_share_of` from a table of ``post_codes`` per make."""
+    luxury = F.when(F.col("vehicle_make").isin(*tickets.LUXURY_MAKES), F.col("post_codes"))
+    sums = makes.agg(
+        F.coalesce(F.sum(luxury), F.lit(0)).alias("luxury_post_codes"),
+        F.coalesce(F.sum("post_codes"), F.lit(0)).alias("all_post_codes"),
+    )
+    return sums.withColumn("luxury_share", F.try_divide("luxury_post_codes", "all_post_codes").cast("double"))
+
+
 def clean_and_report_all(spark: SparkSession, data_dir: str) -> CleanReport:
     """Clean the merged tickets and build the four reports; the reports are written as CSV.
 
-    The three rankings share one grouping-sets aggregate over the cleaned rows.
+    The three rankings and the luxury share come from one grouping-sets aggregate over
+    the cleaned rows, after one scan that finds the sparse columns.
     """
     cleaned, dropped = inputs.cleaned_tickets(spark, data_dir)
-    ranked = top_k_each(
-        cleaned, ["street_name", "violation_description", "issuing_agency"], 10, "__n", counted=tickets.TICKET_KEY
+    ranking = ["street_name", "violation_description", "issuing_agency"]
+    counts = counts_by_each(
+        cleaned, [*ranking, "vehicle_make"], "__n", tickets.TICKET_KEY, {"post_codes": F.count("violation_post_code")}
     )
+    ranked = {key: top_counted(counts[key], key, 10, "__n") for key in ranking}
     report = CleanReport(
         cleaned=cleaned,
         dropped_columns=dropped,
         top_streets=ranked["street_name"].withColumnRenamed("__n", "num_fines"),
-        luxury_share=luxury_share_of(cleaned),
+        luxury_share=luxury_share_of_makes(counts["vehicle_make"]),
         top_violations=ranked["violation_description"].withColumnRenamed("__n", "ticket_count"),
         top_agencies=ranked["issuing_agency"].where(F.col("rank") <= 5).withColumnRenamed("__n", "ticket_count"),
     )

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.clock import clock_hour, clock_token
-from curbside.operators.profiling import null_counts, table_shape
+from curbside.operators.profiling import WriteProfile, null_counts, table_shape
 from curbside.operators.ranking import counts_by_each, rank_top
 from curbside.plans import inputs
 from curbside.plans.cleaning import CLOCK_HOUR_DUCKDB
@@ -46,8 +46,8 @@ def explore(merged: DataFrame) -> Exploration:
     """Build the enriched rows and every side report of a merged ticket table.
 
     The three rankings and the hourly counts come from one grouping-sets
-    aggregate, so they cost one scan of the tickets together; the shape and
-    null counts come from one more.
+    aggregate, so they cost one scan of the tickets together. The shape and the
+    null counts are computed when used, with a scan each.
     """
     enriched = with_clock_columns(merged)
     counted = enriched.select(*RANKED, "violation_hour")
@@ -71,11 +71,15 @@ def explore_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile and rank the merged tickets and write every ticket with its clock columns.
 
     The enriched rows go to a CSV folder; the reports are written beside
-    them (the shape as Parquet, as its column list is an array).
+    them (the shape as Parquet, as its column list is an array). The tickets are
+    read twice: for the rankings, and for the write, which also counts rows and nulls.
     """
-    result = explore(inputs.merged_tickets(spark, data_dir))
+    merged = inputs.merged_tickets(spark, data_dir)
+    result = explore(merged)
     base = "explore_tickets"
-    write_csv(result.enriched, job_output(spark, data_dir, base, "enriched"), "overwrite")
+    profile = WriteProfile(result.enriched, merged.columns)
+    write_csv(profile.watched, job_output(spark, data_dir, base, "enriched"), "overwrite")
+    result = replace(result, shape=profile.shape(spark, "merged"), null_counts=profile.null_counts(spark))
     result.shape.write.mode("overwrite").parquet(job_output(spark, data_dir, base, "shape"))
     for name in ("null_counts", "top_violation_precincts", "top_issuer_precincts", "top_body_types", "hourly_counts"):
         write_csv(getattr(result, name), job_output(spark, data_dir, base, name), "overwrite")

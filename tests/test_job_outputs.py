@@ -68,6 +68,7 @@ def test_exploration_writes_rows_and_reports(spark, small_dir):
 
 
 def test_revenue_and_classify_writes_revenue_and_a_loadable_model(spark, small_dir):
+    from curbside.ml.classifier import CodeClassifier
     from curbside.plans import classifier
 
     predictions = classifier.revenue_and_classify(spark, small_dir)
@@ -78,8 +79,9 @@ def test_revenue_and_classify_writes_revenue_and_a_loadable_model(spark, small_d
     )
     merged_rows = inputs.merged_tickets(spark, small_dir).count()
     assert revenue.agg(F.sum("violation_count")).first()[0] == merged_rows
-    model = load_pipeline(job_output(spark, small_dir, "revenue_and_classify", "model"))
-    assert model.stages[-1].getOutputCol() == "predicted_code"
+    model = CodeClassifier.load(spark, job_output(spark, small_dir, "revenue_and_classify", "model"))
+    assert model.stages.stages[-1].getOutputCol() == "predicted_code"
+    assert model.body_types.count() > 0 and model.majority_code() in model.code_counts
     assert predictions.count() > 0
 
 

@@ -7,7 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from curbside.ml.classifier import body_type_indexer
+from curbside.ml.classifier import category_index, with_category_index
 from curbside.ml.linear import LASSO, RIDGE, LinearFit, fit_linear
 from curbside.ml.metrics import regression_metrics
 from curbside.ml.trees import TREE_MODELS, fit_tree
@@ -16,11 +16,11 @@ from curbside.plans import classifier, regressors
 
 
 def test_body_type_index_order_and_unseen_values(spark):
-    train = spark.createDataFrame([("z",), ("z",), ("b",), ("a",), (None,)], "vehicle_body_type string")
-    apply = spark.createDataFrame([("z",), ("a",), ("b",), ("q",), (None,)], "vehicle_body_type string")
-    model = body_type_indexer().fit(train)
-    got = [r.body_type_index for r in model.transform(apply).collect()]
-    assert got == [0.0, 1.0, 2.0, 3.0, 3.0]
+    counts = spark.createDataFrame([("a", 1), ("z", 2), ("b", 1), (None, 1)], "body string, n long")
+    apply = spark.createDataFrame([("z",), ("a",), ("b",), ("q",), (None,)], "body string")
+    index = category_index(counts, "body", "n", "place")
+    got = {r.body: r.place for r in with_category_index(apply, index, "body", "place").collect()}
+    assert got == {"z": 0.0, "a": 1.0, "b": 2.0, "q": 3.0, None: 3.0}
 
 
 @pytest.fixture(scope="module")
@@ -161,5 +161,5 @@ def test_negative_codes_never_train(spark):
     fitted = fit_classifier(df)
     assert set(fitted.code_counts) == {21, 38}
     assert fitted.majority_code() == 21
-    predicted = {r.prediction for r in predict_codes(fitted.model, df).collect()}
+    predicted = {r.prediction for r in predict_codes(fitted, df).collect()}
     assert predicted <= {21, 38}

@@ -268,3 +268,13 @@ def test_keyed_sample_fraction_bounds(spark):
     assert (train.count(), test.count()) == (500, 0)
     with pytest.raises(ValueError):
         keyed_sample(df, "k", 1.5)
+
+
+def test_a_profile_taken_during_a_write_equals_the_separate_one(spark, tmp_path):
+    from curbside.operators.profiling import WriteProfile, null_counts, table_shape
+
+    df = spark.createDataFrame([(1, None, "x"), (None, None, ""), (3, "b", None)], "`a b` int, `c.d` string, e string")
+    profile = WriteProfile(df.repartition(3), df.columns)
+    profile.watched.write.parquet(str(tmp_path / "t"))
+    assert profile.shape(spark, "t").collect() == table_shape(df, "t").collect()
+    assert sorted(profile.null_counts(spark).collect()) == sorted(null_counts(df).collect())
