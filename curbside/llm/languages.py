@@ -28,33 +28,39 @@ MODEL_GRAMS = 10_000
 LONGEST_GRAM = 4
 UNKNOWN = "und"
 # Word scores a task remembers before it starts afresh.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 100_000
 WORD = re.compile(r"[^\W\d_]+")
 BETWEEN_WORDS = r"\P{L}+"
 
 
+@dataclass
+class Scores:
+    """Log frequencies per language of many entries: a row number each, and one table of rows."""
+
+    rows: dict[str, int] = field(default_factory=dict)
+    table: np.ndarray = field(default_factory=lambda: np.zeros((0, 0)))
+
+
 @dataclass
 class LanguageModel:
     """Log frequencies per language, by word and by n-gram."""
 
     languages: list[str]
-    words: dict[str, np.ndarray] = field(default_factory=dict)
-    grams: dict[str, np.ndarray] = field(default_factory=dict)
+    words: Scores = field(default_factory=Scores)
+    grams: Scores = field(default_factory=Scores)
 
 
 class Predictor:
     """Applies a model to many texts, remembering the scores of words it meets."""
 
     def __init__(self, model: LanguageModel):
-        self.languages, self.words = model.languages, model.words
-        self.gram_rows = {gram: i for i, gram in enumerate(model.grams)}
-        self.gram_scores = np.array([*model.grams.values()]).reshape(-1, max(1, len(self.languages)))
+        self.languages, self.words, self.grams = model.languages, model.words, model.grams
         self.table = np.zeros((1 << 16, max(1, len(self.languages))))
         self.places: dict[str, int] = {}
 
     def grams_of(self, word: str) -> list[int]:
         """Rows of the longest n-grams of a word that the model knows."""
-        get, padded = self.gram_rows.get, f" {word} "
+        get, padded = self.grams.rows.get, f" {word} "
         for size in range(LONGEST_GRAM, 0, -1):
             text = padded if size > 1 else word
             rows = [row for i in range(len(text) - size + 1) if (row := get(text[i : i + size])) is not None]
@@ -69,9 +75,9 @@ class Predictor:
         unseen, rows, sizes = [], [], []
         for word in words:
             place = self.places[word] = len(self.places)
-            known = self.words.get(word)
+            known = self.words.rows.get(word)
             if known is not None:
-                self.table[place] = known
+                self.table[place] = self.words.table[known]
             elif grams := self.grams_of(word):
                 unseen.append(place)
                 rows += grams
@@ -80,14 +86,19 @@ class Predictor:
                 self.table[place] = 0
         if unseen:
             starts = np.cumsum(sizes) - sizes
-            self.table[unseen] = np.add.reduceat(self.gram_scores[rows], starts) / np.array(sizes)[:, None]
+            self.table[unseen] = np.add.reduceat(self.grams.table[rows], starts) / np.array(sizes)[:, None]
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Most likely language of a text, and its probability among all."""
         words = WORD.findall(text.lower()) if text else []
+        distinct = set(words)
+        if not all(map(str.isalpha, distinct)):
+            # Signs such as ½ and ² count as word characters, but aren't letters.
+            letters = (c if c.isalpha() else " " for c in " ".join(words))
+            words = "".join(letters).split()
+            distinct = set(words)
         if not words or not self.languages:
             return UNKNOWN, 0.0
-        distinct = set(words)
         new = distinct.difference(self.places)
         if new and len(self.places) + len(new) > REMEMBERED_WORDS:
             self.places.clear()
@@ -100,11 +111,16 @@ class Predictor:
         return self.languages[best], float(odds[best] / odds.sum())
 
 
-def _log_frequencies(counts: pd.DataFrame, languages: list[str]) -> dict[str, np.ndarray]:
-    """Smoothed log frequencies per language of (entry, lang, n) rows."""
+def _log_frequencies(counts: pd.DataFrame, languages: list[str]) -> pd.DataFrame:
+    """Smoothed log frequencies per language of (entry, lang, n) rows, by entry."""
     table = counts.pivot_table(index="entry", columns="lang", values="n", aggfunc="sum", fill_value=0)
     table = table.reindex(columns=languages, fill_value=0) + 0.5
-    return dict(zip(table.index, np.log(table / table.sum()).to_numpy(), strict=True))
+    return np.log(table / table.sum())
+
+
+def _scores(tables: list[pd.DataFrame]) -> Scores:
+    every = pd.concat(tables)
+    return Scores({entry: i for i, entry in enumerate(every.index)}, every.to_numpy())
 
 
 def fit_languages(
@@ -154,10 +170,9 @@ def fit_languages(
     if not languages:
         return LanguageModel([])
     table = most_frequent(grams, MODEL_GRAMS)
-    scores: dict[str, np.ndarray] = {}
-    for _, entries in table.groupby("size"):
-        scores |= _log_frequencies(entries, languages)
-    return LanguageModel(languages, _log_frequencies(most_frequent(known, MODEL_WORDS), languages), scores)
+    grams_by_size = [_log_frequencies(entries, languages) for _, entries in table.groupby("size")]
+    words = _log_frequencies(most_frequent(known, MODEL_WORDS), languages)
+    return LanguageModel(languages, _scores([words]), _scores(grams_by_size))
 
 
 def with_language(

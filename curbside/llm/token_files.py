@@ -244,7 +244,7 @@ def write_token_files(tokens: DataFrame, path: str, id_type: np.dtype) -> None:
             )
             before += int(sizes.sum())
 
-    ordered = tokens.orderBy("doc_id", "ids").withColumn("part", F.spark_partition_id())
+    ordered = tokens.orderBy("doc_id", F.xxhash64("ids")).withColumn("part", F.spark_partition_id())
     ordered.mapInArrow(encode, "part int, before long, doc_id long, n_tokens long, blocks binary, bits binary").write.parquet(
         f"{path}/documents"
     )

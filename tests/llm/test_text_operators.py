@@ -1,3 +1,4 @@
+
 """Text operators against brute-force versions on small made-up rows."""
 
 from __future__ import annotations
@@ -89,13 +90,21 @@ def test_languages_of_held_out_texts(spark, small_dir, odd_docs, no_docs):
 
 def test_texts_with_more_words_than_are_remembered(monkeypatch):
     monkeypatch.setattr(languages, "REMEMBERED_WORDS", 3)
-    model = languages.LanguageModel(["en", "es"], {"the": np.array([-1.0, -5.0]), "el": np.array([-5.0, -1.0])})
+    words = languages.Scores({"the": 0, "el": 1}, np.array([[-1.0, -5.0], [-5.0, -1.0]]))
+    model = languages.LanguageModel(["en", "es"], words)
     predictor = languages.Predictor(model)
     assert predictor.predict("the cat")[0] == "en"
     assert predictor.predict("the el a b c d el") == languages.Predictor(model).predict("the el a b c d el")
     assert predictor.predict("the cat")[0] == "en"
 
 
+def test_number_signs_are_no_letters():
+    model = languages.LanguageModel(["en", "es"], languages.Scores({"the": 0}, np.array([[-1.0, -5.0]])))
+    predict = languages.Predictor(model).predict
+    assert predict("½ ² ③ 12 _") == (languages.UNKNOWN, 0.0)
+    assert predict("the²") == predict("the") and predict("the")[0] == "en"
+
+
 def test_mix_meets_targets_and_repeats_nothing_too_often(spark, odd_docs, no_docs):
     docs = spark.createDataFrame(rows_with([prose(i, 5 + i % 40) for i in range(600)]), SCHEMA)
     mix = mixing.mixed_sources(mixing.single_source(docs)).collect()
