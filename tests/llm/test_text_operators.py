@@ -1,4 +1,3 @@
-
 """Text operators against brute-force versions on small made-up rows."""
 
 from __future__ import annotations
