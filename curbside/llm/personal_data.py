@@ -1,14 +1,20 @@
 """Personal data in texts, and the words that give it away.
 
-Patterns find email and IP addresses, card and phone numbers. Words that stand
-near the same address or number again and again, and seldom elsewhere, reveal
-it even when it is hidden. How strongly is measured over the whole corpus: the
-pointwise mutual information of word and value, as a share of the information
-in the value itself. Words beyond a threshold are hidden along with the value.
+Patterns find email and IP addresses, card and phone numbers. Words of the same
+texts can reveal a value even when it is hidden. How strongly is estimated over
+the whole corpus: the pointwise mutual information of word and value, as a share
+of the information in the value itself. Words beyond a threshold are hidden too.
+
+Most values stand in one document, where any rare word would seem to tell them.
+So each value also counts as one of its kind: an email address by its domain, an
+IP address by its network, card and phone numbers by their first digits. A word
+has to meet a value, or others of its kind, in several different texts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,14 +31,14 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 TERM = "term"
-# Characters on each side of a value in which a word counts as near it.
-NEAR = 40
-# Documents in which word and value must meet, and the share of the value's
-# information a word must carry, before the word is hidden.
-LEAST_DOCUMENTS = 3
+# Different texts in which word and value must meet, and the share of the
+# value's information a word must carry, before the word is hidden.
+LEAST_TEXTS = 3
 LEAST_SHARE = 0.8
-BROADCAST_ROWS = 1_000_000
-WORD_GAP = r"[^\p{L}]+"
+LEAST_LETTERS = 3
+# Parts into which the copies of one text are dealt when they meet its spans.
+SALTS = 16
+SPANS = "array<struct<kind:string,start:int,stop:int,value:string>>"
 
 
 def _digits(text: Column) -> Column:
@@ -95,65 +101,103 @@ def _of_kind(kind: str) -> Column:
     )
 
 
-def _nearby_words(marked: DataFrame) -> DataFrame:
-    """(place, value, word, start, stop) of the whole words around each value."""
-    spans = marked.select("place", "text", "base", F.explode("base").alias("span"))
-    left_start = F.greatest(F.col("span.start") - NEAR, F.lit(0))
-    value = F.lower("span.value").alias("value")
-    left = spans.select(
-        "place", "base", value, left_start.alias("at"), F.length("text").alias("end"),
-        F.substring("text", left_start + 1, F.col("span.start") - left_start).alias("part"),
-    )
-    right = spans.select(
-        "place", "base", value, F.col("span.stop").alias("at"), F.length("text").alias("end"),
-        F.substring("text", F.col("span.stop") + 1, F.lit(NEAR)).alias("part"),
-    )
-    words = left.unionByName(right).select(
-        "place", "base", "value", "at", "end", F.length("part").alias("size"), F.explode_outer(_matches("part", r"\p{L}{3,}")).alias("word")
-    )
-    start, stop = F.col("at") + F.col("word.start"), F.col("at") + F.col("word.stop")
-    # A word at the outer edge may go on beyond it.
-    whole = ((F.col("word.start") > 0) | (F.col("at") == 0)) & ((F.col("word.stop") < F.col("size")) | (stop == F.col("end")))
-    free = ~F.exists("base", lambda s: (s["start"] < stop) & (s["stop"] > start))
-    return words.where(F.col("word").isNotNull() & whole & free).select(
-        "place", "value", F.lower("word.value").alias("word"), start.alias("start"), stop.alias("stop")
+def _folded(text: Column) -> Column:
+    """Lower case with every character in its place; of all letters only İ would become two."""
+    return F.lower(F.translate(text, "İ", "I"))
+
+
+def _replaced(text: Column, spans: Column, filler: Callable[[Column, Column], Column]) -> Column:
+    """``text`` with ``filler(span, from)`` for each span, from where the last one ended."""
+    by_place = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"), s["kind"].alias("kind"))))
+    return F.aggregate(
+        by_place,
+        F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
+        lambda done, s: F.struct(
+            F.greatest(done["at"], s["stop"]).alias("at"),
+            F.concat(
+                done["out"],
+                F.substring(text, done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0))),
+                filler(s, F.greatest(done["at"], s["start"])),
+            ).alias("out"),
+        ),
+        lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))),
     )
 
 
-def _revealing(near: DataFrame, texts: DataFrame) -> DataFrame:
-    """(value, word) pairs in which the word gives the value away."""
-    n_docs = float(max(texts.count(), 1))
-    once = near.select("place", "value", "word").distinct()
-    met = once.groupBy("value", "word").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= LEAST_DOCUMENTS)
-    met = stored(met, "meetings")
-    words = met.select("word").distinct()
-    words = F.broadcast(words) if met.count() <= BROADCAST_ROWS else words
+def _hidden(text: Column, spans: Column) -> Column:
+    """``text`` with spans replaced by their kind; overlapping ones by that of the first."""
+    return _replaced(text, spans, lambda s, start: F.when(s["start"] < start, "").otherwise(F.concat(F.lit("["), s["kind"], F.lit("]"))))
+
+
+def _blanked(text: Column, spans: Column) -> Column:
+    """``text`` with spaces for the characters of spans, so that all others keep their place."""
+    return _replaced(text, spans, lambda s, start: F.repeat(F.lit(" "), F.greatest(s["stop"] - start, F.lit(0))))
+
+
+def _values(spans: Column) -> Column:
+    """What a text gives away: each value, and the kind of values it belongs to."""
+
+    def named(s: Column) -> Column:
+        value, digits = F.lower(s["value"]), _digits(s["value"])
+        whole = F.when(s["kind"].isin("card", "phone"), digits).otherwise(value)
+        family = (
+            F.when(s["kind"] == "email", F.regexp_extract(value, "@.*", 0))
+            .when(s["kind"] == "ip", F.regexp_extract(value, r"^[0-9]+\.[0-9]+\.", 0))
+            .when(s["kind"] == "card", F.substring(digits, 1, 6))
+            .otherwise(F.substring(digits, 1, 4))
+        )
+        return F.array(F.concat(s["kind"], F.lit(" "), whole), F.concat(s["kind"], F.lit(" like "), family))
+
+    return F.array_distinct(F.flatten(F.transform(spans, named)))
+
+
+def _words(text: Column) -> Column:
+    return F.array_distinct(F.split(text, r"[^\p{L}]+"))
+
+
+def _revealing(marked: DataFrame, texts: DataFrame, meetings: DataFrame) -> DataFrame:
+    """(value, word) pairs in which the word gives the value away.
+
+    Copies of a text with values count once, and words inside values don't count.
+    """
+    met = meetings.groupBy("value", "word").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= LEAST_TEXTS)
     # The outer form keeps Spark from repeating the split in a filter below.
-    spread = texts.select(F.explode_outer(F.array_distinct(F.split(F.lower("text"), WORD_GAP))).alias("word"))
-    with_word = spread.join(words, "word", "left_semi").groupBy("word").agg(F.count(F.lit(1)).alias("with_word"))
-    with_value = near.select("place", "value").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("with_value"))
-    information = F.log(F.lit(n_docs) / F.col("with_value"))
-    mutual = F.log(F.col("both") * n_docs / (F.col("with_value") * F.col("with_word")))
+    spread = (
+        texts.select(F.explode_outer(_words(_folded(F.col("text")))).alias("word"), F.lit(1).alias("n"))
+        .unionByName(marked.select(F.explode_outer(_words(_folded(F.col("text")))).alias("word"), (-F.col("copies")).alias("n")))
+        .unionByName(marked.select(F.explode_outer(_words(F.col("plain"))).alias("word"), F.lit(1).alias("n")))
+    )
+    with_word = spread.groupBy("word").agg(F.sum("n").alias("with_word"))
+    with_value = marked.select(F.explode("values").alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("with_value"))
+    copies = marked.agg(F.sum(F.col("copies") - 1)).first()[0] or 0
+    n_texts = float(max(texts.count() - copies, 1))
+    information = F.log(F.lit(n_texts) / F.col("with_value"))
+    mutual = F.log(F.col("both") * n_texts / (F.col("with_value") * F.col("with_word")))
     return (
-        met.join(with_word, "word").join(with_value, "value")
-        .where((information > 0) & (mutual >= LEAST_SHARE * information))
+        met.join(with_value, "value").join(with_word, "word")
+        .where((information > 0) & (mutual >= LEAST_SHARE * information - 1e-9))
         .select("value", "word")
     )
 
 
-def _hidden(text: Column, spans: Column) -> Column:
-    """``text`` with spans replaced by their kind; of overlapping ones the first."""
-    by_place = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"), s["kind"].alias("kind"))))
+def _terms(plain: Column, words: Column) -> Column:
+    """Spans of all occurrences of ``words``, found by cutting the text where words begin and end."""
     return F.aggregate(
-        by_place,
-        F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-        lambda done, s: F.when(s["start"] < done["at"], done).otherwise(
-            F.struct(
-                s["stop"].alias("at"),
-                F.concat(done["out"], F.substring(text, done["at"] + 1, s["start"] - done["at"]), F.lit("["), s["kind"], F.lit("]")).alias("out"),
-            )
+        F.split(plain, r"(?<=\p{L})(?!\p{L})|(?<!\p{L})(?=\p{L})"),
+        F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans")),
+        lambda done, piece: F.struct(
+            (done["at"] + F.length(piece)).alias("at"),
+            F.when(
+                F.array_contains(words, piece),
+                F.concat(
+                    done["spans"],
+                    F.array(F.struct(
+                        F.lit(TERM).alias("kind"), done["at"].alias("start"), (done["at"] + F.length(piece)).alias("stop"), piece.alias("value")
+                    )),
+                ),
+            ).otherwise(done["spans"]).alias("spans"),
         ),
-        lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))),
+        lambda done: done["spans"],
     )
 
 
@@ -162,24 +206,43 @@ def personal_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     ``spans`` holds (kind, start, stop, value) in code points, stop exclusive,
     sorted by kind in the order email, ip, card, phone, term, then by start.
-    Matches of one kind don't overlap; those of different kinds may. ``clean``
-    is the text with spans replaced by their kind in brackets.
-
-    Null texts count as empty and have no spans. Repeated rows give equal
-    results and count once among the documents a word and value share. An
-    empty table gives an empty result; further columns are ignored.
+    Matches of one kind don't overlap; those of different kinds may. Terms are
+    words of three letters or more, in lower case, outside all other spans, and
+    only in texts that hold a value they reveal. ``clean`` is the text with
+    spans replaced by their kind in brackets.
+
+    Null texts count as empty and have no spans. Repeated rows and copies give
+    equal results and count as one text when words are weighed. An empty table
+    gives an empty result; further columns are ignored.
     """
     texts = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    found = texts.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("place"), F.concat(*map(_of_kind, PATTERNS)).alias("base"))
-    marked = stored(found.where(F.size("base") > 0), "personal-data")
-    near = stored(_nearby_words(marked), "nearby-words")
-    terms = (
-        near.join(_revealing(near, texts), ["value", "word"])
-        .groupBy("place")
-        .agg(F.array_sort(F.collect_set(F.struct(F.lit(TERM).alias("kind"), "start", "stop", F.col("word").alias("value")))).alias("terms"))
+    texts = texts.withColumn("content", F.md5("text"))
+    # Exploding an array of one keeps Spark from finding all spans twice, for the filter and the result.
+    base = F.explode_outer(F.array(F.concat(*map(_of_kind, PATTERNS)))).alias("base")
+    marked = stored(
+        texts.select("content", "text", base).where(F.size("base") > 0)
+        .groupBy("content").agg(F.first("text").alias("text"), F.first("base").alias("base"), F.count(F.lit(1)).alias("copies"))
+        .withColumns({"plain": _folded(_blanked(F.col("text"), F.col("base"))), "values": _values(F.col("base"))}),
+        "personal-data",
+    )
+    meetings = (
+        marked.select("content", "values", _words(F.col("plain")).alias("words"))
+        .select("content", "words", F.explode("values").alias("value"))
+        .select("content", "value", F.explode("words").alias("word"))
+        .where(F.length("word") >= LEAST_LETTERS)
+    )
+    revealing = stored(_revealing(marked, texts, meetings), "revealing-words")
+    told = meetings.join(revealing, ["value", "word"]).groupBy("content").agg(F.collect_set("word").alias("words"))
+    spans = marked.join(told, "content", "left").select(
+        "content",
+        F.when(F.col("words").isNull(), F.col("base")).otherwise(F.concat("base", _terms(F.col("plain"), F.col("words")))).alias("spans"),
+        F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"),
+    )
+    salted = texts.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int"))
+    clean = F.when(F.col("spans").isNull(), F.col("text")).otherwise(_hidden(F.col("text"), F.col("spans")))
+    return salted.join(spans, ["content", "salt"], "left").select(
+        "doc_id", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"), clean.alias("clean")
     )
-    spans = F.when(F.col("terms").isNull(), F.col("base")).otherwise(F.concat("base", "terms"))
-    return found.join(terms, "place", "left").select("doc_id", spans.alias("spans"), _hidden(F.col("text"), spans).alias("clean"))
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
