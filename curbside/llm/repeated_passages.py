@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.llm.hashing import U64, mixed, prefix_sums, span_hashes
-from curbside.llm.tables import read_table, stored
+from curbside.llm.tables import passing, read_table, stored
 
 SHORTEST = 400
 ANCHOR_BYTES = 16
@@ -139,29 +139,32 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.col(id_column).cast("long").alias("doc_id"),
         F.col(text_column).alias("text"),
     )
-    runs = stored(
-        texts.select("place", "text").mapInArrow(_runs, "place long, first int, last int, common long, whole long"), "runs"
-    )
-    wholes = runs.groupBy("common", "whole").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("place", "first", "last")).alias("one")
-    )
-    commons = wholes.groupBy("common").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("variants")).where("total > 1")
-    repeated = stored(wholes.join(commons, "common"), "repeated")
-    removed = runs.join(repeated.where("n > 1").select("common", "whole"), ["common", "whole"], "left_semi").select(
-        "place", "first", "last"
-    )
-    # Where variants differ, one of each is compared string by string. A row that
-    # repeats that one adds strings to the count which it holds anyway.
-    span = F.struct(F.col("one.first").alias("first"), F.col("one.last").alias("last"), (F.col("n") == 1).alias("alone"))
-    open_runs = repeated.where("variants > 1").groupBy(F.col("one.place").alias("place")).agg(F.collect_list(span).alias("runs"))
-    strings = stored(
-        texts.join(open_runs, "place").select("place", "text", "runs")
-        .mapInArrow(_strings, "place long, at int, string long, alone boolean"),
-        "strings",
-    )
-    twice = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string")
-    edges = strings.where("alone").join(twice, "string", "left_semi").select("place", F.col("at").alias("first"), F.col("at").alias("last"))
-    spans = removed.unionByName(edges).groupBy("place").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+    with passing(docs.sparkSession) as keep:
+        runs = keep(
+            texts.select("place", "text").mapInArrow(_runs, "place long, first int, last int, common long, whole long"), "runs"
+        )
+        wholes = runs.groupBy("common", "whole").agg(
+            F.count(F.lit(1)).alias("n"), F.min(F.struct("place", "first", "last")).alias("one")
+        )
+        commons = wholes.groupBy("common").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("variants")).where("total > 1")
+        repeated = keep(wholes.join(commons, "common"), "repeated")
+        removed = runs.join(repeated.where("n > 1").select("common", "whole"), ["common", "whole"], "left_semi").select(
+            "place", "first", "last"
+        )
+        # Where variants differ, one of each is compared string by string. A row that
+        # repeats that one adds strings to the count which it holds anyway.
+        span = F.struct(F.col("one.first").alias("first"), F.col("one.last").alias("last"), (F.col("n") == 1).alias("alone"))
+        open_runs = repeated.where("variants > 1").groupBy(F.col("one.place").alias("place")).agg(F.collect_list(span).alias("runs"))
+        strings = keep(
+            texts.join(open_runs, "place").select("place", "text", "runs")
+            .mapInArrow(_strings, "place long, at int, string long, alone boolean"),
+            "strings",
+        )
+        twice = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string")
+        edges = strings.where("alone").join(twice, "string", "left_semi").select("place", F.col("at").alias("first"), F.col("at").alias("last"))
+        spans = stored(
+            removed.unionByName(edges).groupBy("place").agg(F.collect_set(F.struct("first", "last")).alias("spans")), "repeated-spans"
+        )
     return (
         texts.join(spans, "place", "left").select("doc_id", "text", "spans")
         .mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")

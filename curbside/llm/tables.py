@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.session import checkpoint_root
 
+# Narrow rows that may be sent to every task.
+BROADCAST_ROWS = 1_000_000
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -23,10 +27,42 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Several later steps can then read it without repeating the work, and a
     lost executor costs no more than the tasks it was running.
     """
-    spark = df.sparkSession
-    path = f"{checkpoint_root(spark)}/llm-{name}-{uuid.uuid4().hex}"
+    return _written(df, _new_path(df.sparkSession, name))
+
+
+def _new_path(spark: SparkSession, name: str) -> str:
+    return f"{checkpoint_root(spark)}/llm-{name}-{uuid.uuid4().hex}"
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def passing(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Gives a ``stored`` whose tables are deleted when the block ends.
+
+    What is needed afterwards must be written by then with the lasting one.
+    """
+    made = []
+
+    def kept_for_now(df: DataFrame, name: str) -> DataFrame:
+        made.append(_new_path(spark, name))
+        return _written(df, made[-1])
+
+    try:
+        yield kept_for_now
+    finally:
+        context = spark.sparkContext
+        for path in made:
+            folder = context._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def small(df: DataFrame) -> DataFrame:
+    """A written table of a few narrow columns, marked for broadcast when its row count allows it."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
 def lower_ascii(text: Column) -> Column:
