@@ -14,14 +14,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.llm.tables import lower_ascii, read_table, stored
+from curbside.llm.tables import lower_ascii, read_table, small, stored
 
 WINDOW_WORDS = 13
 GRAM_WORDS = 6
 # What stands between words: ASCII other than digits and small letters.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# Fingerprint tables of up to this many rows (16 bytes each) are broadcast.
-BROADCAST_ROWS = 1_000_000
 
 
 def word_hashes(text: Column) -> Column:
@@ -54,11 +52,6 @@ def run_hashes(rows: DataFrame, source: str, size: int) -> DataFrame:
     return over_runs(rows, source, size, lambda a, b: F.xxhash64(a, b))
 
 
-def _small(df: DataFrame) -> DataFrame:
-    """A written table, marked for broadcast when its row count allows it."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def _windows(items: DataFrame, size: int) -> DataFrame:
     """(window hash, item) of each run of ``size`` words of the items."""
     return (
@@ -75,7 +68,7 @@ def _occurrences(docs: DataFrame, items: DataFrame, size: int, keep: Callable |
     ``keep`` narrows the documents to those that can hold one.
     """
     rows = keep(docs) if keep else docs
-    windows = _small(stored(_windows(items, size), "windows"))
+    windows = small(stored(_windows(items, size), "windows"))
     return (
         run_hashes(rows.select("doc_id", "words"), "words", size)
         .select("doc_id", F.posexplode_outer("words").alias("start", "window"))
@@ -124,7 +117,7 @@ def contamination(
             F.col("fingerprint").isNotNull()
         )
 
-    known = _small(stored(fingerprints(long_items, "item_id").select("fingerprint").distinct(), "fingerprints"))
+    known = small(stored(fingerprints(long_items, "item_id").select("fingerprint").distinct(), "fingerprints"))
     hit_docs = stored(
         fingerprints(texts, "doc_id")
         .join(known, "fingerprint", "left_semi")

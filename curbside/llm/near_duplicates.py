@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from curbside.llm.components import components
 from curbside.llm.hashing import U64, mixed, overlap, shingles
-from curbside.llm.tables import read_table, stored
+from curbside.llm.tables import read_table, small, stored
 
 SIMILARITY = 0.8
 # 24 bands of 4: a pair at similarity 0.8 shares no band in 3 of a million cases.
@@ -199,7 +199,7 @@ def _left_pairs(members: DataFrame, grouped: DataFrame, texts: DataFrame, simila
         "open-texts",
     )
     tokens = stored(
-        texts.join(open_texts.select("id"), "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_tokens, "id long, n long, token long"),
+        texts.join(small(open_texts.select("id")), "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_tokens, "id long, n long, token long"),
         "tokens",
     )
     # Shingles of one text only can't be shared, but they fill its first places.
@@ -231,8 +231,8 @@ def _links(pairs: DataFrame, signs: DataFrame, texts: DataFrame, similarity: flo
         .mapInArrow(_agreeing, "a long, b long"),
         "pairs",
     )
-    involved = close.select(F.col("a").alias("id")).unionByName(close.select(F.col("b").alias("id"))).distinct()
-    needed = stored(texts.join(involved, "id", "left_semi").dropDuplicates(["id"]), "texts")
+    involved = stored(close.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "involved")
+    needed = stored(texts.join(small(involved), "id", "left_semi").dropDuplicates(["id"]), "texts")
     return (
         close.join(needed.select(F.col("id").alias("b"), F.col("text").alias("right")), "b")
         .join(needed.select(F.col("id").alias("a"), F.col("text").alias("left")), "a")
