@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.llm.tables import read_table, stored
+from curbside.llm.tables import read_table, small, stored
 
 # A possessive run that starts where no such character stands before, or where
 # the last match ended, finds the same addresses without trying each character.
@@ -160,7 +160,7 @@ def _revealing(marked: DataFrame, texts: DataFrame, meetings: DataFrame) -> Data
 
     Copies of a text with values count once, and words inside values don't count.
     """
-    met = meetings.groupBy("value", "word").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= LEAST_TEXTS)
+    met = meetings.groupBy("value", "with_value", "word").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= LEAST_TEXTS)
     # The outer form keeps Spark from repeating the split in a filter below.
     spread = (
         texts.select(F.explode_outer(_words(_folded(F.col("text")))).alias("word"), F.lit(1).alias("n"))
@@ -168,13 +168,12 @@ def _revealing(marked: DataFrame, texts: DataFrame, meetings: DataFrame) -> Data
         .unionByName(marked.select(F.explode_outer(_words(F.col("plain"))).alias("word"), F.lit(1).alias("n")))
     )
     with_word = spread.groupBy("word").agg(F.sum("n").alias("with_word"))
-    with_value = marked.select(F.explode("values").alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("with_value"))
     copies = marked.agg(F.sum(F.col("copies") - 1)).first()[0] or 0
     n_texts = float(max(texts.count() - copies, 1))
     information = F.log(F.lit(n_texts) / F.col("with_value"))
     mutual = F.log(F.col("both") * n_texts / (F.col("with_value") * F.col("with_word")))
     return (
-        met.join(with_value, "value").join(with_word, "word")
+        met.join(with_word, "word")
         .where((information > 0) & (mutual >= LEAST_SHARE * information - 1e-9))
         .select("value", "word")
     )
@@ -225,10 +224,17 @@ def personal_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .withColumns({"plain": _folded(_blanked(F.col("text"), F.col("base"))), "values": _values(F.col("base"))}),
         "personal-data",
     )
+    # Values of fewer texts can't meet a word often enough.
+    with_value = F.count(F.lit(1)).alias("with_value")
+    values = stored(
+        marked.select(F.explode("values").alias("value")).groupBy("value").agg(with_value).where(F.col("with_value") >= LEAST_TEXTS),
+        "values",
+    )
     meetings = (
         marked.select("content", "values", _words(F.col("plain")).alias("words"))
         .select("content", "words", F.explode("values").alias("value"))
-        .select("content", "value", F.explode("words").alias("word"))
+        .join(small(values), "value")
+        .select("content", "value", "with_value", F.explode("words").alias("word"))
         .where(F.length("word") >= LEAST_LETTERS)
     )
     revealing = stored(_revealing(marked, texts, meetings), "revealing-words")
