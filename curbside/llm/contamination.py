@@ -98,7 +98,8 @@ def contamination(
     without words match nothing. Items of one id count once, and an item with
     a null id adds hit words but no item. Rows that repeat an id give equal
     results when their texts are equal; rows of one id with different texts
-    share the windows found in any of them, at most up to their own length. An
+    share the windows found in any of them, at most up to their own length.
+    Hits are found by id, so rows with a null id have none: give them one first. An
     empty table on either side is allowed, and further columns are ignored.
     """
     texts = docs.select(F.col(id_column).alias("doc_id"), word_hashes(F.col(text_column)).alias("words"))

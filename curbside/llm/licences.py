@@ -161,21 +161,22 @@ def licence_scan(
 
     Null and empty texts match nothing, nor do known texts without a letter or
     digit. A text known under several names goes by the first. Rows repeating
-    an id share their notices. Empty tables are allowed on both sides; further
+    an id share their notices; those without an id are told apart by their text. Empty tables are allowed on both sides; further
     columns are ignored.
     """
     names = known.select(licence_digest(F.col("text")).alias("digest"), F.col("licence").alias("name"))
     names = stored(names.where("digest is not null").groupBy("digest").agg(F.min("name").alias("name")), "licences")
     names = F.broadcast(names) if names.count() <= BROADCAST_ROWS else names
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    lines = texts.select("doc_id", F.explode_outer(F.split("text", "\n")).alias("line"))
+    texts = texts.withColumn("unnamed", F.when(F.col("doc_id").isNull(), F.xxhash64("text")))
+    lines = texts.select("doc_id", "unnamed", F.explode_outer(F.split("text", "\n")).alias("line"))
     notices = (
-        lines.select("doc_id", licence_digest(F.col("line")).alias("digest")).join(names, "digest")
-        .groupBy("doc_id").agg(F.array_join(F.array_sort(F.collect_set("name")), ",").alias("notices"))
+        lines.select("doc_id", "unnamed", licence_digest(F.col("line")).alias("digest")).join(names, "digest")
+        .groupBy(F.col("doc_id").alias("id"), F.col("unnamed").alias("hash")).agg(F.array_join(F.array_sort(F.collect_set("name")), ",").alias("notices"))
     )
     return (
-        texts.select("doc_id", licence_digest(F.col("text")).alias("digest")).join(names, "digest", "left")
-        .join(notices, "doc_id", "left")
+        texts.select("doc_id", "unnamed", licence_digest(F.col("text")).alias("digest")).join(names, "digest", "left")
+        .join(notices, F.expr("doc_id <=> id AND unnamed <=> hash"), "left")
         .select("doc_id", F.col("name").alias("licence"), F.coalesce("notices", F.lit("")).alias("notices"))
     )
 

@@ -242,6 +242,12 @@ def test_licence_texts_match_whatever_their_spelling(spark, no_docs):
     assert licences.licence_scan(no_docs, licences.known_licences(spark)).count() == 0
 
 
+def test_documents_without_an_id_keep_their_notices(spark):
+    rows = [(None, "News.\nReleased under the MIT licence!"), (None, "News."), (None, None), (1, "News.")]
+    got = licences.licence_scan(spark.createDataFrame(rows, "doc_id long, text string"), licences.known_licences(spark)).collect()
+    assert sorted(r.notices for r in got) == ["", "", "", "MIT"]
+
+
 def test_common_licences_are_known_by_text_and_notice(spark):
     folder = files("curbside.llm") / "licence_texts"
     names = sorted(file.name.removesuffix(".txt") for file in folder.iterdir())
