@@ -21,7 +21,7 @@ from curbside.plans.quality import ticket_rules
 from curbside.plans.time_patterns import CLOCK_HOUR_DUCKDB
 from curbside.session import job_output
 from curbside.streaming.jobs import start_daily_counts, start_merge, start_running_counts, start_selection, start_validation
-from curbside.streaming.landing import file_reader, read_batches
+from curbside.streaming.landing import file_reader, landed, read_batches
 from curbside.streaming.sprees import sprees_so_far, start_sprees
 
 ALL_SCHEMA = tickets.all_extracts_schema()
@@ -165,7 +165,7 @@ def stream_plate_sprees(spark: SparkSession, data_dir: str) -> DataFrame:
     job = "stream_plate_sprees"
     finished, still_open = (state_dir(spark, job, data_dir, part) for part in ("finished", "open"))
     schema = "summons_number bigint, plate_id string, issue_date string, violation_time string"
-    rows = file_reader(spark, tickets.ALL_EXTRACTS_GLOB, None).schema(schema).parquet(data_dir)
+    rows = file_reader(spark, None, None).schema(schema).parquet(landed(data_dir, tickets.ALL_EXTRACTS_GLOB))
     _run(start_sprees(
         ticket_moments(rows), "plate_id", SPREE_GAP, "1 day", finished, still_open,
         state_dir(spark, job, data_dir, "checkpoint"),

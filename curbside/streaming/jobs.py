@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from curbside.operators.validation import STATUS, check_rules, status
-from curbside.streaming.landing import file_arrivals, file_reader, read_conformed, replace_batch
+from curbside.streaming.landing import file_arrivals, file_reader, landed, read_conformed, replace_batch
 
 
 def _start(writer, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
@@ -93,7 +93,7 @@ def start_running_counts(
     checkpoint; the sink writes the complete result each batch, so a
     replayed batch writes the same table again.
     """
-    rows = file_reader(spark, glob, max_files_per_trigger).schema(schema).parquet(source_dir)
+    rows = file_reader(spark, None, max_files_per_trigger).schema(schema).parquet(landed(source_dir, glob))
     counts = derive(rows).groupBy(*keys).agg(F.count(F.lit(1)).alias("__count"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -125,7 +125,7 @@ def start_daily_counts(
     ``max_files_per_trigger`` makes counts depend on the order of files. The file sink and the
     checkpoint make the appends exactly once.
     """
-    rows = file_reader(spark, glob, max_files_per_trigger).schema("issue_date string").parquet(source_dir)
+    rows = file_reader(spark, None, max_files_per_trigger).schema("issue_date string").parquet(landed(source_dir, glob))
     events = event_time(rows).withWatermark("event_time", lateness)
     daily = events.groupBy(F.window("event_time", "1 day").alias("day")).agg(F.count(F.lit(1)).alias("tickets"))
     day_number = F.floor(F.unix_seconds(F.col("day.start")) / 86400).cast("int")
@@ -146,6 +146,6 @@ def start_selection(
     max_files_per_trigger: int | None = 1000,
 ) -> StreamingQuery:
     """Append the rows that ``select`` takes from each arriving file to ``result_dir``, exactly once."""
-    rows = file_reader(spark, glob, max_files_per_trigger).schema(schema).parquet(source_dir)
+    rows = file_reader(spark, None, max_files_per_trigger).schema(schema).parquet(landed(source_dir, glob))
     writer = select(rows).writeStream.outputMode("append").format("parquet").option("path", result_dir)
     return _start(writer, checkpoint_dir, available_now)

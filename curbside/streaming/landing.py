@@ -27,24 +27,37 @@ BATCH_COLUMN = "batch_id"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def file_reader(spark: SparkSession, glob: str, max_files_per_trigger: int | None) -> DataStreamReader:
-    """A stream reader of files matching ``glob``; ``None`` takes every arrived file per batch."""
-    reader = spark.readStream.option("pathGlobFilter", glob)
+def file_reader(spark: SparkSession, glob: str | None, max_files_per_trigger: int | None) -> DataStreamReader:
+    """A stream reader of files whose own names match ``glob``, if given.
+
+    Without ``max_files_per_trigger`` a batch takes every arrived file.
+    """
+    reader = spark.readStream
+    if glob is not None:
+        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader
 
 
+def landed(source_dir: str, glob: str) -> str:
+    """The path of everything in ``source_dir`` that matches ``glob``: files, and folders of part files.
+
+    Part files have names of their own, so a filter on file names would miss them.
+    """
+    return f"{source_dir.rstrip('/')}/{glob}"
+
+
 def file_arrivals(
     spark: SparkSession, source_dir: str, glob: str, max_files_per_trigger: int | None = 1000
 ) -> DataFrame:
-    """Streaming DataFrame of the paths of newly arrived files matching ``glob``.
+    """Streaming DataFrame of the paths of newly arrived files matching ``glob``, or in folders that do.
 
     Only paths are read, never file contents. A batch takes at most
     ``max_files_per_trigger`` files, which bounds the paths a batch handles.
     """
-    reader = file_reader(spark, glob, max_files_per_trigger)
-    return reader.format("binaryFile").schema(_FILE_SCHEMA).load(source_dir).select("path")
+    reader = file_reader(spark, None, max_files_per_trigger)
+    return reader.format("binaryFile").schema(_FILE_SCHEMA).load(landed(source_dir, glob)).select("path")
 
 
 def read_conformed(

@@ -19,6 +19,7 @@ from curbside.plans.streams import (
     TAGGED_SCHEMA,
     stream_daily_counts_watermark,
     stream_dates_set_aside,
+    stream_hourly_counts,
     stream_plate_sprees,
     stream_validate_quarantine,
     ticket_moments,
@@ -313,3 +314,16 @@ def test_a_spree_across_two_extracts_is_one(spark, tmp_path):
         result = _sprees(spark, landing, folder)
     (spree,) = result.collect()
     assert (spree.plate_id, spree.tickets, str(spree.first_ticket), str(spree.last_ticket)) == ("A", 3, "2016-06-30 21:30:00", "2016-07-01 03:30:00")
+
+
+@pytest.fixture(scope="module")
+def parted_dir(spark, odd_dir, tmp_path_factory):
+    """The odd extracts, each a folder of part files."""
+    folder = str(tmp_path_factory.mktemp("parted"))
+    for name in tickets.ALL_EXTRACTS:
+        spark.read.parquet(f"{odd_dir}/summons_{name}.parquet").repartition(3).write.parquet(f"{folder}/summons_{name}.parquet")
+    return folder
+
+
+def test_hourly_counts_of_extracts_in_folders(spark, odd_dir, parted_dir):
+    assert_matches(stream_hourly_counts(spark, parted_dir), duck(odd_dir), time_patterns.HOURLY_COUNTS_SQL)
