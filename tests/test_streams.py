@@ -20,6 +20,7 @@ from curbside.plans.streams import (
     stream_daily_counts_watermark,
     stream_dates_set_aside,
     stream_hourly_counts,
+    stream_merge_extracts,
     stream_plate_sprees,
     stream_validate_quarantine,
     ticket_moments,
@@ -327,3 +328,7 @@ def parted_dir(spark, odd_dir, tmp_path_factory):
 
 def test_hourly_counts_of_extracts_in_folders(spark, odd_dir, parted_dir):
     assert_matches(stream_hourly_counts(spark, parted_dir), duck(odd_dir), time_patterns.HOURLY_COUNTS_SQL)
+
+
+def test_merge_of_extracts_in_folders(spark, odd_dir, parted_dir):
+    assert_matches(stream_merge_extracts(spark, parted_dir), duck(odd_dir), merging.MERGE_ALL_EXTRACTS_SQL)
