@@ -332,3 +332,7 @@ def test_hourly_counts_of_extracts_in_folders(spark, odd_dir, parted_dir):
 
 def test_merge_of_extracts_in_folders(spark, odd_dir, parted_dir):
     assert_matches(stream_merge_extracts(spark, parted_dir), duck(odd_dir), merging.MERGE_ALL_EXTRACTS_SQL)
+
+
+def test_sprees_of_extracts_in_folders(spark, odd_dir, parted_dir):
+    assert_matches(stream_plate_sprees(spark, parted_dir), duck(odd_dir), PLATE_SPREES_SQL)
