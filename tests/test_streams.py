@@ -22,6 +22,7 @@ from curbside.plans.streams import (
     stream_hourly_counts,
     stream_merge_extracts,
     stream_plate_sprees,
+    stream_precinct_revenue,
     stream_validate_quarantine,
     ticket_moments,
 )
@@ -336,3 +337,7 @@ def test_merge_of_extracts_in_folders(spark, odd_dir, parted_dir):
 
 def test_sprees_of_extracts_in_folders(spark, odd_dir, parted_dir):
     assert_matches(stream_plate_sprees(spark, parted_dir), duck(odd_dir), PLATE_SPREES_SQL)
+
+
+def test_precinct_revenue_of_extracts_in_folders(spark, odd_dir, parted_dir):
+    assert_matches(stream_precinct_revenue(spark, parted_dir), duck(odd_dir), revenue.PRECINCT_REVENUE_SQL)
