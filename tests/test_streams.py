@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbside import tickets
-from curbside.plans import merging, revenue, time_patterns
+from curbside.plans import merging, quality, revenue, time_patterns
 from curbside.plans.quality import ticket_rules
 from curbside.plans.streams import (
     ALL_SCHEMA,
@@ -341,3 +341,9 @@ def test_sprees_of_extracts_in_folders(spark, odd_dir, parted_dir):
 
 def test_precinct_revenue_of_extracts_in_folders(spark, odd_dir, parted_dir):
     assert_matches(stream_precinct_revenue(spark, parted_dir), duck(odd_dir), revenue.PRECINCT_REVENUE_SQL)
+
+
+def test_validation_and_daily_counts_of_extracts_in_folders(spark, odd_dir, parted_dir):
+    assert_matches(stream_validate_quarantine(spark, parted_dir), duck(odd_dir), quality.VALIDATE_AND_QUARANTINE_SQL)
+    for job in (stream_daily_counts_watermark, stream_dates_set_aside):
+        assert rows_of(job(spark, parted_dir)) == rows_of(job(spark, odd_dir)) != []
