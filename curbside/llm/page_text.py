@@ -1,23 +1,27 @@
 """Main text of web pages, by templates deduced from pages of one host.
 
-Pages of a host share a template: tags and phrases that occur equally often in
-each page. Two pieces that occur in the same pages, the same number of times,
-form a class. Classes that span enough pages make up the host's template, and
-what stands between its pieces are slots, which hold what differs from page to
-page. The article is read from the slots inside the page's article element; on
-pages without one, from all slots outside menus, notices and other furniture.
-
-How often a piece occurs in each page is kept as one sum of page hashes, so a
-host with a third of all pages needs no task of its own.
+Pages of a host share a template. Its pieces are tags and phrases, told apart by
+the elements they stand in. Pieces that occur in the same pages, the same number
+of times, form a class. A class belongs to the template if it spans enough
+pages, its pieces always follow one another in the same order, and each run of
+them lies between two pieces of any other class or around its runs. What stands
+between the pieces are slots, which hold what differs from page to page. The
+article is read from the slots: those inside the page's article element or, on
+pages without one, all outside menus, notices and other furniture.
+
+How often a piece occurs in each page is kept as one sum of hashes, so a host
+with a third of all pages needs no task of its own.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
+from zlib import crc32
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +31,8 @@ from curbside.llm.tables import read_table, stored
 # Pages a class must span, and the share of the host's pages, to belong to a template.
 LEAST_PAGES = 3
 LEAST_SHARE = 0.5
+# An article with a smaller share of text in slots is a copy of others, not a template with other content.
+LEAST_OWN = 0.5
 # Parts into which the pages of each host are dealt when they meet its template.
 SALTS = 64
 PIECE = re.compile(
@@ -49,13 +55,20 @@ ARTICLE_TAGS = ("article", "main")
 
 
 def blocks(html: str) -> Iterator[tuple[str, bool, bool]]:
-    """(text, inside an article, inside furniture) of each block of a page.
+    """(text, inside an article, inside furniture) of each block of a page."""
+    return (part[1:] for part in parts(html) if part[1])
+
+
+def parts(html: str) -> Iterator[tuple[int, str, bool, bool]]:
+    """(path, text, inside an article, inside furniture) of each element's start and each block of a page.
+
+    The path is a hash of the names of all open elements; the start of an element has no text.
 
     An element left open ends with its parent. A closing tag without an open
     element is passed over. What follows the last ``>`` can't hold a tag and is text.
     """
     end = html.rfind(">") + 1
-    open_tags: list[tuple[str, bool, bool]] = []  # name, in an article, in furniture
+    open_tags: list[tuple[str, int, bool, bool]] = []  # name, path, in an article, in furniture
     words: list[str] = []
     unclosed = False  # a comment or script that goes on to the end
     for piece in PIECE.finditer(html, 0, end):
@@ -81,74 +94,145 @@ def blocks(html: str) -> Iterator[tuple[str, bool, bool]]:
         elif name not in VOID_TAGS and name not in INLINE_TAGS:
             if name in ("p", "li") and open_tags and open_tags[-1][0] == name:
                 open_tags.pop()
-            _, article, furniture = open_tags[-1] if open_tags else ("", False, False)
+            _, path, article, furniture = open_tags[-1] if open_tags else ("", 0, False, False)
             named = " ".join("".join(m) for m in NAMED.findall(piece[4]))
             aside = name in FURNITURE_TAGS - {"header"} or bool(FURNITURE_NAMES.search(named))
             # A header inside an article holds its title.
             aside = aside or not article and (name == "header" or bool(HEADER_NAMES.search(named)))
-            open_tags.append((name, article or name in ARTICLE_TAGS, furniture or aside and name not in ("html", "body")))
+            path, article = crc32(f"/{name}".encode(), path), article or name in ARTICLE_TAGS
+            furniture = furniture or aside and name not in ("html", "body")
+            open_tags.append((name, path, article, furniture))
+            yield path, "", article, furniture
     if not unclosed:
         words.append(html[end:].partition("<!--")[0])
     yield from _block(words, open_tags)
 
 
-def _block(words: list[str], open_tags: list[tuple[str, bool, bool]]) -> Iterator[tuple[str, bool, bool]]:
+def _block(words: list[str], open_tags: list[tuple[str, int, bool, bool]]) -> Iterator[tuple[int, str, bool, bool]]:
     text = " ".join(unescape("".join(words)).split())
     if text:
-        yield text, *(open_tags[-1][1:] if open_tags else (False, False))
+        path, article, furniture = open_tags[-1][1:] if open_tags else (0, False, False)
+        yield path, text, article, furniture
+
+
+def _piece(path: int, text: str) -> int:
+    """A number for a tag or phrase and the elements it stands in."""
+    return int.from_bytes(blake2b(f"{path} {text}".encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(host, piece, pages, signature): phrases outside articles, summed per task."""
-    found: dict[tuple[str, int], list[int]] = {}
+    """(host, page, pieces, times): the pieces of each page in order, and how often each has occurred by then."""
     for batch in batches:
-        for host, page, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True):
-            times: dict[str, int] = {"": 1}  # the page itself
-            for text, article, furniture in blocks(html.as_py()):
-                if not article and not furniture:
-                    times[text] = times.get(text, 0) + 1
-            for text, n in times.items():
-                total = found.setdefault((host, text), [0, 0])
-                total[0] += 1
-                total[1] = (total[1] + n * page) & 0xFFFFFFFFFFFFFFFF
-    keys = list(found)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array([k[0] for k in keys], pa.string()), pa.array([k[1] for k in keys], pa.string()),
-         pa.array([found[k][0] for k in keys], pa.int64()),
-         pa.array(np.array([found[k][1] for k in keys], np.uint64).astype(np.int64) >> 24)],
-        names=["host", "piece", "pages", "signature"],
-    )
+        pieces, times = [], []
+        for html in batch.column("html"):
+            seen: Counter[int] = Counter()
+            pieces.append([_piece(path, text) for path, text, _, furniture in parts(html.as_py()) if not furniture])
+            times.append([])
+            for piece in pieces[-1]:
+                seen[piece] += 1
+                times[-1].append(seen[piece])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("host"), batch.column("page"), pa.array(pieces, pa.list_(pa.int64())), pa.array(times, pa.list_(pa.int32()))],
+            names=["host", "page", "pieces", "times"],
+        )
+
+
+def class_orders(pieces: list[int], classes: dict[int, int]) -> dict[int, tuple[int, ...] | None]:
+    """The order in which each class's pieces follow one another on a page.
+
+    ``classes`` gives the class of each piece of a template. The order is ``None``
+    if it changes within the page, or if a run of the class is cut by
+    pieces of a run around it.
+    """
+    sizes = Counter(classes.values())
+    orders: dict[int, tuple[int, ...] | None] = {}
+    runs: list[tuple[int, list[int]]] = []  # unfinished runs, each in a slot of the one before
+    unfinished: set[int] = set()
+    for piece in pieces:
+        name = classes.get(piece)
+        if name is None:
+            continue
+        if name not in unfinished:
+            runs.append((name, []))
+            unfinished.add(name)
+        while runs[-1][0] != name:
+            cut = runs.pop()[0]
+            unfinished.discard(cut)
+            orders[cut] = None
+        run = runs[-1][1]
+        run.append(piece)
+        if len(run) == sizes[name]:
+            runs.pop()
+            unfinished.discard(name)
+            if orders.setdefault(name, tuple(run)) != tuple(run) or len({*run}) < len(run):
+                orders[name] = None
+    return orders | dict.fromkeys(unfinished)
+
+
+def _orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(host, class, order) of each page's classes; the order is a hash, null for classes that don't nest."""
+    for batch in batches:
+        found = []
+        for host, pieces, template in zip(*(batch.column(c).to_pylist() for c in ("host", "pieces", "template")), strict=True):
+            orders = class_orders(pieces, {x["piece"]: x["class"] for x in template})
+            found += [(host, name, order and _piece(0, str(order))) for name, order in orders.items()]
+        hosts, names, orders = zip(*found, strict=True) if found else ((), (), ())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(hosts, pa.string()), pa.array(names, pa.int64()), pa.array(orders, pa.int64())], names=["host", "class", "order"]
+        )
 
 
 def _main_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
         for html, template in zip(batch.column("html"), batch.column("template").to_pylist(), strict=True):
-            found = [(text, article) for text, article, furniture in blocks(html.as_py()) if not furniture]
-            inside = [text for text, article in found if article]
-            known = set(template or ())
-            own = [text for text, _ in found if text not in known]
-            # A page without text of its own is a copy, and what copies share is no furniture.
-            texts.append("\n".join(inside or own or [text for text, _ in found]))
+            known = {x["piece"] for x in template or ()}
+            found = [(text, article, bool(known) and _piece(path, text) in known)
+                     for path, text, article, furniture in parts(html.as_py()) if text and not furniture]
+            inside = [text for text, article, _ in found if article]
+            own = [text for text, article, shared in found if not shared and (article or not inside)]
+            # What copies of a page share is no template.
+            if not own or inside and sum(map(len, own)) < LEAST_OWN * sum(map(len, inside)):
+                own = inside or [text for text, *_ in found]
+            texts.append("\n".join(own))
         yield pa.RecordBatch.from_arrays(
             [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"]
         )
 
 
+def _with_template(rows: DataFrame, templates: DataFrame, how: str, *key: str) -> DataFrame:
+    """``rows`` with their host's template; the rows of each host are dealt over many tasks by ``key``."""
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*key), F.lit(SALTS)).cast("int"))
+    copies = templates.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(copies, ["host", "salt"], how)
+
+
 def host_templates(pages: DataFrame) -> DataFrame:
-    """(``host``, ``template``): the phrases of each host's template.
+    """(``host``, ``template``): the pieces of each host's template, each with its class.
 
     ``pages`` has the columns ``host``, ``page`` (a hash) and ``html``.
     """
-    pieces = pages.mapInArrow(_pieces, "host string, piece string, pages long, signature long")
-    pieces = stored(pieces.groupBy("host", "piece").agg(F.sum("pages").alias("pages"), F.sum("signature").alias("signature")), "pieces")
-    hosts = pieces.where("piece = ''").select("host", F.col("pages").alias("host_pages"))
-    classes = pieces.groupBy("host", "signature", "pages").agg(F.collect_set("piece").alias("class"))
-    valid = (F.col("pages") >= LEAST_PAGES) & (F.col("pages") >= LEAST_SHARE * F.col("host_pages"))
-    return (
-        classes.where(F.col("pages") >= LEAST_PAGES).join(hosts, "host").where(valid)
-        .groupBy("host").agg(F.array_distinct(F.flatten(F.collect_list("class"))).alias("template"))
+    read = stored(pages.mapInArrow(_pieces, "host string, page long, pieces array<long>, times array<int>"), "pieces")
+    each = read.select("host", "page", F.explode(F.arrays_zip("pieces", "times")).alias("at")).select("host", "page", "at.*")
+    # Signed hashes of 32 bits, whose sum stays small.
+    occurrence = F.shiftright(F.xxhash64("page", "times"), 32)
+    counts = each.groupBy("host", F.col("pieces").alias("piece")).agg(
+        F.count_if(F.col("times") == 1).alias("pages"), F.sum(occurrence).alias("signature")
+    )
+    hosts = read.groupBy("host").agg(F.count(F.lit(1)).alias("host_pages"))
+    spanning = counts.where(F.col("pages") >= LEAST_PAGES).join(hosts, "host").where(F.col("pages") >= LEAST_SHARE * F.col("host_pages"))
+    classed = stored(spanning.select("host", "piece", F.xxhash64("pages", "signature").alias("class")), "classes")
+
+    def by_host(pieces: DataFrame) -> DataFrame:
+        return pieces.groupBy("host").agg(F.collect_list(F.struct("piece", "class")).alias("template"))
+
+    orders = _with_template(read.select("host", "page", "pieces"), by_host(classed), "inner", "page").select("host", "pieces", "template")
+    nested = (
+        orders.mapInArrow(_orders, "host string, class long, order long").groupBy("host", "class")
+        .agg(F.min("order").alias("least"), F.max("order").alias("most"), F.count_if(F.col("order").isNull()).alias("broken"))
+        .where("least = most and broken = 0")
     )
+    return by_host(classed.join(nested, ["host", "class"], "left_semi"))
 
 
 def main_texts(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
@@ -157,9 +241,9 @@ def main_texts(pages: DataFrame, id_column: str = "page_id", url_column: str = "
     Blocks stand in page order, one per line, with character references
     decoded and white space inside a block made one space. Text inside menus,
     headers, footers, sidebars, notices, adverts, forms and reader comments is
-    left out. A page without an article element gives all its other text but
-    for the phrases of its host's template; if nothing else is left, as on
-    copies of one page, it gives those too.
+    left out, and so are the phrases of its host's template. A page without an
+    article element gives all its other text. If nothing else is left, or less than
+    half of an article, as on copies of one page, the template's phrases stay.
 
     A null page is empty and has an empty text; a null url is a host of its
     own. Repeated rows give repeated results; an empty table gives an empty
@@ -169,11 +253,8 @@ def main_texts(pages: DataFrame, id_column: str = "page_id", url_column: str = "
         F.col(id_column).alias("page_id"), F.col(url_column).alias("url"), F.coalesce(F.col(html_column), F.lit("")).alias("html")
     ).withColumn("host", F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit("")))
     templates = host_templates(rows.select("host", F.xxhash64("page_id", "html").alias("page"), "html"))
-    templates = templates.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64("page_id", "url"), F.lit(SALTS)).cast("int"))
-    return salted.join(templates, ["host", "salt"], "left").select("page_id", "url", "html", "template").mapInArrow(
-        _main_text, rows.select("page_id", "url", F.col("html").alias("text")).schema
-    )
+    placed = _with_template(rows, templates, "left", "page_id", "url").select("page_id", "url", "html", "template")
+    return placed.mapInArrow(_main_text, rows.select("page_id", "url", F.col("html").alias("text")).schema)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

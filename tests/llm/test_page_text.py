@@ -46,3 +46,22 @@ def test_unclosed_tags_take_linear_time():
     for html in ("<a" * 500_000, "<a '" * 250_000 + ">", "<script" * 150_000, "<p>" + "<a \"" * 250_001 + "\">\""):
         list(page_text.blocks(html))
     assert time.monotonic() - start < 20
+
+
+def test_template_inside_articles(spark):
+    def page(i):
+        return f"<article><p>Story {i} tells of {'one thing ' * i}.<div>Read more stories</div><p>It ends {i} days later.</article>"
+
+    got = texts(spark, [(None, page(i)) for i in range(2, 7)])
+    assert got[0] == "Story 2 tells of one thing one thing .\nIt ends 2 days later."
+    assert not any("Read more" in text for text in got.values())
+    # Copies that differ in one line are no template with other content.
+    near = [(None, f"<article><h1>{i}</h1><p>The same long story.<p>And its end.</article>") for i in range(5)]
+    assert texts(spark, near)[3] == "3\nThe same long story.\nAnd its end."
+
+
+def test_classes_nest_and_keep_their_order():
+    classes = {1: 7, 2: 7, 3: 8, 4: 8}
+    assert page_text.class_orders([1, 3, 9, 4, 3, 4, 2], classes) == {7: (1, 2), 8: (3, 4)}
+    assert page_text.class_orders([1, 3, 2, 4], classes) == {7: (1, 2), 8: None}
+    assert page_text.class_orders([1, 2, 2, 1, 3, 4], classes) == {7: None, 8: (3, 4)}
