@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curbside.llm.tables import read_table, stored
+from curbside.llm.tables import limit_batches, read_table, stored
 
 # Labelled documents a model learns from, chosen by a hash of their id.
 TRAINING_DOCUMENTS = 8_000
@@ -183,6 +183,7 @@ def with_language(
     Texts that are null or without a letter are ``und`` with score 0. The
     prediction reads nothing but the text, whole.
     """
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

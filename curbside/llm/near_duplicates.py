@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from curbside.llm.components import components
 from curbside.llm.hashing import U64, mixed, overlap, shingles
-from curbside.llm.tables import read_table, small, stored
+from curbside.llm.tables import limit_batches, read_table, small, stored
 
 SIMILARITY = 0.8
 # 24 bands of 4: a pair at similarity 0.8 shares no band in 3 of a million cases.
@@ -252,6 +252,7 @@ def near_duplicate_groups(
     are one document. Further columns are ignored; an empty table gives an
     empty result.
     """
+    limit_batches(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     signed = stored(
         texts.mapInArrow(_signatures, "id long, bag long, signature binary, bands array<long>"), "signatures"

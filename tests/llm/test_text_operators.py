@@ -23,6 +23,7 @@ from curbside.llm import (
     page_text,
     personal_data,
     repeated_passages,
+    tables,
     token_files,
 )
 from curbside.llm.hashing import overlap, shingles
@@ -318,6 +319,25 @@ def test_words_of_any_latin_letter_have_the_ids_of_the_tokenizer():
     assert [x.tolist() for x in words.ids(texts)] == want
 
 
+def test_whole_texts_reach_workers_a_few_megabytes_at_a_time(spark):
+    docs = spark.range(40, numPartitions=1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 100_000).alias("text"))
+
+    def first_of_each(batches):
+        for batch in batches:
+            yield batch.select(["doc_id"]).slice(0, 1)
+
+    before = spark.conf.get(tables.BATCH_CONF)
+    spark.conf.unset(tables.BATCH_CONF)
+    try:
+        token_files.tokenized(docs, "{}")
+        assert docs.mapInArrow(first_of_each, "doc_id long").count() >= 4
+        spark.conf.set(tables.BATCH_CONF, "9m")
+        token_files.tokenized(docs, "{}")
+        assert spark.conf.get(tables.BATCH_CONF) == "9m"
+    finally:
+        spark.conf.set(tables.BATCH_CONF, before)
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, small_dir):
     import corpus_pipeline
 
