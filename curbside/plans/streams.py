@@ -122,7 +122,7 @@ def stream_precinct_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     return _running(
-        spark, data_dir, "stream_precinct_revenue", "violation_precinct int", derive, [precinct], finish,
+        spark, data_dir, "stream_precinct_revenue", "violation_precinct bigint", derive, [precinct], finish,
         "violation_precinct string, violation_count bigint, estimated_revenue bigint",
     )
 

@@ -347,3 +347,10 @@ def test_validation_and_daily_counts_of_extracts_in_folders(spark, odd_dir, part
     assert_matches(stream_validate_quarantine(spark, parted_dir), duck(odd_dir), quality.VALIDATE_AND_QUARANTINE_SQL)
     for job in (stream_daily_counts_watermark, stream_dates_set_aside):
         assert rows_of(job(spark, parted_dir)) == rows_of(job(spark, odd_dir)) != []
+
+
+def test_precinct_revenue_of_extracts_with_wider_precincts(spark, odd_dir, tmp_path):
+    for name, kind in (("fy2016", "int"), ("fy2017", "bigint")):
+        rows = spark.read.parquet(f"{odd_dir}/summons_{name}.parquet")
+        rows.withColumn("violation_precinct", rows.violation_precinct.cast(kind)).write.parquet(f"{tmp_path}/summons_{name}.parquet")
+    assert_matches(stream_precinct_revenue(spark, str(tmp_path)), duck(odd_dir), revenue.PRECINCT_REVENUE_SQL)
