@@ -319,6 +319,18 @@ def test_words_of_any_latin_letter_have_the_ids_of_the_tokenizer():
     assert [x.tolist() for x in words.ids(texts)] == want
 
 
+def test_capitals_and_signs_need_no_ids_of_their_own():
+    folder = os.environ.get(token_files.TOKENIZER_VARIABLE)
+    if not folder:
+        pytest.skip(f"{token_files.TOKENIZER_VARIABLE} names no tokenizer folder")
+    with open(f"{folder}/{token_files.TOKENIZER_FILE}", encoding="utf-8") as file:
+        words = token_files.WordTokenizer(file.read())
+    texts = ["Harbour harbour, HARBOUR.\x0bharbour!? Harbour###", "don't  (harbour) harbour1. \"Été,\" ÉTÉ...", "", "\n"]
+    want = [words.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [x.tolist() for x in words.ids(texts)] == want
+    assert sorted(filter(str.isalpha, words.known)) == ["harbour", "été"]
+
+
 def test_whole_texts_reach_workers_a_few_megabytes_at_a_time(spark):
     docs = spark.range(40, numPartitions=1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 100_000).alias("text"))
 
