@@ -10,6 +10,7 @@ from collections import Counter
 from importlib.resources import files
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -331,6 +332,21 @@ def test_capitals_and_signs_need_no_ids_of_their_own():
     assert sorted(filter(str.isalpha, words.known)) == ["harbour", "été"]
 
 
+def test_workers_forget_words_after_their_task(spark):
+    folder = os.environ.get(token_files.TOKENIZER_VARIABLE)
+    if not folder:
+        pytest.skip(f"{token_files.TOKENIZER_VARIABLE} names no tokenizer folder")
+    definition = token_files.tokenizer_definition(spark)
+
+    def remembered(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"n": [len(token_files.word_tokenizer(definition).known)]})
+
+    docs = spark.range(64, numPartitions=16).select(F.col("id").alias("doc_id"), F.lit("some words").alias("text"))
+    token_files.tokenized(docs, definition).write.format("noop").mode("overwrite").save()
+    assert {r.n for r in docs.select("doc_id").mapInArrow(remembered, "n long").collect()} == {0}
+
+
 def test_whole_texts_reach_workers_a_few_megabytes_at_a_time(spark):
     docs = spark.range(40, numPartitions=1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 100_000).alias("text"))
 
