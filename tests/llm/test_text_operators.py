@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
 import zlib
 from collections import Counter
 from importlib.resources import files
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +68,23 @@ def test_periodic_text_repeats_itself(spark):
     assert got == {1: 800, 2: 0}
 
 
+def test_shuffle_files_go_once_a_passing_table_is_written(spark):
+    manager = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return {f for folder in manager.localDirs() for f in Path(folder.getPath()).rglob("shuffle_*.data")}
+
+    before, setting = shuffle_files(), spark.conf.get(tables.SHUFFLE_CLEANUP_CONF, None)
+    with tables.passing(spark) as keep:
+        counted = keep(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counted")
+        deadline = time.monotonic() + 20
+        while (left := shuffle_files() - before) and time.monotonic() < deadline:
+            time.sleep(0.1)
+        assert not left
+        assert counted.count() == 7
+    assert spark.conf.get(tables.SHUFFLE_CLEANUP_CONF, None) == setting
+
+
 def test_exact_groups_keep_the_largest_id(odd_docs, no_docs):
     groups = {}
     for key, text in pairs(odd_docs):
